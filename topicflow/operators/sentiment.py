@@ -27,7 +27,8 @@ MAX_INLINE_ENTRIES = 5000
 
 
 def _clamp(x: Column, lo: float, hi: float) -> Column:
-    return F.greatest(F.least(x, F.lit(hi)), F.lit(lo))
+    """``x`` limited to [lo, hi]; null stays null (``least``/``greatest`` skip nulls)."""
+    return F.when(x.isNotNull(), F.greatest(F.least(x, F.lit(hi)), F.lit(lo)))
 
 
 def _negated(tok: Column, negations: Column) -> Column:

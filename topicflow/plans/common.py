@@ -52,16 +52,26 @@ def latest_posts(spark: SparkSession, root: str) -> DataFrame:
     return latest.withColumn("timestamp_ms", parse_long("timestamp_ms"))
 
 
-def document_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The document store built in batch: latest delivery per id_str, with sentiment."""
+DOCUMENT_COLUMNS = [
+    "id_str", "text", "timestamp_ms", "created_at", "lang", "screen_name", "time_zone",
+    "polarity", "subjectivity", "arrival_ts",
+]
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Latest delivery per id_str with its sentiment, keeping msg_id and matches.
+
+    Only the winning delivery of each post is scored: selection before scoring.
+    """
     latest = latest_posts(spark, root)
-    scored = score_sentiment(
+    return score_sentiment(
         latest, tables.lexicon(spark, root), tables.modifiers(spark, root), key="msg_id"
     )
-    return scored.select(
-        "id_str", "text", "timestamp_ms", "created_at", "lang", "screen_name", "time_zone",
-        "polarity", "subjectivity", "arrival_ts",
-    )
+
+
+def document_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The document store built in batch: latest delivery per id_str, with sentiment."""
+    return scored_documents(spark, root).select(*DOCUMENT_COLUMNS)
 
 
 def stand_in_posts(spark: SparkSession, root: str) -> DataFrame:
