@@ -24,20 +24,35 @@ def parse_long(c: Column | str) -> Column:
     return F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
 
 
+def json_object(value: Column | str) -> Column:
+    """A message decoded once into its top-level fields: ``map<string,string>``.
+
+    Null for a null value or one that is not a single JSON object. Keys present with a
+    JSON null map to null (so key presence stays visible); strings are decoded, numbers
+    keep their text and nested objects keep their JSON text, for a second, small parse.
+    One parse per message serves every field, the admission test and the corrupt flag.
+    """
+    return F.from_json(_col(value), "map<string,string>")
+
+
 def json_keys(value: Column | str) -> Column:
     """Top-level keys of a JSON object; null for null, invalid or non-object JSON."""
     return F.json_object_keys(_col(value))
 
 
-def is_corrupt(value: Column | str) -> Column:
-    """True when the message is null or is not one JSON object."""
-    v = _col(value)
-    return v.isNull() | json_keys(v).isNull()
+def is_corrupt(obj: Column | str) -> Column:
+    """True when the decoded message (``json_object``) is null: null or not one object."""
+    return _col(obj).isNull()
+
+
+def has_key(obj: Column | str, key: str) -> Column:
+    """True when the decoded object has a top-level ``key`` (exact case), whatever its value."""
+    return F.coalesce(F.map_contains_key(_col(obj), key), F.lit(False))
 
 
-def has_key(value: Column | str, key: str) -> Column:
-    """True when the JSON object has a top-level ``key`` (exact case), whatever its value."""
-    return F.coalesce(F.array_contains(json_keys(value), key), F.lit(False))
+def user_fields(obj: Column | str) -> Column:
+    """The nested ``user`` object of a decoded message as a struct (null if absent or not an object)."""
+    return F.from_json(_col(obj)["user"], schemas.USER)
 
 
 def raw_post(value: Column | str) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.functions.parsing import has_key, is_corrupt, json_keys, parse_long, raw_post
+from topicflow.functions.parsing import has_key, is_corrupt, json_object, parse_long, user_fields
 
 POST_FIELDS = ["id_str", "text", "timestamp_ms", "created_at", "lang"]
 USER_FIELDS = ["screen_name", "time_zone"]
@@ -32,6 +32,19 @@ def records(feed: DataFrame, *cols: str) -> DataFrame:
     return picked.distinct()
 
 
+# The decoded message, added by ``parse_json`` and reused by every later projection.
+JSON = "_json"
+
+
+def parse_json(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the decoded message (``JSON``, a top-level field map); a no-op if present.
+
+    It is its own column so that all fields read from one parse: Spark keeps a
+    non-trivial expression used several times in its own projection.
+    """
+    return df if JSON in df.columns else df.withColumn(JSON, json_object(F.col(value)))
+
+
 def decode(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``corrupt``, ``has_text`` and the decoded post fields to each message.
 
@@ -39,26 +52,25 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     every post field is null and ``has_text`` is false. Strings are decoded JSON strings
     (escapes resolved, Unicode and white space kept); numbers read as their text.
     """
-    v = F.col(value)
-    corrupt = is_corrupt(v)
-    post = raw_post(v)
-    fields = [F.when(~corrupt, post[f]).alias(f) for f in POST_FIELDS]
-    user = [F.when(~corrupt, post["user"][f]).alias(f) for f in USER_FIELDS]
-    return df.select(
-        "*",
-        corrupt.alias("corrupt"),
-        (~corrupt & has_key(v, "text")).alias("has_text"),
-        *fields,
-        *user,
+    parsed = parse_json(df, value)
+    m = F.col(JSON)
+    user = user_fields(m)
+    return parsed.select(
+        *[F.col(c) for c in df.columns if c != JSON],
+        is_corrupt(m).alias("corrupt"),
+        has_key(m, "text").alias("has_text"),
+        *[m[f].alias(f) for f in POST_FIELDS],
+        *[user[f].alias(f) for f in USER_FIELDS],
     )
 
 
 def admit_posts(df: DataFrame, value: str = "value") -> DataFrame:
     """Keep messages that are JSON objects with a top-level ``text`` key, whatever its value.
 
-    Delete and limit notices, corrupt and null values are left out.
+    Delete and limit notices, corrupt and null values are left out. The decoded
+    message stays available (``JSON``) to later projections.
     """
-    return df.filter(F.array_contains(json_keys(F.col(value)), "text"))
+    return parse_json(df, value).filter(has_key(JSON, "text"))
 
 
 def parse_posts(df: DataFrame, value: str = "value", keep: Sequence[str] = ("msg_id",)) -> DataFrame:
@@ -68,20 +80,32 @@ def parse_posts(df: DataFrame, value: str = "value", keep: Sequence[str] = ("msg
     trimming; ``user`` is a struct of ``screen_name`` and ``time_zone`` that is never null.
     Columns in ``keep`` are carried along in front.
     """
-    post = raw_post(F.col(value))
-    return df.select(
+    m = F.col(JSON)
+    user = user_fields(m)
+    return parse_json(df, value).select(
         *keep,
-        post["id_str"].alias("id_str"),
-        post["text"].alias("text"),
-        post["timestamp_ms"].alias("timestamp_ms"),
-        post["created_at"].alias("created_at"),
+        m["id_str"].alias("id_str"),
+        m["text"].alias("text"),
+        m["timestamp_ms"].alias("timestamp_ms"),
+        m["created_at"].alias("created_at"),
         F.struct(
-            post["user"]["screen_name"].alias("screen_name"),
-            post["user"]["time_zone"].alias("time_zone"),
+            user["screen_name"].alias("screen_name"),
+            user["time_zone"].alias("time_zone"),
         ).alias("user"),
     )
 
 
+def flat_posts(df: DataFrame, value: str = "value", keep: Sequence[str] = ("msg_id",)) -> DataFrame:
+    """Like ``parse_posts`` with ``lang`` added and the user fields flattened."""
+    m = F.col(JSON)
+    user = user_fields(m)
+    return parse_json(df, value).select(
+        *keep,
+        *[m[f].alias(f) for f in POST_FIELDS],
+        *[user[f].alias(f) for f in USER_FIELDS],
+    )
+
+
 def with_text(df: DataFrame, text: str = "text") -> DataFrame:
     """Drop posts whose text is null or empty; whitespace-only text stays."""
     return df.filter(F.length(F.col(text)) > 0)
@@ -102,18 +126,18 @@ def training_corpus(df: DataFrame) -> DataFrame:
 def reject_reason(value: str = "value") -> Column:
     """The first reason a message cannot be scored, or null for a good post.
 
-    null_value, not_json, no_text, empty_text (null or ""), bad_id, bad_time.
+    null_value, not_json, no_text, empty_text (null or ""), bad_id, bad_time. Reads
+    the decoded message (``parse_json``), which must be present.
     """
     v = F.col(value)
-    post = raw_post(v)
-    keys = json_keys(v)
+    m = F.col(JSON)
     return (
         F.when(v.isNull(), F.lit("null_value"))
-        .when(keys.isNull(), F.lit("not_json"))
-        .when(~F.array_contains(keys, "text"), F.lit("no_text"))
-        .when(F.coalesce(F.length(post["text"]), F.lit(0)) == 0, F.lit("empty_text"))
-        .when(parse_long(post["id_str"]).isNull(), F.lit("bad_id"))
-        .when(parse_long(post["timestamp_ms"]).isNull(), F.lit("bad_time"))
+        .when(m.isNull(), F.lit("not_json"))
+        .when(~F.map_contains_key(m, "text"), F.lit("no_text"))
+        .when(F.coalesce(F.length(m["text"]), F.lit(0)) == 0, F.lit("empty_text"))
+        .when(parse_long(m["id_str"]).isNull(), F.lit("bad_id"))
+        .when(parse_long(m["timestamp_ms"]).isNull(), F.lit("bad_time"))
     )
 
 

@@ -51,30 +51,42 @@ def _score_inline(df: DataFrame, text: str, lex_rows, mod_rows) -> DataFrame:
     negs = [r["word"] for r in mod_rows if r["kind"] == "negation"]
     negations = F.array(*[F.lit(w) for w in negs]) if negs else F.array().cast("array<string>")
 
-    toks = sentiment_tokens(text)
+    toks = F.col("_sentiment_tokens")
 
-    def score(t: Column, i: Column) -> Column:
-        m = F.try_element_at(lex, t)
+    def look_up(t: Column, i: Column) -> Column:
         prev = F.get(toks, i - 1)
-        f = F.try_element_at(factors, prev)
+        return F.struct(
+            F.try_element_at(lex, t).alias("m"),
+            F.try_element_at(factors, prev).alias("f"),
+            prev.alias("prev"),
+            F.get(toks, i - 2).alias("prev2"),
+        )
+
+    def score(c: Column) -> Column:
+        m, f = c["m"], c["f"]
         p = F.when(f.isNotNull(), _clamp(m["p"] * f, -1.0, 1.0)).otherwise(m["p"])
         s = F.when(f.isNotNull(), _clamp(m["s"] * f, 0.0, 1.0)).otherwise(m["s"])
-        before = F.when(f.isNotNull(), F.get(toks, i - 2)).otherwise(prev)
+        before = F.when(f.isNotNull(), c["prev2"]).otherwise(c["prev"])
         p = F.when(_negated(before, negations), p * F.lit(NEGATION_FACTOR)).otherwise(p)
         return F.struct(p.alias("p"), s.alias("s"))
 
-    matched = F.filter(F.transform(toks, score), lambda x: x["p"].isNotNull())
-    # Materialise the matches once, then reduce them (a lambda is not shared between
-    # expressions, so reusing ``matched`` three times would tokenize three times).
+    # Tokens, lexicon hits and scores are materialised one step at a time, so the text
+    # is tokenized once and each token is looked up once.
+    hits = F.filter(F.transform(toks, look_up), lambda c: c["m"].isNotNull())
     m = F.col("_sentiment_matches")
     n = F.size(m)
     sum_p = F.aggregate(m, F.lit(0.0), lambda acc, x: acc + x["p"])
     sum_s = F.aggregate(m, F.lit(0.0), lambda acc, x: acc + x["s"])
-    return df.withColumn("_sentiment_matches", matched).select(
-        *[F.col(c) for c in df.columns],
-        F.when(n > 0, sum_p / n).otherwise(F.lit(0.0)).alias("polarity"),
-        F.when(n > 0, sum_s / n).otherwise(F.lit(0.0)).alias("subjectivity"),
-        n.alias("matches"),
+    return (
+        df.withColumn("_sentiment_tokens", sentiment_tokens(text))
+        .withColumn("_sentiment_hits", hits)
+        .withColumn("_sentiment_matches", F.transform("_sentiment_hits", score))
+        .select(
+            *[F.col(c) for c in df.columns],
+            F.when(n > 0, sum_p / n).otherwise(F.lit(0.0)).alias("polarity"),
+            F.when(n > 0, sum_s / n).otherwise(F.lit(0.0)).alias("subjectivity"),
+            n.alias("matches"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.parsing import parse_long, raw_post
+from topicflow.functions.parsing import parse_long
 from topicflow.functions.topics import stand_in_weights
 from topicflow.operators import posts as P
 from topicflow.operators.sentiment import score_sentiment
@@ -26,14 +26,7 @@ def admitted_posts(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     feed = tables.feed(spark, root).select("msg_id", "arrival_ts", "value")
-    post = raw_post("value")
-    flat = P.admit_posts(feed).select(
-        "msg_id",
-        "arrival_ts",
-        *[post[c].alias(c) for c in ("id_str", "text", "timestamp_ms", "created_at", "lang")],
-        post["user"]["screen_name"].alias("screen_name"),
-        post["user"]["time_zone"].alias("time_zone"),
-    )
+    flat = P.flat_posts(P.admit_posts(feed), keep=("msg_id", "arrival_ts"))
     return P.records(flat)
 
 

@@ -49,7 +49,7 @@ def admit_posts(spark: SparkSession, root: str) -> DataFrame:
     """Feed records that are posts (a JSON object with a ``text`` key), value verbatim."""
     use_utc(spark)
     feed = tables.feed(spark, root).select("msg_id", "arrival_ts", "value")
-    return P.records(P.admit_posts(feed))
+    return P.records(P.admit_posts(feed).select("msg_id", "arrival_ts", "value"))
 
 
 ADMIT_POSTS_SQL = f"""
@@ -96,7 +96,7 @@ WHERE {sql_parse_long('id_str')} IS NOT NULL
 def reject_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine: records that cannot be decoded or scored, with the first reason."""
     use_utc(spark)
-    feed = tables.feed(spark, root).select("msg_id", "arrival_ts", "value")
+    feed = P.parse_json(tables.feed(spark, root).select("msg_id", "arrival_ts", "value"))
     rejected = feed.select(
         "msg_id", "arrival_ts", P.reject_reason("value").alias("reason"), "value"
     ).filter(F.col("reason").isNotNull())
@@ -127,7 +127,7 @@ def message_status_counts(spark: SparkSession, root: str) -> DataFrame:
     then records and repeats are summed per (day, status).
     """
     use_utc(spark)
-    feed = tables.feed(spark, root).select("msg_id", "arrival_ts", "value")
+    feed = P.parse_json(tables.feed(spark, root).select("msg_id", "arrival_ts", "value"))
     per_record = feed.groupBy(
         "msg_id", T.utc_day("arrival_ts").alias("day"), P.status("value").alias("status")
     ).agg(F.count("*").alias("copies"))
@@ -223,12 +223,8 @@ def track_filter(spark: SparkSession, root: str) -> DataFrame:
     """Posts mentioning an active tracked term as a whole token, in the term's language."""
     use_utc(spark)
     feed = tables.feed(spark, root).select("msg_id", "value")
-    post = F.from_json("value", "id_str string, text string, lang string")
     posts = P.records(
-        P.admit_posts(feed).select(
-            "msg_id", post["id_str"].alias("id_str"), post["text"].alias("text"),
-            post["lang"].alias("lang"),
-        )
+        P.flat_posts(P.admit_posts(feed)).select("msg_id", "id_str", "text", "lang")
     ).filter(F.col("text").isNotNull())
     return track_matches(posts, tables.tracked_terms(spark, root)).select(
         "msg_id", "id_str", "term", "lang"

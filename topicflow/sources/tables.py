@@ -11,9 +11,23 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over at least the session's parallelism.
+
+    A small table stored as one Parquet row group is read by a single task, which would
+    then run every JSON parse and regular expression alone. Large inputs already span
+    many splits and are returned unchanged, with no shuffle. Hashing on ``keys`` (the
+    record id) means a later de-duplication on them needs no second shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, *keys) if keys else df.repartition(want)
+
+
 def feed(spark: SparkSession, root: str) -> DataFrame:
     """The landed feed: ``msg_id, feed_partition, feed_offset, arrival_ts, value``."""
-    return table(spark, root, "feed_messages")
+    return spread(table(spark, root, "feed_messages"), "msg_id")
 
 
 def stop_word_lines(spark: SparkSession, root: str) -> DataFrame:
