@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from topicflow.plans import messages
@@ -16,17 +14,6 @@ def test_post_roundtrip_is_lossless(spark, request, which):
     assert_same(messages.message_roundtrip(spark, root), duck(root), messages.MESSAGE_ROUNDTRIP_SQL)
 
 
-@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_topic_weight_messages(spark, request, which):
-    root = request.getfixturevalue(which)
-    df = messages.topic_weight_messages(spark, root)
-    assert_same(df.drop("message"), duck(root), messages.TOPIC_WEIGHT_MESSAGES_ROWS_SQL)
-    for r in df.limit(200).collect():
-        obj = json.loads(r.message)
-        assert set(obj) == {"id_str", "timestamp_ms", "key", "value", "model_version"}
-        assert obj["value"] == r.value and obj["timestamp_ms"] == r.timestamp_ms
-
-
 def test_unicode_and_nulls_survive(spark):
     from topicflow import schemas
     from topicflow.sources import messages as M

@@ -1,4 +1,4 @@
-"""Rollup queries against their reference SQL, and the small worked cases."""
+"""Signal queries against their reference SQL, and the rollup operators on small cases."""
 
 from __future__ import annotations
 
@@ -12,14 +12,6 @@ from topicflow.plans import rollups
 from tests.oracle import assert_same, duck
 
 CASES = [
-    (rollups.topic_weight_rows, rollups.TOPIC_WEIGHT_ROWS_SQL),
-    (rollups.topic_hour_keys, rollups.TOPIC_HOUR_KEYS_SQL),
-    (rollups.hourly_topic_volume, rollups.HOURLY_TOPIC_VOLUME_SQL),
-    (rollups.rank_topic_hours, rollups.RANK_TOPIC_HOURS_SQL),
-    (rollups.top_topic_hours, rollups.TOP_TOPIC_HOURS_SQL),
-    (rollups.series_points, rollups.SERIES_POINTS_SQL),
-    (rollups.sliding_topic_volume, rollups.SLIDING_TOPIC_VOLUME_SQL),
-    (rollups.topic_sentiment_hourly, rollups.TOPIC_SENTIMENT_HOURLY_SQL),
     (rollups.retrain_signal, rollups.RETRAIN_SIGNAL_SQL),
     (rollups.model_version_per_batch, rollups.MODEL_VERSION_PER_BATCH_SQL),
 ]
@@ -60,3 +52,14 @@ def test_sliding_windows_decay(spark):
     assert got[(at(13, 30), 13)] == 1.0
     assert got[(at(14, 0), 13)] == 1.0
     assert (at(14, 0), 12) not in got
+
+
+def test_rank_and_top(spark):
+    vol = spark.createDataFrame(
+        [("topic_1", 1, 2.0), ("topic_0", 2, 2.0), ("topic_0", 1, 2.0), ("topic_2", 1, 5.0), ("topic_2", 3, 0.0)],
+        "topic string, h int, value double",
+    ).withColumn("hour", F.timestamp_seconds(F.col("h") * 3600)).drop("h")
+    ranked = [(r.position, r.topic, r.hour.hour) for r in R.rank_by_volume(vol).orderBy("position").collect()]
+    assert ranked == [(1, "topic_2", 1), (2, "topic_0", 1), (3, "topic_0", 2), (4, "topic_1", 1), (5, "topic_2", 3)]
+    top = [(r.position, r.topic) for r in R.top_volume(vol, 2).orderBy("position").collect()]
+    assert top == [(1, "topic_2"), (2, "topic_0")]

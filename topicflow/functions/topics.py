@@ -1,4 +1,4 @@
-"""Topic vectors as named maps and the stand-in topic weights used by rollup tests."""
+"""Topic vectors as named maps."""
 
 from __future__ import annotations
 
@@ -33,20 +33,3 @@ def topic_map(weights: Column | str) -> Column:
 def vector_topic_map(vector: Column | str) -> Column:
     """An ML vector column (e.g. ``topicDistribution``) as a topic map."""
     return topic_map(vector_to_array(_col(vector)))
-
-
-def stand_in_weights(n: Column | str) -> Column:
-    """Fixed topic weights derived from a post id ``n``, in eighths summing to 1.
-
-    ``[(n mod 5)/8, (n mod 4)/8, (8 - n mod 5 - n mod 4)/8]``. They stand in for model
-    output where rollups need exact expected values, since sums of eighths do not
-    depend on the order of addition.
-    """
-    x = _col(n)
-    a = F.pmod(x, F.lit(5))
-    b = F.pmod(x, F.lit(4))
-    return F.array(
-        (a / F.lit(8.0)).cast("double"),
-        (b / F.lit(8.0)).cast("double"),
-        ((F.lit(8) - a - b) / F.lit(8.0)).cast("double"),
-    )

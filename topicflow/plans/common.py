@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.parsing import parse_long
-from topicflow.functions.topics import stand_in_weights
 from topicflow.operators import posts as P
 from topicflow.operators.sentiment import score_sentiment
 from topicflow.session import use_utc
@@ -67,29 +66,6 @@ def document_rows(spark: SparkSession, root: str) -> DataFrame:
     return scored_documents(spark, root).select(*DOCUMENT_COLUMNS)
 
 
-def stand_in_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts carrying stand-in topic weights, for rollups with exact expected values.
-
-    One post per id_str among posts with text and an integer id_str and timestamp_ms,
-    the delivery with the greatest (arrival_ts, msg_id). Columns: id_str, msg_id,
-    arrival_ts, timestamp_ms (bigint), weights (array of 3 doubles).
-    """
-    posts = (
-        text_posts(spark, root)
-        .select(
-            "id_str", "msg_id", "arrival_ts",
-            parse_long("id_str").alias("n"),
-            parse_long("timestamp_ms").alias("timestamp_ms"),
-        )
-        .filter(F.col("n").isNotNull() & F.col("timestamp_ms").isNotNull())
-    )
-    latest = P.latest_per_key(posts, ["id_str"])
-    return latest.select(
-        "id_str", "msg_id", "arrival_ts", "timestamp_ms", stand_in_weights("n").alias("weights")
-    )
-
-
-# DuckDB forms of the shared pipelines, used inside the reference SQL of the queries.
 # Messages with ``j``: the value when it is one JSON object, else null. DuckDB's JSON
 # functions raise on malformed input, so they only ever see ``j``.
 SQL_OBJECTS = """

@@ -1,4 +1,4 @@
-"""Message round trips: topic-weight messages and parsed posts, encoded as JSON and back."""
+"""Message round trip: parsed posts encoded as JSON messages and decoded back."""
 
 from __future__ import annotations
 
@@ -7,30 +7,10 @@ from pyspark.sql import functions as F
 
 from topicflow import schemas
 from topicflow.plans.ingest import PARSE_POSTS_SQL, parse_posts
-from topicflow.plans.rollups import TOPIC_WEIGHT_ROWS_SQL, topic_weight_rows
 from topicflow.sources import messages
 
-STAND_IN_VERSION = "stand-in"
 
-
-def topic_weight_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One JSON message per post and topic (null fields kept), decoded back unchanged.
-
-    Keys on the wire are explode()'s default names: ``key`` (the topic) and ``value``
-    (the weight), plus id_str, timestamp_ms and model_version.
-    """
-    rows = topic_weight_rows(spark, root).select(
-        "msg_id", "id_str", "timestamp_ms", F.col("topic").alias("key"),
-        F.col("weight").alias("value"), F.lit(STAND_IN_VERSION).alias("model_version"),
-    )
-    wire = messages.encode(rows, ["id_str", "timestamp_ms", "key", "value", "model_version"], "message")
-    back = messages.decode(wire, schemas.TOPIC_WEIGHT_MESSAGE, value="message", name="m")
-    return back.select(
-        "msg_id", "m.id_str", "m.timestamp_ms", "m.key", "m.value", "m.model_version", "message"
-    )
-
-
-def message_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+def topic_w_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Parsed posts encoded as JSON messages and decoded with the same schema."""
     posts = parse_posts(spark, root)
     fields = ["id_str", "text", "timestamp_ms", "created_at", "user"]
@@ -40,8 +20,3 @@ def message_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 MESSAGE_ROUNDTRIP_SQL = PARSE_POSTS_SQL
-
-TOPIC_WEIGHT_MESSAGES_ROWS_SQL = f"""
-SELECT msg_id, id_str, timestamp_ms, topic AS key, weight AS value, 'stand-in' AS model_version
-FROM ({TOPIC_WEIGHT_ROWS_SQL}) t
-"""
