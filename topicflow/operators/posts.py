@@ -111,6 +111,16 @@ def with_text(df: DataFrame, text: str = "text") -> DataFrame:
     return df.filter(F.length(F.col(text)) > 0)
 
 
+def scorable_posts(records: DataFrame, value: str = "value") -> DataFrame:
+    """Posts with text and an id from raw records (msg_id, arrival_ts, value).
+
+    Columns: msg_id, arrival_ts, the post fields and user fields, with ``timestamp_ms``
+    parsed to a 64-bit integer (null when it is not an integer string).
+    """
+    posts = with_text(flat_posts(admit_posts(records, value), value, keep=("msg_id", "arrival_ts")))
+    return posts.filter(F.col("id_str").isNotNull()).withColumn("timestamp_ms", parse_long("timestamp_ms"))
+
+
 def training_corpus(df: DataFrame) -> DataFrame:
     """``(msg_id, id, text)``: the numeric post id and text of posts with text.
 
@@ -147,12 +157,13 @@ def status(value: str = "value") -> Column:
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    rest = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in rest])
+    rank = F.struct(*[F.col(c) for c in order])
     return (
         df.groupBy(*keys)
-        .agg(agg(packed).alias("_row"))
-        .select(*keys, *[F.col("_row")[c].alias(c) for c in (*order, *rest)])
+        .agg(agg(row, rank).alias("_row"))
+        .select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
         .select(*df.columns)
     )
 
@@ -162,15 +173,15 @@ def latest_per_key(
 ) -> DataFrame:
     """The row with the greatest ``order`` tuple for each key.
 
-    A ``max`` over a struct led by the ordering columns: an aggregate with a map-side
-    partial step, so a key holding a large share of rows is reduced before the
-    shuffle instead of being sorted in one task as a window would.
+    A ``max_by`` aggregate keyed on the ordering tuple: it has a map-side partial
+    step, so a key holding a large share of rows is reduced before the shuffle
+    instead of being sorted in one task as a window would.
     """
-    return _pick(df, keys, order, F.max)
+    return _pick(df, keys, order, F.max_by)
 
 
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("arrival_ts", "msg_id")
 ) -> DataFrame:
     """The row with the smallest ``order`` tuple for each key (see ``latest_per_key``)."""
-    return _pick(df, keys, order, F.min)
+    return _pick(df, keys, order, F.min_by)

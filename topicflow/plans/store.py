@@ -15,7 +15,8 @@ from topicflow.plans.common import (
     sql_hour, sql_parse_long,
 )
 from topicflow.session import use_utc, work_dir
-from topicflow.sources import docstore, tables
+from topicflow.operators import posts as P
+from topicflow.sources import archive, docstore, tables
 
 RETENTION_DAYS = 14
 
@@ -91,6 +92,37 @@ FROM ({SQL_DOCUMENTS}) d
 """
 
 
+def documents_from_records(records: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """The document store computed in batch from raw records (msg_id, arrival_ts, value).
+
+    The same rules as the live store: posts with text and an id, the latest delivery
+    per id_str by (arrival_ts, msg_id) whatever order the records come in, scored for
+    sentiment after selection.
+    """
+    latest = P.latest_per_key(P.scorable_posts(records), ["id_str"])
+    return score_sentiment(latest, lexicon, modifiers).select(*DOCUMENT_COLUMNS, "msg_id")
+
+
+def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the document store in batch from the raw archive, as after an outage.
+
+    The feed is archived (one batch folder per 10-second label), the archive is read
+    back whole, and the store is written as one complete new store in a fresh folder,
+    so readers switch to it at once and never see a half-written store.
+    """
+    use_utc(spark)
+    arch = work_dir(spark, "archive")
+    archive.write_batch(tables.feed(spark, root), arch, 0)
+    records = archive.read_archive(spark, arch)
+    docs = documents_from_records(records, tables.lexicon(spark, root), tables.modifiers(spark, root))
+    path = work_dir(spark, "document-store")
+    docstore.upsert(docs, path, 0)
+    return docstore.read_latest(spark, path, ["id_str"]).select(*DOCUMENT_COLUMNS)
+
+
+ARCHIVE_BACKFILL_SQL = DOCUMENT_STORE_UPSERT_SQL
+
+
 def latest_arrival(spark: SparkSession, root: str) -> dt.datetime:
     """The greatest arrival time in the feed (one aggregated value)."""
     return tables.feed(spark, root).agg(F.max("arrival_ts")).first()[0]
