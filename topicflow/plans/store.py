@@ -106,13 +106,13 @@ def documents_from_records(records: DataFrame, lexicon: DataFrame, modifiers: Da
 def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the document store in batch from the raw archive, as after an outage.
 
-    The feed is archived (one batch folder per 10-second label), the archive is read
-    back whole, and the store is written as one complete new store in a fresh folder,
-    so readers switch to it at once and never see a half-written store.
+    The feed is archived as one batch, the archive is read back whole, and the store
+    is written as one complete new store in a fresh folder, so readers switch to it at
+    once and never see a half-written store.
     """
     use_utc(spark)
     arch = work_dir(spark, "archive")
-    archive.write_batch(tables.feed(spark, root), arch, 0)
+    archive.write_micro_batch(tables.feed(spark, root), arch, 0)
     records = archive.read_archive(spark, arch)
     docs = documents_from_records(records, tables.lexicon(spark, root), tables.modifiers(spark, root))
     path = work_dir(spark, "document-store")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -162,7 +162,7 @@ def read_documents(spark: SparkSession, out: str) -> DataFrame:
 class EnrichJob:
     """The live scoring job, one ``foreachBatch`` call per micro-batch.
 
-    Per micro-batch: archive the raw records, publish the running message count,
+    Per micro-batch: archive the raw records (one folder per micro-batch), publish the running message count,
     quarantine bad records, score posts for sentiment and topics with the newest
     complete model (recorded per batch and reused on replay), upsert the document
     store and publish one topic-weight message per post and topic.
@@ -211,7 +211,7 @@ class EnrichJob:
         raw = raw_records(batch).persist()
         docs = None
         try:
-            archive.write_batch(raw, f"{self.out}/archive", epoch_id, self.label_seconds)
+            archive.write_micro_batch(raw, f"{self.out}/archive", epoch_id, self.label_seconds)
             total, due = signal_batch(raw, epoch_id, self.out, self.label_seconds, self.threshold)
             rejects = P.parse_json(raw).select(
                 "msg_id", "arrival_ts", P.reject_reason("value").alias("reason"), "value"
@@ -322,6 +322,84 @@ def watermarked_rollup_job(weights: DataFrame, path: str, checkpoint: str, delay
     )
 
 
+class WatermarkedRollup:
+    """Hourly topic volume with an event-time watermark evaluated per ingest batch.
+
+    Input: first deliveries of posts (one per id_str, as ``first_deliveries`` emits)
+    with ``arrival_ts`` and ``timestamp_ms``. Records are grouped into ingest batches of
+    ``batch_seconds`` of arrival time. For ingest batch b, the watermark W is the
+    greatest event time of all earlier batches minus ``delay_ms``; a record of b is
+    dropped when its event hour ends at or before W. Because W is computed per ingest
+    batch -- from the per-batch maxima inside the micro-batch plus the maximum carried
+    over from earlier micro-batches -- the result does not depend on how many ingest
+    batches a micro-batch holds.
+
+    ``weights_of`` turns kept records into (topic, weight) rows. Totals per (topic,
+    hour) are added to the stored series and upserted per micro-batch; the carried
+    maximum is stored per micro-batch too, so replays and restarts are idempotent.
+    """
+
+    def __init__(self, out: str, weights_of: Callable[[DataFrame], DataFrame],
+                 delay_ms: int = 3_600_000, batch_seconds: int = R.SLIDE_SECONDS) -> None:
+        self.out = out
+        self.weights_of = weights_of
+        self.delay_ms = delay_ms
+        self.batch_seconds = batch_seconds
+
+    def _carried(self, spark: SparkSession, epoch_id: int):
+        try:
+            state = docstore.read_all(spark, f"{self.out}/watermark").filter(F.col(EPOCH) < epoch_id)
+        except AnalysisException:
+            return None
+        return state.agg(F.max("max_event_ms")).first()[0]
+
+    def _totals(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
+        try:
+            rows = docstore.read_all(spark, f"{self.out}/series").filter(F.col(EPOCH) < epoch_id)
+        except AnalysisException:
+            return None
+        return P.latest_per_key(rows, ["topic", "hour"], [EPOCH]).select(
+            "topic", "hour", F.col("value").alias("_before")
+        )
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("_b", T.batch_start("arrival_ts", self.batch_seconds)).persist()
+        try:
+            per_b = rows.groupBy("_b").agg(F.max("timestamp_ms").alias("_mx"))
+            # One row per ingest batch of this micro-batch: a running maximum over them.
+            earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+            carried = self._carried(spark, epoch_id)
+            prev = F.max("_mx").over(earlier)
+            if carried is not None:
+                prev = F.greatest(prev, F.lit(int(carried)))
+            marks = per_b.select("_b", (prev - F.lit(self.delay_ms)).alias("_w"))
+            hour_end = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(3_600_000)) + F.lit(3_600_000)
+            kept = rows.join(F.broadcast(marks), "_b").filter(F.col("_w").isNull() | (hour_end > F.col("_w")))
+            vol = self.weights_of(kept).groupBy("topic", T.hour_of("timestamp_ms").alias("hour")).agg(
+                F.sum("weight").alias("_delta")
+            )
+            before = self._totals(spark, epoch_id)
+            if before is not None:
+                vol = vol.join(before, ["topic", "hour"], "left")
+            else:
+                vol = vol.withColumn("_before", F.lit(None).cast("double"))
+            new = vol.select("topic", "hour", (F.coalesce("_before", F.lit(0.0)) + F.col("_delta")).alias("value"))
+            docstore.upsert(new, f"{self.out}/series", epoch_id)
+            top = rows.agg(F.max("timestamp_ms")).first()[0]
+            best = max(x for x in (top, carried) if x is not None) if (top is not None or carried is not None) else None
+            state = spark.createDataFrame([(best,)], "max_event_ms bigint")
+            docstore.upsert(state, f"{self.out}/watermark", epoch_id)
+        finally:
+            rows.unpersist()
+
+
+def read_watermarked(spark: SparkSession, out: str) -> DataFrame:
+    """The watermarked series: the latest total per (topic, hour)."""
+    rows = docstore.read_all(spark, f"{out}/series")
+    return P.latest_per_key(rows, ["topic", "hour"], [EPOCH]).select("topic", "hour", "value")
+
+
 def read_topic_weights(stream: DataFrame, value: str = "value") -> DataFrame:
     """Decode topic-weight messages (``id_str, timestamp_ms, key, value, model_version``)
     into weight rows: id_str, timestamp_ms, topic, weight, model_version."""
