@@ -39,10 +39,16 @@ JSON = "_json"
 def parse_json(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded message (``JSON``, a top-level field map); a no-op if present.
 
-    It is its own column so that all fields read from one parse: Spark keeps a
-    non-trivial expression used several times in its own projection.
+    The decode is an optimization fence: it is marked non-deterministic (through the
+    partition id, which never changes its value), so Spark neither copies the parse
+    into filters pushed below it -- every field, filter and flag reads this one
+    parse -- nor moves those filters under a preceding repartition, where a small
+    input would be parsed by a single task.
     """
-    return df if JSON in df.columns else df.withColumn(JSON, json_object(F.col(value)))
+    if JSON in df.columns:
+        return df
+    fenced = F.when(F.spark_partition_id() >= 0, json_object(F.col(value)))
+    return df.withColumn(JSON, fenced)
 
 
 def decode(df: DataFrame, value: str = "value") -> DataFrame:

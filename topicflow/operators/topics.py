@@ -86,19 +86,23 @@ def train(
     """Fit stop words, vocabulary and a k-topic LDA model on a ``(key, text)`` corpus.
 
     Raises ``ValueError`` for an empty corpus or an empty vocabulary, before anything
-    is published. The laid-out corpus is persisted while LDA iterates over it.
+    is published. The corpus and the laid-out vectors are persisted while in use.
     """
-    docs = corpus.select(key, text)
-    n = docs.count()
-    if n == 0:
-        raise ValueError("the training corpus is empty; nothing to fit")
-    unit, _ = X.fit_feature_unit(docs, custom_stop, text=text, key=key)
-    vectors = unit.transform(fitting_layout(docs, key, n)).select(key, "vectors")
-    vectors = vectors.persist()
+    # The corpus is read three times (size, vocabulary, vectors): keep it cached
+    # (memory and disk) for the duration of training only.
+    docs = corpus.select(key, text).persist()
+    vectors = None
     try:
+        n = docs.count()
+        if n == 0:
+            raise ValueError("the training corpus is empty; nothing to fit")
+        unit, _ = X.fit_feature_unit(docs, custom_stop, text=text, key=key)
+        vectors = unit.transform(fitting_layout(docs, key, n)).select(key, "vectors").persist()
         lda = fit_lda(vectors, k, max_iter, seed, **settings)
     finally:
-        vectors.unpersist()
+        if vectors is not None:
+            vectors.unpersist()
+        docs.unpersist()
     model = PipelineModel(stages=[*unit.stages, lda])
     return TrainedModel(model, X.unit_vocabulary(unit), n, k, max_iter, seed)
 
