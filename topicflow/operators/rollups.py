@@ -18,6 +18,17 @@ def explode_topics(df: DataFrame, weights: str = "weights", keep: tuple[str, ...
     return df.select(*keep, F.explode(topic_map(weights)).alias("topic", "weight"))
 
 
+def key_by_topic_hour(weights: DataFrame, ms: str = "timestamp_ms", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, topic, hour, weight)``: each weight keyed by topic and UTC event hour.
+
+    Rows without an event time are dropped; the hour comes from the post's event time,
+    never from its arrival.
+    """
+    return weights.filter(F.col(ms).isNotNull()).select(
+        *keep, "topic", T.hour_of(ms).alias("hour"), "weight"
+    )
+
+
 def hourly_volume(weights: DataFrame, ms: str = "timestamp_ms") -> DataFrame:
     """``(topic, hour, value)``: summed topic weight per topic and UTC event hour.
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from topicflow.functions.parsing import parse_long
 from topicflow.functions.topics import vector_topic_map
 from topicflow.operators import text as X
 
@@ -119,6 +120,17 @@ def infer(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.select(*keep, vector_topic_map("topicDistribution").alias("topic_distribution"))
 
 
+def to_enriched(scored: DataFrame, version: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The enriched-post projection: post fields, integer ``timestamp_ms``, sentiment,
+    the topic map and the model version that scored it (feature columns dropped)."""
+    ts = F.col("timestamp_ms")
+    typed = ts if dict(scored.dtypes).get("timestamp_ms") == "bigint" else parse_long(ts)
+    return scored.select(
+        *keep, "id_str", "text", typed.alias("timestamp_ms"), "created_at", "screen_name", "time_zone",
+        "polarity", "subjectivity", "topic_distribution", F.lit(version).alias("model_version"),
+    )
+
+
 def topic_term_matrix(spark: SparkSession, lda: LocalLDAModel) -> DataFrame:
     """``(topic, term_index, weight)`` for every topic and vocabulary index.
 

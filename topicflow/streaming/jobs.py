@@ -219,11 +219,8 @@ class EnrichJob:
             docstore.upsert(rejects, f"{self.out}/rejects", epoch_id)
             version = self.version_for(spark, epoch_id)
             scored = score_sentiment(P.scorable_posts(raw), self.lexicon, self.modifiers)
-            docs = M.infer(self.model(spark, version), scored).select(
-                "msg_id", "arrival_ts", "id_str", "text", "timestamp_ms", "created_at", "screen_name",
-                "time_zone", "polarity", "subjectivity", "topic_distribution",
-                F.lit(version).alias("model_version"),
-            ).persist()
+            inferred = M.infer(self.model(spark, version), scored)
+            docs = M.to_enriched(inferred, version, keep=("msg_id", "arrival_ts")).persist()
             docstore.upsert(docs, f"{self.out}/documents", epoch_id)
             weights = docs.select(
                 "id_str", "timestamp_ms", F.explode("topic_distribution").alias("key", "value"), "model_version"
