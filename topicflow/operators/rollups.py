@@ -64,19 +64,20 @@ def sliding_volume(
     """``(window_end, topic, hour, value)`` for every non-empty sliding window.
 
     A window ending at E holds rows with ``time_col`` in [E - size, E); ends are the
-    multiples of the slide. Rows are first summed into panes one slide long, then each
-    pane is credited to the size/slide windows that contain it ("no pane, no gain").
-    Both steps run after a single shuffle on (topic, hour): the pane and window
-    aggregates are clustered by those keys already, so the expansion by size/slide
-    happens inside tasks and is never shuffled. Empty windows produce no row.
+    multiples of the slide. Rows are first summed into panes one slide long ("no pane,
+    no gain"), combined map-side and spread over (topic, hour, pane), so a hot hour
+    never lands in one task. Only the pane rows -- at most one per slide of arrival
+    time per (topic, hour) -- are then clustered by (topic, hour); each pane is credited
+    to the size/slide windows containing it inside that task, and the window totals
+    need no further shuffle. Empty windows produce no row.
     """
     if window_seconds % slide_seconds:
         raise ValueError("the window size must be a multiple of the slide")
     pane = T.floor_ts(time_col, slide_seconds)
     panes = (
-        weights.repartition("topic", "hour")
-        .groupBy("topic", "hour", pane.alias("pane"))
+        weights.groupBy("topic", "hour", pane.alias("pane"))
         .agg(F.sum("weight").alias("value"))
+        .repartition("topic", "hour")
     )
     step = F.make_dt_interval(secs=F.lit(slide_seconds))
     ends = F.sequence(

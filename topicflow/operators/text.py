@@ -94,6 +94,21 @@ def remove_stop_words(token_rows: DataFrame, stop: Sequence[str], token: str = "
     )
 
 
+def count_threshold(per_term: DataFrame, size: int) -> int | None:
+    """The smallest count a term needs to rank among the top ``size``, or None when all fit.
+
+    Computed from a histogram of count values (how many terms have each count), which
+    is tiny next to the term table, so no task ever holds the whole ranking.
+    """
+    hist = per_term.groupBy("count").agg(F.count("*").alias("terms"))
+    cumulative = F.sum("terms").over(
+        Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    reached = hist.select("count", cumulative.alias("ranked")).filter(F.col("ranked") >= size)
+    row = reached.agg(F.max("count")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
 def fit_vocabulary(
     words: DataFrame,
     key: str = "msg_id",
@@ -104,19 +119,22 @@ def fit_vocabulary(
     """``(index, term, count, doc_count)``: terms ranked by total count, then term.
 
     Counting is two aggregations combined map-side (per document and term, then per
-    term). Only the top ``size`` terms are ordered, with a bounded top-k, so the global
-    ranking never sorts the whole term table; the result is the same for any
-    partitioning of the input, unlike ``CountVectorizer.fit`` whose ties follow it.
+    term). The ranking never orders the whole term table: a histogram of counts gives
+    the count threshold of the top ``size``, and only terms at or above it (``size``
+    plus ties) are ordered. The result is the same for any partitioning of the input,
+    unlike ``CountVectorizer.fit`` whose ties follow it.
     """
     per_doc = words.groupBy(key, word).agg(F.count("*").alias("n"))
     per_term = per_doc.groupBy(F.col(word).alias("term")).agg(
         F.sum("n").cast("bigint").alias("count"), F.count("*").cast("bigint").alias("doc_count")
     ).filter(F.col("doc_count") >= min_df)
-    top = per_term.orderBy(F.desc("count"), F.asc("term")).limit(size)
+    threshold = count_threshold(per_term, size)
+    top = per_term if threshold is None else per_term.filter(F.col("count") >= threshold)
     rank = Window.orderBy(F.desc("count"), F.asc("term"))
-    return top.select(
+    ranked = top.select(
         (F.row_number().over(rank) - 1).cast("int").alias("index"), "term", "count", "doc_count"
     )
+    return ranked.filter(F.col("index") < size)
 
 
 def term_counts(words: DataFrame, vocabulary: DataFrame, key: str = "msg_id", word: str = "word") -> DataFrame:

@@ -17,29 +17,31 @@ POST_COLUMNS = [
 ]
 
 
-def admitted_posts(spark: SparkSession, root: str) -> DataFrame:
+def admitted_posts(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """Admitted posts (JSON objects with a ``text`` key), flattened, one row per msg_id.
 
     Columns: msg_id, arrival_ts, id_str, text, timestamp_ms, created_at, lang,
-    screen_name, time_zone. Text is not filtered.
+    screen_name, time_zone. Text is not filtered. With ``distinct=False`` landed copies
+    stay, for callers that reduce per key anyway and so need no shuffle for copies.
     """
     use_utc(spark)
     feed = tables.feed(spark, root).select("msg_id", "arrival_ts", "value")
     flat = P.flat_posts(P.admit_posts(feed), keep=("msg_id", "arrival_ts"))
-    return P.records(flat)
+    return P.records(flat) if distinct else flat
 
 
-def text_posts(spark: SparkSession, root: str) -> DataFrame:
+def text_posts(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """Admitted posts whose text is non-null and non-empty, one row per msg_id."""
-    return P.with_text(admitted_posts(spark, root))
+    return P.with_text(admitted_posts(spark, root, distinct))
 
 
 def latest_posts(spark: SparkSession, root: str) -> DataFrame:
     """One post per non-null id_str: the delivery with the greatest (arrival_ts, msg_id).
 
     ``timestamp_ms`` is parsed to a 64-bit integer (null if not an integer string).
+    Copies of a record are identical, so the per-post reduction absorbs them.
     """
-    posts = text_posts(spark, root).filter(F.col("id_str").isNotNull())
+    posts = text_posts(spark, root, distinct=False).filter(F.col("id_str").isNotNull())
     latest = P.latest_per_key(posts, ["id_str"])
     return latest.withColumn("timestamp_ms", parse_long("timestamp_ms"))
 
