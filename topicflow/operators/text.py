@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import word_tokens
-from topicflow.session import broadcast_if_small, collect_bounded
+from topicflow.session import broadcast_if_small, checkpoint_root, collect_bounded
 
 # Spark ML's default English stop-word list (StopWordsRemover, "english"), in its order.
 DEFAULT_ENGLISH_STOP_WORDS = (
@@ -128,6 +128,10 @@ def fit_vocabulary(
     per_term = per_doc.groupBy(F.col(word).alias("term")).agg(
         F.sum("n").cast("bigint").alias("count"), F.count("*").cast("bigint").alias("doc_count")
     ).filter(F.col("doc_count") >= min_df)
+    # The term table is read twice (threshold, then ranking): write it once to the
+    # shared checkpoint folder rather than count every token twice.
+    checkpoint_root(words.sparkSession)
+    per_term = per_term.checkpoint()
     threshold = count_threshold(per_term, size)
     top = per_term if threshold is None else per_term.filter(F.col("count") >= threshold)
     rank = Window.orderBy(F.desc("count"), F.asc("term"))
