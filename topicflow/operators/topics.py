@@ -33,8 +33,9 @@ NUM_TOPICS = 3
 MAX_ITER = 5
 SEED = 42
 TOP_TERMS = 3
-# Documents per partition when the corpus is laid out for fitting.
-DOCS_PER_PARTITION = 50_000
+# Documents per partition when the corpus is laid out for fitting (the layout depends
+# on the corpus size only, so a seed reproduces a model on any cluster).
+DOCS_PER_PARTITION = 10_000
 MARKER = "_COMPLETE"
 
 

@@ -209,12 +209,13 @@ def topic_volume_slice(spark: SparkSession, root: str) -> DataFrame:
     Per hour, the three values add up to the number of posts with a known term.
     """
     trained = train_on_feed(spark, root)
-    models, _ = publish_trained(spark, trained)
-    _, model = M.load_current(spark, models)
+    publish_trained(spark, trained)
+    # The published version scores exactly like the fitted model (save and load change
+    # nothing), so the fitted one is used directly.
     posts = latest_posts(spark, root).filter(F.col("timestamp_ms").isNotNull()).select(
         "id_str", "timestamp_ms", "text"
     )
-    scored = M.infer(model, posts)
+    scored = M.infer(trained.model, posts)
     weights = scored.select("timestamp_ms", F.explode("topic_distribution").alias("topic", "weight"))
     return R.hourly_volume(weights)
 
