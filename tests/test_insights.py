@@ -11,6 +11,7 @@ CASES = [
     (insights.hashtag_hourly_counts, insights.HASHTAG_HOURLY_COUNTS_SQL),
     (insights.trending_terms_hourly, insights.TRENDING_TERMS_HOURLY_SQL),
     (insights.tracked_term_hourly_volume, insights.TRACKED_TERM_HOURLY_VOLUME_SQL),
+    (insights.hashtag_sentiment_daily, insights.HASHTAG_SENTIMENT_DAILY_SQL),
 ]
 
 

@@ -12,8 +12,11 @@ from topicflow.functions.text import hashtags
 from topicflow.operators import posts as P
 from topicflow.operators import text as X
 from topicflow.operators.tracking import track_matches
-from topicflow.plans.common import SQL_TEXT_POSTS, admitted_posts, latest_posts, sql_hour, sql_parse_long, text_posts
+from topicflow.plans.common import (
+    SQL_TEXT_POSTS, admitted_posts, latest_posts, scored_documents, sql_hour, sql_parse_long, text_posts,
+)
 from topicflow.plans.ingest import SQL_ACTIVE_TERMS, TRACK_FILTER_SQL
+from topicflow.plans.store import SQL_DOCUMENTS
 from topicflow.plans.text import SQL_STOP_SET, published_stop_set
 from topicflow.session import broadcast_if_small, use_utc
 from topicflow.sources import tables
@@ -170,3 +173,29 @@ def heavy_hitter_hashtags_approx(spark: SparkSession, root: str) -> DataFrame:
     joined = counts.join(broadcast_if_small(totals, 100_000), "day")
     report = joined.filter(F.col("n") > F.col("total") * F.lit(HEAVY_HITTER_REPORT_SHARE))
     return report.select("day", "hashtag", F.col("n").cast("double").alias("count_estimate"))
+
+
+def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and mean polarity per hashtag per UTC event day, over the document store.
+
+    Shows how the mood around each tag moves from day to day. One post per id_str (the
+    store's latest delivery) with an integer event time; a post counts once per tag.
+    """
+    docs = scored_documents(spark, root).filter(F.col("timestamp_ms").isNotNull())
+    tags = docs.select(
+        F.to_date(T.hour_of("timestamp_ms")).alias("day"), "polarity",
+        F.explode(hashtags("text")).alias("hashtag"),
+    )
+    return tags.groupBy("day", "hashtag").agg(
+        F.count("*").alias("posts"), F.avg("polarity").alias("avg_polarity")
+    )
+
+
+HASHTAG_SENTIMENT_DAILY_SQL = f"""
+SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, hashtag,
+       CAST(count(*) AS BIGINT) AS posts, avg(polarity) AS avg_polarity
+FROM (SELECT timestamp_ms, polarity,
+             unnest(list_distinct(regexp_extract_all(lower(text), '#[a-z0-9_]+'))) AS hashtag
+      FROM ({SQL_DOCUMENTS}) d WHERE timestamp_ms IS NOT NULL) t
+GROUP BY 1, 2
+"""
