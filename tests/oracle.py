@@ -61,16 +61,42 @@ def rows_of_sql(con, sql: str, digits: int = 9) -> tuple[list[str], list[tuple]]
     return cols, [tuple(norm(x, digits) for x in r) for r in res.fetchall()]
 
 
-def assert_same(df: DataFrame, con, sql: str, digits: int = 9) -> int:
-    """Assert equal column names and equal multisets of rows; return the row count."""
+def _close(a, b, rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    """A sort key that ignores float noise below 6 digits."""
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def assert_same(df: DataFrame, con, sql: str, digits: int = 12) -> int:
+    """Assert equal column names and equal multisets of rows; return the row count.
+
+    Floats are compared with a relative tolerance of 1e-9, since the two engines may
+    add in different orders.
+    """
     cols, expected = rows_of_sql(con, sql, digits)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     got = rows_of_spark(df, digits)
-    key = repr
+
+    def key(r):
+        return repr(_coarse(r))
+
     got_s, exp_s = sorted(got, key=key), sorted(expected, key=key)
-    if got_s != exp_s:
-        missing = [r for r in exp_s if r not in set(got_s)][:5]
-        extra = [r for r in got_s if r not in set(exp_s)][:5]
+    same = len(got_s) == len(exp_s) and all(_close(a, b) for a, b in zip(got_s, exp_s))
+    if not same:
+        exp_set, got_set = set(exp_s), set(got_s)
+        missing = [r for r in exp_s if r not in got_set][:5]
+        extra = [r for r in got_s if r not in exp_set][:5]
         raise AssertionError(
             f"{len(got)} rows vs {len(expected)} expected\nmissing: {missing}\nextra: {extra}"
         )
