@@ -11,7 +11,7 @@ def test_train_command_publishes_a_model(spark, sf_small, tmp_path):
     arch = str(tmp_path / "archive")
     archive.write_micro_batch(tables.feed(spark, sf_small), arch, 0)
     words = tmp_path / "stop_words"
-    # A made-up stop-word file in the reference's comma-separated format.
+    # A made-up stop-word file in the comma-separated stop-word format.
     words.write_text("rt,via,amp\n https , http \t\n")
     models = str(tmp_path / "models")
     cli.main(["train", "--archive", arch, "--stop-words", str(words), "--models", models])
