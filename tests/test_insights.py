@@ -82,3 +82,19 @@ def test_heavy_hitters_cover_every_large_tag(spark, request, which):
             assert (day, tag) in got
     for key, est in got.items():
         assert counts[key] <= est <= counts[key] + 0.001 * totals[key[0]]
+
+
+def test_misra_gries_bounds_on_a_skewed_stream(spark):
+    from topicflow.operators.heavy_hitters import heavy_hitters
+
+    # Made-up tag occurrences: one tag holds a third, a long tail of rare tags.
+    rows = [("d1", "#hot")] * 3000 + [("d1", f"#t{i % 4000}") for i in range(6000)] + [("d2", "#x")] * 5
+    df = spark.createDataFrame(rows, "day string, tag string").repartition(7)
+    got = {(r.day, r.tag): r for r in heavy_hitters(df, "day", "tag", k=50).collect()}
+    exact: dict = {}
+    for d, t in rows:
+        exact[(d, t)] = exact.get((d, t), 0) + 1
+    totals = {"d1": 9000, "d2": 5}
+    assert ("d1", "#hot") in got and ("d2", "#x") in got
+    for key, r in got.items():
+        assert exact[key] <= r.estimate <= exact[key] + totals[key[0]] / 51

@@ -1,0 +1,86 @@
+"""Heavy hitters in bounded memory: mergeable Misra-Gries summaries per group.
+
+Each task reduces its rows to at most ``k`` counters per group (day), subtracting the
+(k+1)-th largest count from the rest; only these summaries are shuffled. Summaries of a
+group are merged by adding counters and reducing to ``k`` again (Agarwal et al.,
+"Mergeable summaries", 2012). Every subtraction is recorded, so ``estimate = counter +
+error`` is never below the true count and exceeds it by at most ``error <= N / (k + 1)``,
+where N is the group's total; every item above that share keeps a counter.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "grp string, item string, counter long, error long, total long"
+
+
+def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
+    """Keep the k largest counters after subtracting the (k+1)-th largest count."""
+    if len(counts) <= k:
+        return counts, 0
+    ordered = counts.sort_values(ascending=False, kind="mergesort")
+    cut = int(ordered.iloc[k])
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0], cut
+
+
+def _summaries(k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, pd.Series] = {}
+        errors: dict[str, int] = {}
+        totals: dict[str, int] = {}
+        for pdf in batches:
+            for grp, part in pdf.groupby("grp", sort=False):
+                merged = part["item"].value_counts()
+                if grp in counts:
+                    merged = merged.add(counts[grp], fill_value=0).astype("int64")
+                reduced, cut = _reduce(merged, k)
+                counts[grp] = reduced
+                errors[grp] = errors.get(grp, 0) + cut
+                totals[grp] = totals.get(grp, 0) + len(part)
+        for grp, ser in counts.items():
+            yield pd.DataFrame({
+                "grp": grp, "item": ser.index.astype(str), "counter": ser.values.astype("int64"),
+                "error": 0, "total": 0,
+            })
+            # One row per task and group carries the subtracted amount and the row count.
+            yield pd.DataFrame({"grp": [grp], "item": [None], "counter": [0],
+                                "error": [errors[grp]], "total": [totals[grp]]})
+    return summarise
+
+
+def heavy_hitters(items: DataFrame, group: str, item: str, k: int = 1000) -> DataFrame:
+    """``(group, item, estimate, error, total)`` summarising the items of each group.
+
+    ``items`` has one row per occurrence. Memory per task and group is ``k`` counters
+    (plus one input batch); the shuffle carries at most ``k`` rows per task and group.
+    """
+    rows = items.select(F.col(group).cast("string").alias("grp"), F.col(item).cast("string").alias("item"))
+    local = rows.mapInPandas(_summaries(k), SUMMARY_SCHEMA)
+    # Merge the per-task summaries of a group: add counters, then reduce to k again by
+    # subtracting the (k+1)-th largest merged counter.
+    merged = local.filter(F.col("item").isNotNull()).groupBy("grp", "item").agg(
+        F.sum("counter").alias("counter")
+    )
+    per_group = local.filter(F.col("item").isNull()).groupBy("grp").agg(
+        F.sum("error").alias("error"), F.sum("total").alias("total")
+    )
+    w = Window.partitionBy("grp").orderBy(F.desc("counter"), F.asc("item"))
+    ranked = merged.withColumn("_r", F.row_number().over(w))
+    cut = ranked.filter(F.col("_r") == k + 1).select("grp", F.col("counter").alias("_cut"))
+    kept = (
+        ranked.filter(F.col("_r") <= k).join(cut, "grp", "left")
+        .withColumn("_cut", F.coalesce("_cut", F.lit(0)))
+        .withColumn("counter", F.col("counter") - F.col("_cut"))
+        .filter(F.col("counter") > 0)
+    )
+    return kept.join(per_group, "grp").select(
+        F.col("grp").alias(group), F.col("item").alias(item),
+        (F.col("counter") + F.col("error") + F.col("_cut")).cast("double").alias("estimate"),
+        (F.col("error") + F.col("_cut")).alias("error"), "total",
+    )

@@ -10,6 +10,7 @@ from topicflow.functions import time as T
 from topicflow.functions.parsing import parse_long
 from topicflow.functions.text import hashtags
 from topicflow.operators import posts as P
+from topicflow.operators.heavy_hitters import heavy_hitters
 from topicflow.operators import text as X
 from topicflow.operators.tracking import track_matches
 from topicflow.plans.common import (
@@ -18,15 +19,15 @@ from topicflow.plans.common import (
 from topicflow.plans.ingest import SQL_ACTIVE_TERMS, TRACK_FILTER_SQL
 from topicflow.plans.store import SQL_DOCUMENTS
 from topicflow.plans.text import SQL_STOP_SET, published_stop_set
-from topicflow.session import broadcast_if_small, use_utc
+from topicflow.session import use_utc
 from topicflow.sources import tables
 
 # Approximation settings: relative standard deviation of the distinct-count sketch,
 # accuracy of the quantile sketch (rank error about 1/accuracy of the count), and the
-# share of a day's tag count above which a hashtag is reported.
+# counters per day of the heavy-hitter summary (over-estimate at most total / 1,001).
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
-HEAVY_HITTER_REPORT_SHARE = 0.001
+HEAVY_HITTER_COUNTERS = 1000
 
 
 def timed_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -154,25 +155,20 @@ def ingest_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_hitter_hashtags_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Hashtags holding a large share of each UTC event day's tag count.
-
-    Counts per (day, hashtag) are combined map-side and spill if needed, so memory per
-    task stays bounded; each day's total is a second small aggregate joined back by
-    day. Every tag above ``HEAVY_HITTER_REPORT_SHARE`` of the day's total is reported,
-    which includes all tags above 1%. The counts are exact, so the estimate never
-    falls below the true count and its over-estimate bound (0.1% of the total) holds
-    with room to spare.
+    """Hashtags holding a large share of each UTC event day's tag count, in bounded memory.
+
+    Tags are summarised per day with mergeable Misra-Gries summaries of 1,000 counters
+    (``operators.heavy_hitters``): memory per task and day is fixed and only summaries
+    are shuffled. ``count_estimate`` is never below a tag's true count and exceeds it by
+    at most the day's total divided by 1,001 (under 0.1%). Every tag above 1% of the
+    day's total is reported, together with the other tags that kept a counter.
     """
     posts = latest_posts(spark, root).filter(F.col("timestamp_ms").isNotNull())
     tags = posts.select(
         F.to_date(T.hour_of("timestamp_ms")).alias("day"), F.explode(hashtags("text")).alias("hashtag")
     )
-    counts = tags.groupBy("day", "hashtag").agg(F.count("*").alias("n"))
-    totals = counts.groupBy("day").agg(F.sum("n").alias("total"))
-    # One row per day: a small table, broadcast when its size is proven small.
-    joined = counts.join(broadcast_if_small(totals, 100_000), "day")
-    report = joined.filter(F.col("n") > F.col("total") * F.lit(HEAVY_HITTER_REPORT_SHARE))
-    return report.select("day", "hashtag", F.col("n").cast("double").alias("count_estimate"))
+    found = heavy_hitters(tags, "day", "hashtag", HEAVY_HITTER_COUNTERS)
+    return found.select(F.col("day").cast("date").alias("day"), "hashtag", F.col("estimate").alias("count_estimate"))
 
 
 def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
