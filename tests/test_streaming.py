@@ -106,3 +106,28 @@ def test_hours_do_not_depend_on_the_session_zone(spark):
     assert hour == 1493899200 * 1_000_000
     label = df.select(T.hour_label("ms").alias("l"), T.label_to_epoch_ns(T.hour_label("ms")).alias("ns")).first()
     assert label.l == "20170504120000" and label.ns == 1493899200000000000
+
+
+def test_enrich_retrains_when_the_count_crosses_the_threshold(spark, tmp_path):
+    from topicflow.operators import topics as M
+
+    landing, out, ckpt, models = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "models"))
+    lexicon = spark.createDataFrame([("good", 0.5, 0.5)], "word string, polarity double, subjectivity double")
+    modifiers = spark.createDataFrame([("very", "intensifier", 1.5)], "word string, kind string, factor double")
+    # Made-up corpus for a first model.
+    seed_docs = spark.createDataFrame([(i, "race car lap pit good") for i in range(10)], "msg_id bigint, text string")
+    M.publish(spark, M.train(seed_docs, []), models)
+    job = jobs.EnrichJob(out, models, lexicon, modifiers, threshold=3)
+    job.on_retrain = jobs.archive_retrainer(spark, f"{out}/archive", [], models)
+    first, second = _batches()
+    for rows in (first, second):
+        _land(spark, landing, rows)
+        q = jobs.enrich_job(read_feed_files(spark, landing), job, ckpt)
+        q.processAllAvailable()
+        q.stop()
+    versions = M.releases(spark, models).count()
+    assert versions >= 3
+    docs = {r.id_str: r for r in jobs.read_documents(spark, out).collect()}
+    assert set(docs) == {"100", "200"}
+    used = {r.model_version for r in docs.values()}
+    assert len(used) == 2

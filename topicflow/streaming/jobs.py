@@ -234,6 +234,23 @@ class EnrichJob:
                 docs.unpersist()
 
 
+def archive_retrainer(spark: SparkSession, archive_path: str, stop_words: list[str], models: str,
+                      **settings) -> Callable[[int, int], None]:
+    """A retrain action for ``EnrichJob(on_retrain=...)``.
+
+    When the running count crosses a multiple of the threshold, train on every record
+    archived so far (the job archives each micro-batch before scoring it) and publish a
+    new version; later micro-batches load it as the newest complete model.
+    """
+    def retrain(epoch_id: int, total: int) -> None:
+        records = archive.read_archive(spark, archive_path).filter(F.col("epoch_id") <= epoch_id)
+        posts = P.with_text(P.parse_posts(P.admit_posts(records.select("msg_id", "value"))))
+        corpus = P.training_corpus(P.records(posts))
+        M.publish(spark, M.train(corpus, stop_words, **settings), models)
+
+    return retrain
+
+
 def enrich_job(feed: DataFrame, job: EnrichJob, checkpoint: str) -> StreamingQuery:
     """Start the live scoring job; fails at once if no model has been published yet."""
     job.check_ready(feed.sparkSession)
