@@ -66,25 +66,42 @@ def sliding_volume(
     A window ending at E holds rows with ``time_col`` in [E - size, E); ends are the
     multiples of the slide. Rows are first summed into panes one slide long ("no pane,
     no gain"), combined map-side and spread over (topic, hour, pane), so a hot hour
-    never lands in one task. Only the pane rows -- at most one per slide of arrival
-    time per (topic, hour) -- are then clustered by (topic, hour); each pane is credited
-    to the size/slide windows containing it inside that task, and the window totals
-    need no further shuffle. Empty windows produce no row.
+    never lands in one task. Only pane rows are then clustered by (topic, hour). There,
+    each window end is generated once (a pane adds the ends its window reaches beyond
+    the previous pane's), and its value is a running sum of pane events: +v when a pane
+    enters windows (ends after P) and -v when it leaves (ends after P + size). Rows grow
+    with the output, not with size/slide times the panes. Empty windows give no row.
     """
     if window_seconds % slide_seconds:
         raise ValueError("the window size must be a multiple of the slide")
-    pane = T.floor_ts(time_col, slide_seconds)
+    slide_us, size_us = slide_seconds * 1_000_000, window_seconds * 1_000_000
+    pane = F.unix_micros(T.floor_ts(time_col, slide_seconds))
     panes = (
-        weights.groupBy("topic", "hour", pane.alias("pane"))
-        .agg(F.sum("weight").alias("value"))
+        weights.groupBy("topic", "hour", pane.alias("p"))
+        .agg(F.sum("weight").alias("v"))
         .repartition("topic", "hour")
     )
-    step = F.make_dt_interval(secs=F.lit(slide_seconds))
-    ends = F.sequence(
-        F.col("pane") + step, F.col("pane") + F.make_dt_interval(secs=F.lit(window_seconds)), step
+    by_pane = Window.partitionBy("topic", "hour").orderBy("p")
+    # Window ends this pane adds: (max(P, previous P + size), P + size], on the slide grid.
+    starts = panes.withColumn(
+        "_from", F.greatest(F.col("p"), F.coalesce(F.lag("p").over(by_pane) + F.lit(size_us), F.col("p")))
+    )
+    ends = starts.select(
+        "topic", "hour",
+        F.explode(F.sequence(F.col("_from") + F.lit(slide_us), F.col("p") + F.lit(size_us), F.lit(slide_us))).alias("t"),
+        F.lit(0).alias("kind"), F.lit(0.0).alias("delta"),
+    )
+    enter = panes.select("topic", "hour", F.col("p").alias("t"), F.lit(1).alias("kind"), F.col("v").alias("delta"))
+    leave = panes.select(
+        "topic", "hour", (F.col("p") + F.lit(size_us)).alias("t"), F.lit(1).alias("kind"), (-F.col("v")).alias("delta")
+    )
+    # An end at E counts the events strictly before E: at equal times ends sort first.
+    running = Window.partitionBy("topic", "hour").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    rows = ends.unionByName(enter).unionByName(leave)
+    valued = rows.select("topic", "hour", "t", "kind", F.sum("delta").over(running).alias("value"))
+    return valued.filter(F.col("kind") == 0).select(
+        F.timestamp_micros("t").alias("window_end"), "topic", "hour", "value"
     )
-    credited = panes.select("topic", "hour", "value", F.explode(ends).alias("window_end"))
-    return credited.groupBy("window_end", "topic", "hour").agg(F.sum("value").alias("value"))
 
 
 def running_count(batch_counts: DataFrame, batch: str = "batch_start", n: str = "messages") -> DataFrame:
