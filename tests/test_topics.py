@@ -127,3 +127,14 @@ def test_planted_topics_are_recovered(spark):
     )
     vectors.unpersist()
     assert acc >= 0.95
+
+
+def test_best_seed_model_is_reproducible(spark, sf_small):
+    first = {r.seed: (r.log_perplexity, r.chosen) for r in topics.best_seed_model(spark, sf_small).collect()}
+    again = {r.seed: (r.log_perplexity, r.chosen) for r in topics.best_seed_model(spark, sf_small).collect()}
+    assert sorted(first) == [1, 2, 3, 7, 42]
+    assert sum(c for _, c in first.values()) == 1
+    for seed, (p, chosen) in first.items():
+        assert p > 0 and abs(p - again[seed][0]) <= 1e-9 and chosen == again[seed][1]
+    best = min(first, key=lambda s: (first[s][0], s))
+    assert first[best][1]

@@ -8,6 +8,7 @@ root in the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -105,11 +106,16 @@ def best_seed_model(spark: SparkSession, root: str, seeds=SEEDS) -> DataFrame:
         raise ValueError("the training corpus is empty; nothing to fit")
     unit, _ = X.fit_feature_unit(docs, custom)
     vectors = unit.transform(M.fitting_layout(docs, "msg_id", n)).select("msg_id", "vectors").persist()
+    def fit(seed: int):
+        lda = M.fit_lda(vectors, seed=seed)
+        return seed, float(lda.logPerplexity(vectors)), lda
+
     try:
-        fits = []
-        for seed in seeds:
-            lda = M.fit_lda(vectors, seed=seed)
-            fits.append((seed, float(lda.logPerplexity(vectors)), lda))
+        # Each online-LDA iteration is a small job, so the seeds are fitted concurrently
+        # (as Spark ML's model selection does with its parallelism setting); every fit
+        # reads the same persisted vectors with its own seed, so results are unchanged.
+        with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+            fits = list(pool.map(fit, seeds))
     finally:
         vectors.unpersist()
     chosen = min(fits, key=lambda f: (f[1], f[0]))
