@@ -10,12 +10,19 @@ where N is the group's total; every item above that share keeps a counter.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The functions of this module that run inside tasks are shipped by value, so
+# executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = "grp string, item string, counter long, error long, total long"
 
 

@@ -9,9 +9,12 @@ own output instead of adding to it. Readers take the latest row per key.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ from topicflow.operators import topics as M
 from topicflow.operators.sentiment import score_sentiment
 from topicflow.sources import archive, docstore, messages, series
 
+# The functions of this module that run inside tasks are shipped by value, so
+# executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EPOCH = docstore.BATCH_COLUMN
 
 
