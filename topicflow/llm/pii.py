@@ -99,17 +99,15 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, min_contexts: int = MIN_C
     Probabilities are shares of all documents. A pair counts only if it occurs in
     ``min_contexts`` different surroundings, so copies of one passage prove nothing.
     """
-    pairs = saved(
-        near.groupBy("value", "term").agg(
-            F.count_distinct("surroundings").alias("contexts"), F.count_distinct("text_hash").alias("together"),
-        ).filter(F.col("contexts") >= min_contexts), "pii-pairs",
-    )
-    terms = pairs.select("term").distinct()
-    texts = _text(docs).select("text_hash", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    spread = texts.join(terms, "term").groupBy("term").agg(F.count_distinct("text_hash").alias("texts"))
-    values = near.groupBy("value").agg(F.count_distinct("text_hash").alias("holders"))
-    total = _text(docs).agg(F.count_distinct("text_hash")).first()[0]
-    known = F.try_divide(F.log(F.col("together") / F.col("texts")), F.log(F.lit(total) / F.col("holders")))
+    document = F.struct("doc_id", "text_hash")
+    pairs = near.groupBy("value", "term").agg(
+        F.count_distinct("surroundings").alias("contexts"), F.count_distinct(document).alias("together"),
+    ).filter(F.col("contexts") >= min_contexts)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    # Counted for all words before the join, so that common ones are single rows there.
+    spread = _text(docs).select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+    values = near.groupBy("value").agg(F.count_distinct(document).alias("holders"))
+    known = F.try_divide(F.log(F.col("together") / F.col("documents")), F.log(F.lit(docs.count()) / F.col("holders")))
     return (
         pairs.join(spread, "term").join(values, "value").withColumn("disclosure", 1 + known)
         .filter(F.col("disclosure") > max_disclosure).select("value", "term", "disclosure")
