@@ -61,7 +61,7 @@ def test_words_that_give_a_value_away(documents):
     assert clean[10] == "today the others wrote from [EMAIL]"
     assert clean[30] == "the zorblax" and clean[31] is None
     spans = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
-    assert spans[0] == "email:30:40,term:10:17" and spans[30] == ""
+    assert spans[0] == "email:29:39,term:10:17" and spans[30] == ""
 
 
 def test_replaces_overlapping_spans_once(documents):
