@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from topicflow.plans import insights
 from tests.oracle import assert_same, duck
@@ -84,17 +85,14 @@ def test_heavy_hitters_cover_every_large_tag(spark, request, which):
         assert counts[key] <= est <= counts[key] + 0.001 * totals[key[0]]
 
 
-def test_misra_gries_bounds_on_a_skewed_stream(spark):
-    from topicflow.operators.heavy_hitters import heavy_hitters
-
-    # Made-up tag occurrences: one tag holds a third, a long tail of rare tags.
-    rows = [("d1", "#hot")] * 3000 + [("d1", f"#t{i % 4000}") for i in range(6000)] + [("d2", "#x")] * 5
-    df = spark.createDataFrame(rows, "day string, tag string").repartition(7)
-    got = {(r.day, r.tag): r for r in heavy_hitters(df, "day", "tag", k=50).collect()}
-    exact: dict = {}
-    for d, t in rows:
-        exact[(d, t)] = exact.get((d, t), 0) + 1
-    totals = {"d1": 9000, "d2": 5}
-    assert ("d1", "#hot") in got and ("d2", "#x") in got
-    for key, r in got.items():
-        assert exact[key] <= r.estimate <= exact[key] + totals[key[0]] / 51
+def test_heavy_hitters_keep_their_bounds_with_more_tags_than_the_sketch_holds(spark):
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 40 == 0, F.lit("#hot")).otherwise(F.concat(F.lit("#tag"), F.col("id") % 20_011)).alias("hashtag")
+    )
+    exact = {r.hashtag: r["count"] for r in rows.groupBy("hashtag").count().collect()}
+    assert len(exact) > insights.HEAVY_HITTER_COUNTERS
+    found = rows.agg(F.expr(f"approx_top_k(hashtag, {insights.HEAVY_HITTERS}, {insights.HEAVY_HITTER_COUNTERS})")).first()[0]
+    estimates = {r["item"]: r["count"] for r in found}
+    assert "#hot" in estimates
+    assert all(exact[tag] <= n <= exact[tag] + 60 for tag, n in estimates.items())
+

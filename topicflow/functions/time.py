@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
+VALID_MS = (-62_135_596_800_000, 253_402_300_799_999)
 LABEL_FORMAT = "yyyyMMddHHmmss"
 
 
@@ -13,25 +14,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def valid_ms(ms: Column | str) -> Column:
+    """Epoch milliseconds that name a time in the years 1 to 9999, else null.
+
+    A feed can hold any 64-bit integer, and most of them overflow a timestamp.
+    """
+    m = _col(ms)
+    return F.when(m.between(*VALID_MS), m)
+
+
 def event_time(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_millis(valid_ms(ms))
 
 
 def hour_of(ms: Column | str) -> Column:
-    """Epoch milliseconds floored to the UTC hour, as a timestamp.
+    """Epoch milliseconds floored to the UTC hour, as a timestamp; null outside the years 1 to 9999.
 
     The floor is plain epoch arithmetic, so the host's or session's zone never matters.
     """
-    m = _col(ms)
+    m = valid_ms(ms)
     return F.timestamp_millis(m - F.pmod(m, F.lit(HOUR_MS)))
 
 
-def hour_of_ts(ts: Column | str) -> Column:
-    """A timestamp floored to the UTC hour."""
-    return floor_ts(ts, 3600)
-
-
 def floor_ts(ts: Column | str, seconds: int) -> Column:
     """A timestamp floored to a multiple of ``seconds`` since the epoch (UTC)."""
     us = F.unix_micros(_col(ts))

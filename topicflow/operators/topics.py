@@ -34,8 +34,10 @@ MAX_ITER = 5
 SEED = 42
 TOP_TERMS = 3
 # Documents per partition when the corpus is laid out for fitting (the layout depends
-# on the corpus size only, so a seed reproduces a model on any cluster).
+# on the corpus size only, so a seed reproduces a model on any cluster). Beyond the most
+# partitions, they grow instead, so that a pass over a huge corpus has few enough tasks.
 DOCS_PER_PARTITION = 10_000
+MAX_PARTITIONS = 5_000
 MARKER = "_COMPLETE"
 
 
@@ -64,13 +66,19 @@ def fitting_layout(df: DataFrame, key: str = "msg_id", n: int | None = None) ->
     """
     if n is None:
         n = df.count()
-    parts = max(1, math.ceil(n / DOCS_PER_PARTITION))
+    parts = min(MAX_PARTITIONS, max(1, math.ceil(n / DOCS_PER_PARTITION)))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
 def fit_lda(vectors: DataFrame, k: int = NUM_TOPICS, max_iter: int = MAX_ITER, seed: int = SEED,
             features: str = "vectors", **settings) -> LocalLDAModel:
-    """Fit LDA (online variational Bayes) on count vectors; other settings are Spark's."""
+    """Fit LDA (online variational Bayes) on count vectors.
+
+    Every iteration draws as many documents as the corpus holds, not Spark's default of 5%.
+    The learning offset gives so few iterations their full weight. ``settings`` may override
+    both, and sets everything else that Spark's LDA knows.
+    """
+    settings = {"subsamplingRate": 1.0, "learningOffset": 1.0} | settings
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol=features, optimizer="online", **settings)
     return lda.fit(vectors)
 
@@ -148,18 +156,12 @@ def describe(spark: SparkSession, trained: TrainedModel, n: int = TOP_TERMS) ->
 
     ``share`` is the term's weight divided by the topic's total weight.
     """
-    desc = trained.lda.describeTopics(n)
-    vocab = spark.createDataFrame(list(enumerate(trained.vocabulary)), "term_index int, term string")
-    entries = desc.select(
-        F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip(F.col("termIndices").alias("i"), F.col("termWeights").alias("w"))),
-    ).select(
-        "topic", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("col.i").cast("int").alias("term_index"), F.col("col.w").alias("share"),
-    )
-    return entries.join(F.broadcast(vocab), "term_index").select(
-        "topic", "rank", "term_index", "term", "share"
-    )
+    rows = [
+        (int(topic.topic), rank, int(index), trained.vocabulary[index], float(share))
+        for topic in trained.lda.describeTopics(n).collect()
+        for rank, (index, share) in enumerate(zip(topic.termIndices, topic.termWeights), 1)
+    ]
+    return spark.createDataFrame(rows, "topic int, rank int, term_index int, term string, share double")
 
 
 def log_perplexity(model: PipelineModel, docs: DataFrame) -> float:
@@ -190,7 +192,7 @@ def publish(spark: SparkSession, trained: TrainedModel, root: str) -> str:
     version = _version_name()
     path = f"{root.rstrip('/')}/versions/{version}"
     trained.model.save(path)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(version, now.isoformat())], "model_version string, published string") \
         .coalesce(1).write.mode("errorifexists").json(f"{path}/{MARKER}")
     release = spark.createDataFrame(

@@ -155,7 +155,7 @@ FROM s GROUP BY day, status
 def late_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts that arrived more than one hour after their event time."""
     posts = text_posts(spark, root).select(
-        "msg_id", "id_str", "arrival_ts", parse_long("timestamp_ms").alias("ms")
+        "msg_id", "id_str", "arrival_ts", T.valid_ms(parse_long("timestamp_ms")).alias("ms")
     ).filter(F.col("ms").isNotNull())
     delay_us = F.unix_micros("arrival_ts") - F.col("ms") * F.lit(1000)
     return posts.filter(delay_us > F.lit(3_600_000_000)).select(

@@ -10,7 +10,6 @@ from topicflow.functions import time as T
 from topicflow.functions.parsing import parse_long
 from topicflow.functions.text import hashtags
 from topicflow.operators import posts as P
-from topicflow.operators.heavy_hitters import heavy_hitters
 from topicflow.operators import text as X
 from topicflow.operators.tracking import track_matches
 from topicflow.plans.common import (
@@ -23,17 +22,17 @@ from topicflow.session import use_utc
 from topicflow.sources import tables
 
 # Approximation settings: relative standard deviation of the distinct-count sketch,
-# accuracy of the quantile sketch (rank error about 1/accuracy of the count), and the
-# counters per day of the heavy-hitter summary (over-estimate at most total / 1,001).
+# accuracy of the quantile sketch (rank error about 1/accuracy of the count), and the tags
+# reported and counted per day by the frequent-items sketch.
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
-HEAVY_HITTER_COUNTERS = 1000
+HEAVY_HITTERS = 200
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def timed_posts(spark: SparkSession, root: str) -> DataFrame:
-    """One post per id_str (latest delivery) with an integer event time, and its hour."""
-    posts = latest_posts(spark, root).filter(F.col("timestamp_ms").isNotNull())
-    return posts.withColumn("hour", T.hour_of("timestamp_ms"))
+    """One post per id_str (latest delivery) with a valid event time, and its hour."""
+    return latest_posts(spark, root).withColumn("hour", T.hour_of("timestamp_ms")).filter("hour is not null")
 
 
 SQL_TIMED_POSTS = f"""
@@ -98,7 +97,7 @@ def tracked_term_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     )
     matches = track_matches(posts, tables.tracked_terms(spark, root)).drop("text")
     latest = P.latest_per_key(matches, ["id_str", "term"])
-    timed = latest.select("term", parse_long("timestamp_ms").alias("ms")).filter(
+    timed = latest.select("term", T.valid_ms(parse_long("timestamp_ms")).alias("ms")).filter(
         F.col("ms").isNotNull()
     )
     return timed.groupBy("term", T.hour_of("ms").alias("hour")).agg(F.count("*").alias("posts"))
@@ -140,7 +139,7 @@ def ingest_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     kept). Quantiles come from a mergeable sketch per day, so each is a delay that
     occurred, with rank error about 1/``QUANTILE_ACCURACY`` of the day's count.
     """
-    posts = text_posts(spark, root).select("arrival_ts", parse_long("timestamp_ms").alias("ms"))
+    posts = text_posts(spark, root).select("arrival_ts", T.valid_ms(parse_long("timestamp_ms")).alias("ms"))
     delays = posts.filter(F.col("ms").isNotNull()).select(
         T.utc_day("arrival_ts").alias("day"),
         F.expr("(unix_micros(arrival_ts) - ms * 1000) div 1000").cast("bigint").alias("delay_ms"),
@@ -157,18 +156,15 @@ def ingest_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_hashtags_approx(spark: SparkSession, root: str) -> DataFrame:
     """Hashtags holding a large share of each UTC event day's tag count, in bounded memory.
 
-    Tags are summarised per day with mergeable Misra-Gries summaries of 1,000 counters
-    (``operators.heavy_hitters``): memory per task and day is fixed and only summaries
-    are shuffled. ``count_estimate`` is never below a tag's true count and exceeds it by
-    at most the day's total divided by 1,001 (under 0.1%). Every tag above 1% of the
-    day's total is reported, together with the other tags that kept a counter.
+    Spark's frequent-items sketch has a fixed size per day and only sketches are shuffled.
+    ``count_estimate`` is never below a tag's true count and exceeds it by well under 0.1% of
+    the day's total. The 200 first tags of a day hold every one above 1% of its total.
     """
-    posts = latest_posts(spark, root).filter(F.col("timestamp_ms").isNotNull())
-    tags = posts.select(
-        F.to_date(T.hour_of("timestamp_ms")).alias("day"), F.explode(hashtags("text")).alias("hashtag")
+    tags = timed_posts(spark, root).select(F.to_date("hour").alias("day"), F.explode(hashtags("text")).alias("hashtag"))
+    top = tags.groupBy("day").agg(F.expr(f"approx_top_k(hashtag, {HEAVY_HITTERS}, {HEAVY_HITTER_COUNTERS})").alias("top"))
+    return top.select("day", F.inline("top").alias("hashtag", "count")).select(
+        "day", "hashtag", F.col("count").cast("double").alias("count_estimate")
     )
-    found = heavy_hitters(tags, "day", "hashtag", HEAVY_HITTER_COUNTERS)
-    return found.select(F.col("day").cast("date").alias("day"), "hashtag", F.col("estimate").alias("count_estimate"))
 
 
 def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -154,7 +154,7 @@ WHERE timestamp_ms IS NOT NULL
 
 def hourly_post_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Posts, scored posts and mean polarity and subjectivity per UTC event hour."""
-    docs = scored_documents(spark, root).filter(F.col("timestamp_ms").isNotNull())
+    docs = scored_documents(spark, root).filter(T.valid_ms("timestamp_ms").isNotNull())
     return docs.groupBy(T.hour_of("timestamp_ms").alias("hour")).agg(
         F.count("*").alias("posts"),
         F.count(F.when(F.col("matches") > 0, 1)).alias("scored_posts"),
@@ -202,7 +202,7 @@ FROM c ORDER BY posts DESC, screen_name LIMIT 20
 
 def language_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     """Posts per language per UTC event day; a missing language is its own group."""
-    docs = document_rows(spark, root).filter(F.col("timestamp_ms").isNotNull())
+    docs = document_rows(spark, root).filter(T.valid_ms("timestamp_ms").isNotNull())
     day = F.to_date(T.hour_of("timestamp_ms"))
     return docs.groupBy(day.alias("day"), "lang").agg(F.count("*").alias("posts"))
 
