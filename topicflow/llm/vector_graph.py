@@ -33,6 +33,7 @@ EFFORT = 24         # steps towards a vector before only the range counts
 AUDITED = 16        # searches of a region that are compared with brute force
 RECALL = 0.98       # share of links that the audit asks for
 BATCH = 128         # searches that run together
+SAME = 1 - 1e-9     # the cosine of a vector with itself, but for rounding
 
 
 def usable(vector: Column) -> Column:
@@ -100,22 +101,26 @@ def search(queries: np.ndarray, rows: np.ndarray, graph: tuple[np.ndarray, np.nd
     lists, medoids = graph
     size = len(rows)
     near = np.full((len(queries), size), -np.inf)
-    near[:, medoids] = queries @ rows[medoids].T
-    fresh = near > -np.inf  # met, but its neighbours aren't yet
+    ahead = near.copy()  # the same for vectors that were met, but whose neighbours weren't yet
+    near[:, medoids] = ahead[:, medoids] = queries @ rows[medoids].T
+    arrived = near.max(1) > SAME
 
     def expand(query: np.ndarray, place: np.ndarray) -> None:
-        fresh[query, place] = False
+        ahead[query, place] = -np.inf
         around = lists[place]
         keys = (query[:, None] * size + around)[around >= 0]
-        keys = np.unique(keys[near.ravel()[keys] == -np.inf])
-        query, place = np.divmod(keys, size)
-        near[query, place] = np.einsum("ij,ij->i", queries[query], rows[place])
-        fresh[query, place] = True
+        query, place = np.divmod(np.unique(keys[near.ravel()[keys] == -np.inf]), size)
+        found = np.einsum("ij,ij->i", queries[query], rows[place])
+        near[query, place] = ahead[query, place] = found
+        arrived[query[found > SAME]] = True
 
-    every = np.arange(len(queries))
     for _ in range(min(effort, size)):
-        expand(every, np.where(fresh, near, -np.inf).argmax(1))
-    while (wide := fresh & (near >= least)).any():
+        # A query that met its own vector has arrived; what is in range lies around it.
+        walking = np.nonzero(~arrived)[0]
+        if not len(walking):
+            break
+        expand(walking, ahead[walking].argmax(1))
+    while (wide := ahead >= least).any():
         expand(*np.nonzero(wide))
     return near >= least
 
