@@ -22,15 +22,16 @@ from topicflow.llm.components import connected_components
 from topicflow.llm.storage import checkpointed
 
 REGION = 3_000      # vectors meant for a region, overlap included
-LARGEST_REGION = 6_000  # beyond, a region is split by hash, and searched in every part
+LARGEST_REGION = 4_000  # beyond, a region is split by hash, and searched in every part
 CENTRES = 4_096     # sampled centres of regions, for all labels together
 OVERLAP = 2         # regions and shards that hold each vector
+APART = 0.7         # centres have a smaller cosine than this
 SHARD = 400         # vectors meant for a shard
 CANDIDATES = 48     # nearest vectors considered as neighbours
 DEGREE = 16         # neighbours kept in each shard
 ALPHA = 1.2         # a kept neighbour replaces those that lie ALPHA times nearer to it
 EFFORT = 24         # steps towards a vector before only the range counts
-AUDITED = 16        # searches of a region that are compared with brute force
+AUDITED = 64        # searches of a region that are compared with brute force
 RECALL = 0.98       # share of links that the audit asks for
 BATCH = 128         # searches that run together
 SAME = 1 - 1e-9     # the cosine of a vector with itself, but for rounding
@@ -57,8 +58,17 @@ def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argpartition(-(rows @ centres.T), count - 1, axis=1)[:, :count]
 
 
+def apart(rows: np.ndarray) -> np.ndarray:
+    """The rows, without those close to an earlier one: as centres, they'd tear near-duplicates apart."""
+    kept: list[int] = []
+    for k, row in enumerate(rows):
+        if not kept or (rows[kept] @ row).max() < APART:
+            kept.append(k)
+    return rows[kept]
+
+
 def pruned_neighbours(rows: np.ndarray) -> np.ndarray:
-    """Up to DEGREE neighbours of each vector of a shard, padded with -1.
+    """Up to DEGREE neighbours of each vector of a shard, and as many ways back, padded with -1.
 
     The nearest candidate is kept; candidates much nearer to it than to the vector are
     dropped, since a search reaches them through it; and so on.
@@ -79,20 +89,35 @@ def pruned_neighbours(rows: np.ndarray) -> np.ndarray:
         kept[some, k] = order[own, pick][some]
         left &= ALPHA * between[own, pick] > away
         left[own, pick] = False
-    return kept
+    return np.hstack([kept, reversed_lists(kept)])
+
+
+def reversed_lists(kept: np.ndarray) -> np.ndarray:
+    """For each vector, up to DEGREE of those that keep it, the closest ties first.
+
+    Without these ways back, a vector that is nobody's near neighbour could not be reached.
+    """
+    source, rank = np.nonzero(kept >= 0)
+    target = kept[source, rank]
+    order = np.lexsort((rank, target))
+    source, target = source[order], target[order]
+    turn = np.arange(len(target)) - np.searchsorted(target, target)
+    lists = np.full((len(kept), DEGREE), -1)
+    lists[target[turn < DEGREE], turn[turn < DEGREE]] = source[turn < DEGREE]
+    return lists
 
 
 def build_graph(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The united neighbour lists of a region's vectors, padded with -1, and the medoids."""
     shards = math.ceil(len(rows) * OVERLAP / SHARD)
-    held = nearest(rows, rows[:: max(1, len(rows) // shards)])
-    lists = np.full((len(rows), held.shape[1] * DEGREE), -1)
+    held = nearest(rows, apart(rows[:: max(1, len(rows) // shards)]))
+    lists = np.full((len(rows), held.shape[1] * 2 * DEGREE), -1)
     medoids = []
     for shard in np.unique(held):
         members, turn = np.nonzero(held == shard)
         medoids.append(members[(rows[members] @ rows[members].mean(0)).argmax()])
-        found = pruned_neighbours(rows[members]) if len(members) > 1 else np.full((1, DEGREE), -1)
-        lists[members[:, None], turn[:, None] * DEGREE + np.arange(DEGREE)] = np.where(found < 0, -1, members[found])
+        found = pruned_neighbours(rows[members]) if len(members) > 1 else np.full((1, 2 * DEGREE), -1)
+        lists[members[:, None], turn[:, None] * 2 * DEGREE + np.arange(2 * DEGREE)] = np.where(found < 0, -1, members[found])
     return lists, np.unique(medoids)
 
 
@@ -141,7 +166,7 @@ def _regions(vectors: DataFrame) -> DataFrame:
     sizes = vectors.groupBy("label", "width").agg(F.count("*").alias("size"))
     sample = vectors.select("width", "vector").orderBy(F.xxhash64("id"), "id").limit(CENTRES).toArrow()
     centres = {
-        width: unit(sample.filter(pa.compute.equal(sample["width"], width))["vector"]) for width in set(sample["width"].to_pylist())
+        width: apart(unit(sample.filter(pa.compute.equal(sample["width"], width))["vector"])) for width in set(sample["width"].to_pylist())
     }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
