@@ -18,6 +18,11 @@ OVERLAP = 200
 WORD_END = re.compile(f"[^{SPACE}](?=[{SPACE}])")
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, as texts, ids and bytes are in memory at once."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def chunks(text: str, size: int = CHUNK, overlap: int = OVERLAP) -> Iterator[tuple[int, str]]:
     """Cut a text every ``size`` characters; each chunk runs on into the next one.
 
@@ -67,7 +72,7 @@ def encode(docs: DataFrame, ranks: bytes | None = None, chunk: int = CHUNK) -> D
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
-        for batch in batches:
+        for batch in small(batches):
             ids = [packed(encoder.encode_ordinary(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -119,7 +124,7 @@ def decode(encoded: DataFrame, ranks: bytes | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
         tokens = [encoder.decode_single_token_bytes(i) for i in range(encoder.n_vocab)]
-        for batch in batches:
+        for batch in small(batches):
             found = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["doc_id", "ids", "decoded"])
 
