@@ -131,3 +131,19 @@ def test_enrich_retrains_when_the_count_crosses_the_threshold(spark, tmp_path):
     assert set(docs) == {"100", "200"}
     used = {r.model_version for r in docs.values()}
     assert len(used) == 2
+
+
+def test_a_record_that_lands_again_later_counts_once(spark, tmp_path):
+    from topicflow.sources import archive
+
+    landing, out, kept, c1, c2 = (str(tmp_path / n) for n in ("landing", "out", "archive", "c1", "c2"))
+    first, second = _batches()
+    for rows in (first, [first[0], *second]):
+        _land(spark, landing, rows)
+        for q in (jobs.signal_job(read_feed_files(spark, landing), out, c1), jobs.archive_job(read_feed_files(spark, landing), kept, c2)):
+            q.processAllAvailable()
+            q.stop()
+    assert sorted(r.msg_id for r in archive.read_archive(spark, kept).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    signals = spark.read.parquet(f"{out}/signals")
+    assert sorted(r.number_of_tweets for r in signals.collect()) == [2, 4, 7]
+    assert jobs.read_signals(spark, out).agg({"number_of_tweets": "max"}).first()[0] == 7

@@ -9,17 +9,22 @@
 ``train`` reads every archived record, fits stop words, vocabulary and a 3-topic LDA
 model, publishes it as a new version and prints its topics. ``enrich`` scores the live
 feed (``--files PATH`` reads landed Parquet files instead of Kafka). ``rollup`` keeps
-the hourly topic series from topic-weight messages. The session time zone is UTC.
+the hourly topic series from topic-weight messages; its ``--files`` reads those that
+``enrich`` left in ``<out>/topic_weights``. The session time zone is UTC.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+if not __package__:  # run as a script: the package's parent folder isn't on the path
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def _session() -> SparkSession:
     spark = SparkSession.builder.appName("topicflow").getOrCreate()
@@ -72,7 +77,13 @@ def enrich(args: argparse.Namespace) -> None:
     job = jobs.EnrichJob(
         args.out, args.models, tables.lexicon(spark, args.lookups), tables.modifiers(spark, args.lookups)
     )
-    jobs.enrich_job(_feed_stream(spark, args), job, args.checkpoint).awaitTermination()
+    if args.stop_words:
+        from topicflow.operators.text import collect_stop_words
+
+        custom = collect_stop_words(read_stop_word_file(spark, args.stop_words))
+        job.on_retrain = jobs.archive_retrainer(spark, f"{args.out}/archive", custom, args.models)
+    every = {"processingTime": "10 seconds"}
+    jobs.enrich_job(_feed_stream(spark, args), job, args.checkpoint, every).awaitTermination()
 
 
 def rollup(args: argparse.Namespace) -> None:
@@ -80,7 +91,7 @@ def rollup(args: argparse.Namespace) -> None:
 
     spark = _session()
     if args.files:
-        stream = spark.readStream.schema("value string").text(args.files)
+        stream = spark.readStream.schema("value string").parquet(args.files)
     else:
         stream = (
             spark.readStream.format("kafka").option("kafka.bootstrap.servers", args.kafka)
@@ -112,6 +123,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--checkpoint", required=True)
         if name == "enrich":
             p.add_argument("--models", required=True)
+            p.add_argument("--stop-words", help="custom stop words; with them, the job retrains every 10,000 messages")
             p.add_argument("--lookups", required=True, help="folder with sentiment_lexicon and sentiment_modifiers")
         p.set_defaults(run=fn)
 

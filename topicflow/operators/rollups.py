@@ -104,6 +104,20 @@ def sliding_volume(
     )
 
 
+def with_empty_batches(counts: DataFrame, seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """``(batch_start, messages)`` for every batch from the first to the last, empty ones with 0.
+
+    Batch starts are counted in epoch microseconds, so no time zone plays a part.
+    """
+    first, last = counts.agg(F.unix_micros(F.min("batch_start")), F.unix_micros(F.max("batch_start"))).first()
+    if first is None:
+        return counts.select("batch_start", "messages")
+    grid = counts.sparkSession.range(first, last + 1, seconds * 1_000_000).select(F.timestamp_micros("id").alias("batch_start"))
+    return grid.join(counts, "batch_start", "left").select(
+        "batch_start", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")
+    )
+
+
 def running_count(batch_counts: DataFrame, batch: str = "batch_start", n: str = "messages") -> DataFrame:
     """Add ``number_of_tweets``, the running total of ``n`` over batches in time order.
 

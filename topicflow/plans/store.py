@@ -72,7 +72,7 @@ def document_store_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "document-store")
     day = F.date_format(T.utc_day("arrival_ts"), "yyyyMMdd").cast("bigint")
     docstore.upsert(rows, path, day)
-    return docstore.read_latest(spark, path, ["id_str"]).select(*DOCUMENT_COLUMNS)
+    return docstore.read_latest(spark, path, ["id_str"], schema=rows.schema).select(*DOCUMENT_COLUMNS)
 
 
 SQL_DOCUMENTS = f"""
@@ -117,7 +117,7 @@ def archive_backfill(spark: SparkSession, root: str) -> DataFrame:
     docs = documents_from_records(records, tables.lexicon(spark, root), tables.modifiers(spark, root))
     path = work_dir(spark, "document-store")
     docstore.upsert(docs, path, 0)
-    return docstore.read_latest(spark, path, ["id_str"]).select(*DOCUMENT_COLUMNS)
+    return docstore.read_latest(spark, path, ["id_str"], schema=docs.schema).select(*DOCUMENT_COLUMNS)
 
 
 ARCHIVE_BACKFILL_SQL = DOCUMENT_STORE_UPSERT_SQL

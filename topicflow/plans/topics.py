@@ -247,3 +247,73 @@ SELECT model_version, topic, CAST(rank AS INTEGER) AS rank, term, weight, share
   WHERE model_version IS NOT NULL AND topic IS NOT NULL AND term IS NOT NULL AND weight IS NOT NULL
 ) r WHERE rank <= 3
 """
+
+
+def topic_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each learned topic's share of every UTC event day's posts, to watch topics rise and fade.
+
+    One model, trained on the whole feed, scores one post per id_str. ``share`` is a mean over
+    the posts with a known term; it is null on a day that has none.
+    """
+    model = train_on_feed(spark, root).model
+    posts = latest_posts(spark, root).withColumn("day", F.to_date(T.hour_of("timestamp_ms"))).filter("day is not null")
+    weights = F.col("topic_distribution")
+    known = F.exists(F.map_values(weights), lambda w: w > 0)
+    names = [f"topic_{i}" for i in range(M.NUM_TOPICS)]
+    days = M.infer(model, posts.select("day", "text")).groupBy("day").agg(
+        F.count("*").alias("posts"), *(F.avg(F.when(known, weights[n])).alias(n) for n in names)
+    )
+    rows = F.explode(F.array(*(F.struct(F.lit(n).alias("topic"), F.col(n).alias("share")) for n in names)))
+    return days.select("day", "posts", rows.alias("row")).select("day", "row.topic", "posts", "row.share")
+
+
+def model_drift_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each topic's top terms a published model kept from the version before.
+
+    Retraining may renumber topics, so ``closest_topic`` names the earlier topic that shares
+    most terms (ties: the lowest number), null if none shares any.
+    """
+    tops = describe_published_topics(spark, root).groupBy("model_version", "topic").agg(F.collect_set("term").alias("terms"))
+    before = tops.groupBy(F.col("model_version").alias("previous_version")).agg(
+        F.collect_list(F.struct("topic", "terms")).alias("earlier")
+    )
+    # One row per published version: a single ordered window over them is small.
+    in_order = Window.orderBy("published_ts", "model_version")
+    versions = (
+        tables.model_releases(spark, root).filter("complete").join(tops.select("model_version").distinct(), "model_version")
+        .select("model_version", F.lag("model_version").over(in_order).alias("previous_version")).filter("previous_version is not null")
+    )
+
+    def shared(topic):
+        return F.size(F.array_intersect(topic["terms"], F.col("terms")))
+
+    same = F.get(F.filter("earlier", lambda t: t["topic"] == F.col("topic")), 0)
+    best = F.array_max(F.transform("earlier", lambda t: F.struct(shared(t).alias("terms"), (-t["topic"]).alias("number"))))
+    return tops.join(versions, "model_version").join(before, "previous_version").select(
+        "model_version", "topic", "previous_version", (shared(same) / F.size(same["terms"])).alias("kept_share"),
+        F.when(best["terms"] > 0, -best["number"]).alias("closest_topic"),
+    )
+
+
+def topic_coherence_by_version(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Whether the top terms of each published topic occur together in posts; higher is better.
+
+    For terms a and b of a topic's ``n`` first, a ranked above b, the score of the pair is
+    ln((posts with both + 1) / posts with a). ``coherence`` is the mean over pairs whose a
+    occurs at all, and null without any.
+    """
+    terms = describe_published_topics(spark, root, n).select("model_version", "topic", "rank", F.col("term").alias("token"))
+    words = X.tokens(latest_posts(spark, root), key=("id_str",)).select("id_str", "token").distinct()
+    topic = ["model_version", "topic"]
+    held = words.join(terms, "token").groupBy("id_str", *topic).agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
+    pairs = held.select(*topic, F.explode("ranks").alias("a"), "ranks").select(*topic, "a", F.explode("ranks").alias("b"))
+    counts = pairs.filter("a <= b").groupBy(*topic, "a", "b").agg(F.count("*").alias("posts"))
+    alone = counts.filter("a = b").select(*topic, "a", F.col("posts").alias("with_a"))
+    every = terms.select(*topic, F.col("rank").alias("a")).join(terms.select(*topic, F.col("rank").alias("b")), topic).filter("a < b")
+    scored = every.join(alone, [*topic, "a"]).join(counts, [*topic, "a", "b"], "left").select(
+        *topic, F.log((F.coalesce("posts", F.lit(0)) + 1) / F.col("with_a")).alias("score")
+    )
+    found = scored.groupBy(*topic).agg(F.count("*").cast("int").alias("pairs"), F.avg("score").alias("coherence"))
+    return terms.select(*topic).distinct().join(found, topic, "left").select(
+        *topic, F.coalesce("pairs", F.lit(0)).alias("pairs"), "coherence"
+    )

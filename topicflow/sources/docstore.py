@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicflow.operators.posts import latest_per_key
 
@@ -37,9 +38,12 @@ def upsert(df: DataFrame, path: str, batch_id: int | Column) -> None:
     )
 
 
-def read_all(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored row of every batch, with its ``batch_id``."""
-    return spark.read.parquet(path)
+def read_all(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Every stored row of every batch, with its ``batch_id``.
+
+    A store that got no rows yet has no files to take a schema from, so pass it then.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_latest(
@@ -47,9 +51,10 @@ def read_latest(
     path: str,
     keys: Sequence[str],
     order: Sequence[str] = ("arrival_ts", "msg_id"),
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """The store's current state: the latest row per key by ``order``."""
-    rows = read_all(spark, path).drop(BATCH_COLUMN)
+    rows = read_all(spark, path, schema).drop(BATCH_COLUMN)
     return latest_per_key(rows, list(keys), list(order))
 
 

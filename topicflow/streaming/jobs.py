@@ -47,6 +47,11 @@ def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
+def once(feed: DataFrame) -> DataFrame:
+    """Each record of a feed stream once, however often and however late copies of it land."""
+    return feed.dropDuplicates(["msg_id"])
+
+
 def raw_records(batch: DataFrame) -> DataFrame:
     """One row per distinct msg_id of a micro-batch: msg_id, arrival_ts, value."""
     return batch.select("msg_id", "arrival_ts", "value").distinct()
@@ -56,7 +61,7 @@ def raw_records(batch: DataFrame) -> DataFrame:
 
 def archive_job(feed: DataFrame, path: str, checkpoint: str, label_seconds: int = 10) -> StreamingQuery:
     """Archive every raw record verbatim, before parsing, one folder per ingest batch label."""
-    return start(feed, lambda b, e: archive.write_batch(raw_records(b), path, e, label_seconds), checkpoint,
+    return start(once(feed), lambda b, e: archive.write_batch(raw_records(b), path, e, label_seconds), checkpoint,
                  "archive")
 
 
@@ -97,9 +102,9 @@ def signal_batch(batch: DataFrame, epoch_id: int, out: str, seconds: int = R.SLI
                  threshold: int = R.RETRAIN_THRESHOLD) -> tuple[int, bool]:
     """Count a micro-batch's records per ingest batch and publish the running total.
 
-    Window counts go to ``out/signal_windows`` and one signal message per micro-batch,
-    ``{"number_of_tweets": total}``, to ``out/signals``. The total is the sum of all
-    earlier micro-batches' counts in the store plus this one, so it survives restarts.
+    Window counts go to ``out/signal_windows``. Each ingest batch publishes one message,
+    ``{"number_of_tweets": total}``, to ``out/signals``. The count goes on from the last
+    total published by an earlier micro-batch, so it survives restarts.
     Returns the total and whether it crossed a multiple of ``threshold``.
     """
     spark = batch.sparkSession
@@ -108,21 +113,21 @@ def signal_batch(batch: DataFrame, epoch_id: int, out: str, seconds: int = R.SLI
     ).persist()
     try:
         docstore.upsert(counts, f"{out}/signal_windows", epoch_id)
-        mine = counts.agg(F.sum("messages")).first()[0] or 0
-        earlier = docstore.read_all(spark, f"{out}/signal_windows").filter(F.col(EPOCH) < epoch_id)
-        before = earlier.agg(F.sum("messages")).first()[0] or 0
+        mine = int(counts.agg(F.sum("messages")).first()[0] or 0)
+        before = 0
+        if epoch_id:
+            earlier = docstore.read_all(spark, f"{out}/signals", "number_of_tweets bigint, batch_id bigint")
+            before = int(earlier.filter(F.col(EPOCH) < epoch_id).agg(F.max("number_of_tweets")).first()[0] or 0)
+        totals = R.running_count(counts).select((F.col("number_of_tweets") + before).alias("number_of_tweets"))
+        docstore.upsert(messages.encode(totals), f"{out}/signals", epoch_id)
     finally:
         counts.unpersist()
-    total = int(before) + int(mine)
-    due = total // threshold > (total - int(mine)) // threshold
-    signal = spark.createDataFrame([(total,)], "number_of_tweets bigint")
-    docstore.upsert(messages.encode(signal), f"{out}/signals", epoch_id)
-    return total, due
+    return before + mine, (before + mine) // threshold > before // threshold
 
 
 def signal_job(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Count all raw messages, before any filter, and emit the running total per batch."""
-    return start(feed, lambda b, e: signal_batch(b, e, out), checkpoint, "signals")
+    return start(once(feed), lambda b, e: signal_batch(b, e, out), checkpoint, "signals")
 
 
 def read_signals(spark: SparkSession, out: str, seconds: int = R.SLIDE_SECONDS,
@@ -132,16 +137,7 @@ def read_signals(spark: SparkSession, out: str, seconds: int = R.SLIDE_SECONDS,
     windows = docstore.read_all(spark, f"{out}/signal_windows").groupBy("batch_start").agg(
         F.sum("messages").cast("bigint").alias("messages")
     )
-    first, last = windows.agg(F.min("batch_start"), F.max("batch_start")).first()
-    if first is None:
-        return R.retrain_points(R.running_count(windows))
-    n = int((last - first).total_seconds()) // seconds + 1
-    grid = spark.range(n).select(
-        (F.lit(first) + F.make_dt_interval(secs=F.col("id") * F.lit(seconds))).alias("batch_start")
-    )
-    full = grid.join(windows, "batch_start", "left").select(
-        "batch_start", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")
-    )
+    full = R.with_empty_batches(windows, seconds)
     return R.retrain_points(R.running_count(full), threshold).select(
         "batch_start", "messages", "number_of_tweets", "due_level", "due_edge"
     )
@@ -258,10 +254,10 @@ def archive_retrainer(spark: SparkSession, archive_path: str, stop_words: list[s
     return retrain
 
 
-def enrich_job(feed: DataFrame, job: EnrichJob, checkpoint: str) -> StreamingQuery:
+def enrich_job(feed: DataFrame, job: EnrichJob, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the live scoring job; fails at once if no model has been published yet."""
     job.check_ready(feed.sparkSession)
-    return start(feed, job, checkpoint, "enrich")
+    return start(once(feed), job, checkpoint, "enrich", trigger)
 
 
 # --- first delivery per post ----------------------------------------------------
@@ -326,23 +322,6 @@ def rollup_job(weights: DataFrame, path: str, checkpoint: str) -> StreamingQuery
     )
 
 
-def watermarked_topic_volume(weights: DataFrame, delay: str = "1 hour", ms: str = "timestamp_ms") -> DataFrame:
-    """Hourly topic volume with an event-time watermark: rows for hours that ended
-    before the watermark are dropped, and their state is released."""
-    timed = weights.withColumn("event_ts", T.event_time(ms)).withWatermark("event_ts", delay)
-    return timed.groupBy(F.window("event_ts", "1 hour").alias("w"), "topic").agg(
-        F.sum("weight").alias("value")
-    ).select("topic", F.col("w.start").alias("hour"), "value")
-
-
-def watermarked_rollup_job(weights: DataFrame, path: str, checkpoint: str, delay: str = "1 hour") -> StreamingQuery:
-    return (
-        watermarked_topic_volume(weights, delay).writeStream.outputMode("update")
-        .foreachBatch(lambda b, e: series.write_points(series.to_points(b), path, e))
-        .option("checkpointLocation", checkpoint).queryName("watermarked_rollup").start()
-    )
-
-
 class WatermarkedRollup:
     """Hourly topic volume with an event-time watermark evaluated per ingest batch.
 
