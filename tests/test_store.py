@@ -73,3 +73,40 @@ def test_store_replay_is_idempotent(spark, tmp_path):
     got = {r.id_str: r.text for r in docstore.read_latest(spark, path, ["id_str"]).collect()}
     assert got == {"a": "x2", "b": "y"}
     assert docstore.read_all(spark, path).count() == 3
+
+
+def test_compaction_changes_no_row_that_a_reader_sees(spark, tmp_path):
+    from topicflow.sources import docstore
+
+    columns = "id_str string, msg_id bigint, text string, arrival_ts timestamp"
+
+    def rows(*found):
+        data = spark.createDataFrame([(*r, None) for r in found], columns)
+        return data.withColumn("arrival_ts", F.timestamp_seconds("msg_id"))
+
+    path = str(tmp_path / "store")
+    schema = rows(("a", 1, "")).schema
+
+    def state():
+        return {r.id_str: r.text for r in docstore.read_latest(spark, path, ["id_str"], schema=schema).collect()}
+
+    docstore.upsert(rows(), path, 0)
+    docstore.compact(spark, path, ["id_str"], schema=schema)
+    assert state() == {}
+    docstore.upsert(rows(("a", 5, "a5"), ("b", 1, None)), path, 1)
+    docstore.upsert(rows(("a", 3, "a3")), path, 2)
+    for _ in range(2):
+        docstore.compact(spark, path, ["id_str"], schema=schema)
+        assert state() == {"a": "a5", "b": None}
+    docstore.upsert(rows(("a", 3, "a3")), path, 2)  # applied again
+    docstore.upsert(rows(("a", 4, "a4"), ("b", 2, "b2")), path, 3)
+    assert state() == {"a": "a5", "b": "b2"}
+    # Deliberately corrupted for the test: reads no longer scan the batches that were replaced.
+    for file in (tmp_path / "store" / "batch_id=1").glob("*.parquet"):
+        file.write_bytes(b"not a table")
+    assert state() == {"a": "a5", "b": "b2"}
+
+
+def test_compacted_store_equals_the_upserted_one(spark, sf_small, odd_dir):
+    for root in (sf_small, odd_dir):
+        assert_same(store.archive_compaction(spark, root), duck(root), store.DOCUMENT_STORE_UPSERT_SQL)

@@ -147,3 +147,52 @@ def test_a_record_that_lands_again_later_counts_once(spark, tmp_path):
     signals = spark.read.parquet(f"{out}/signals")
     assert sorted(r.number_of_tweets for r in signals.collect()) == [2, 4, 7]
     assert jobs.read_signals(spark, out).agg({"number_of_tweets": "max"}).first()[0] == 7
+
+
+def test_a_newer_delivery_moves_a_posts_weight(spark, tmp_path):
+    from topicflow.streaming import rollup
+
+    sent, out, ckpt = (str(tmp_path / n) for n in ("sent", "out", "ckpt"))
+    hour = 3_600_000
+    columns = "id_str string, timestamp_ms bigint, key string, value double, model_version string, msg_id bigint, arrival_ts timestamp"
+
+    def topics(id_str, ms, first, version, msg_id):
+        at = T0 + dt.timedelta(seconds=msg_id)
+        return [(id_str, ms, "topic_0", first, version, msg_id, at), (id_str, ms, "topic_1", 1 - first, version, msg_id, at)]
+
+    batches = [
+        topics("a", 12 * hour, 0.25, "m1", 1) + topics("b", 12 * hour, 0.5, "m1", 2) + topics("c", hour, 1.0, "m1", 3),
+        topics("a", 15 * hour + 5, 0.75, "m2", 9) + topics("a", 13 * hour, 0.5, "m1", 4),  # moved, and an older one
+        topics("a", 12 * hour, 0.25, "m1", 1) + topics("c", None, 1.0, "m1", 10),  # sent again; now without a time
+    ]
+    for epoch, rows in enumerate(batches):
+        rollup.publish_weights(spark.createDataFrame(rows, columns), sent, epoch)
+        q = rollup.rollup_job(rollup.read_topic_weights(rollup.read_published(spark, sent)), out, ckpt)
+        q.processAllAvailable()
+        q.stop()
+    got = {(r.model_version, r.topic, r.hour.hour): (r.posts, r.value) for r in rollup.read_rollup(spark, out).collect()}
+    assert got == {
+        ("m1", "topic_0", 12): (1, 0.5), ("m1", "topic_1", 12): (1, 0.5),
+        ("m2", "topic_0", 15): (1, 0.75), ("m2", "topic_1", 15): (1, 0.25),
+    }
+
+
+def test_deleted_posts_leave_the_store_and_the_archive(spark, tmp_path):
+    from topicflow.sources import archive
+
+    landing, out, ckpt, purged = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "purged"))
+    lexicon = spark.createDataFrame([("good", 0.5, 0.5)], "word string, polarity double, subjectivity double")
+    modifiers = spark.createDataFrame([("very", "intensifier", 1.5)], "word string, kind string, factor double")
+    first, second = _batches()
+    # Post 100 is sent again after its notice; a number in place of the id string deletes nothing.
+    notices = [(8, 0, 8, T0, json.dumps({"delete": {"status": {"id_str": i}}})) for i in ("100", 300, "unseen")]
+    extra = (9, 0, 9, T0, _post(4, "300", "stays", 0))
+    for rows in (first, [notices[0]], [*second, extra, *((10 + i, *n[1:]) for i, n in enumerate(notices[1:]))]):
+        _land(spark, landing, rows)
+        q = jobs.purging_store_job(read_feed_files(spark, landing), out, ckpt, lexicon, modifiers)
+        q.processAllAvailable()
+        q.stop()
+    assert [r.id_str for r in jobs.read_undeleted_documents(spark, out).collect()] == ["300"]
+    jobs.purge(spark, out, purged)
+    assert [r.id_str for r in jobs.read_documents(spark, out).collect()] == ["300"]
+    assert sorted(r.msg_id for r in archive.read_archive(spark, purged).collect()) == [3, 4, 6, 7, 8, 9, 10, 11]

@@ -87,18 +87,18 @@ def enrich(args: argparse.Namespace) -> None:
 
 
 def rollup(args: argparse.Namespace) -> None:
-    from topicflow.streaming import jobs
+    from topicflow.streaming import rollup as volume
 
     spark = _session()
     if args.files:
-        stream = spark.readStream.schema("value string").parquet(args.files)
+        stream = volume.read_published(spark, args.files)
     else:
         stream = (
             spark.readStream.format("kafka").option("kafka.bootstrap.servers", args.kafka)
             .option("subscribe", args.topic).load().select(F.col("value").cast("string").alias("value"))
         )
-    weights = jobs.read_topic_weights(stream)
-    jobs.rollup_job(weights, args.out, args.checkpoint).awaitTermination()
+    weights = volume.read_topic_weights(stream)
+    volume.rollup_job(weights, args.out, args.checkpoint, {"processingTime": "10 seconds"}).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:

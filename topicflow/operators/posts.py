@@ -127,6 +127,26 @@ def scorable_posts(records: DataFrame, value: str = "value") -> DataFrame:
     return posts.filter(F.col("id_str").isNotNull()).withColumn("timestamp_ms", parse_long("timestamp_ms"))
 
 
+def deleted_posts(records: DataFrame, value: str = "value") -> DataFrame:
+    """``id_str`` of every post that a delete notice names, once each.
+
+    A notice is one JSON object with a string at ``delete.status.id_str``; a number there names
+    no post.
+    """
+    parsed = parse_json(records, value)
+    notice = F.when(has_key(JSON, "delete"), F.try_parse_json(F.col(value)))
+    named = F.try_variant_get(notice, "$.delete.status.id_str", "variant")
+    return parsed.select(named.alias("named")).filter(F.schema_of_variant("named") == "STRING").select(
+        F.try_variant_get("named", "$", "string").alias("id_str")
+    ).distinct()
+
+
+def without_posts(records: DataFrame, deleted: DataFrame, value: str = "value") -> DataFrame:
+    """Raw records without those of the posts whose ``id_str`` is in ``deleted``."""
+    named = parse_json(records, value).withColumn("id_str", F.col(JSON)["id_str"])
+    return named.join(deleted, "id_str", "left_anti").select(records.columns)
+
+
 def training_corpus(df: DataFrame) -> DataFrame:
     """``(msg_id, id, text)``: the numeric post id and text of posts with text.
 

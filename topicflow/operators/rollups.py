@@ -104,6 +104,17 @@ def sliding_volume(
     )
 
 
+def window_leaders(volume: DataFrame, n: int = 5) -> DataFrame:
+    """``(window_end, rank, topic, hour, value)``: the ``n`` largest values of every window.
+
+    Equal values rank by topic, then hour.
+    """
+    order = Window.partitionBy("window_end").orderBy(F.desc("value"), "topic", "hour")
+    return volume.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n).select(
+        "window_end", "rank", "topic", "hour", "value"
+    )
+
+
 def with_empty_batches(counts: DataFrame, seconds: int = SLIDE_SECONDS) -> DataFrame:
     """``(batch_start, messages)`` for every batch from the first to the last, empty ones with 0.
 
@@ -152,6 +163,11 @@ def retrain_points(counts: DataFrame, threshold: int = RETRAIN_THRESHOLD,
     return counts.withColumn("due_level", F.col(total) >= t).withColumn("due_edge", crossed)
 
 
+def complete_releases(releases: DataFrame) -> list:
+    """``(published_ts, model_version)`` of all complete releases: a log of one row per training."""
+    return releases.filter("complete").select("published_ts", "model_version").collect()
+
+
 def as_of_version(batch_start: Column, releases: list) -> Column:
     """The newest release published at or before ``batch_start``, from a sorted list.
 

@@ -21,11 +21,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from topicflow.functions.parsing import parse_long
+from topicflow.functions.text import word_tokens
 from topicflow.functions.topics import vector_topic_map
 from topicflow.operators import text as X
 
@@ -129,6 +130,28 @@ def infer(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.select(*keep, vector_topic_map("topicDistribution").alias("topic_distribution"))
 
 
+def weights_by_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Score posts by the published term weights of their ``model_version``.
+
+    Adds ``key`` (topic_i) and ``value``: one row per post and topic of its version. A term
+    speaks for a topic by the share of its weight there. A post's weight is the mean share over
+    its listed tokens, repeats included, and 0 for a post without any. Posts whose version is
+    null or has no terms are left out. ``msg_id`` must be unique.
+    """
+    of_term = Window.partitionBy("model_version", "term")
+    shares = terms.select("model_version", "topic", "term", (F.col("weight") / F.sum("weight").over(of_term)).alias("share"))
+    topics = terms.groupBy("model_version").agg(F.sort_array(F.collect_set("topic")).alias("topics"))
+    tokens = posts.select("msg_id", "model_version", F.explode(word_tokens("text")).alias("term"))
+    sums = tokens.join(shares, ["model_version", "term"]).groupBy("msg_id", "topic").agg(F.sum("share").alias("sum"))
+    # The shares of a token add up to 1, so a post's sums add up to its number of listed tokens.
+    found = sums.groupBy("msg_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("topic", "sum"))).alias("sums"), F.round(F.sum("sum")).alias("listed")
+    )
+    scored = posts.join(topics, "model_version").join(found, "msg_id", "left").withColumn("topic", F.explode("topics"))
+    value = F.coalesce(F.col("sums")[F.col("topic")] / F.col("listed"), F.lit(0.0))
+    return scored.select(*posts.columns, F.concat(F.lit("topic_"), "topic").alias("key"), value.alias("value"))
+
+
 def to_enriched(scored: DataFrame, version: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The enriched-post projection: post fields, integer ``timestamp_ms``, sentiment,
     the topic map and the model version that scored it (feature columns dropped)."""

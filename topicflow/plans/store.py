@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions import time as T
+from topicflow.functions.parsing import parse_long
 from topicflow.operators.posts import with_text as keep_text
 from topicflow.operators.sentiment import score_sentiment
 from topicflow.plans.common import (
     DOCUMENT_COLUMNS, SQL_TEXT_POSTS, admitted_posts, document_rows, scored_documents,
-    sql_hour, sql_parse_long,
+    sql_hour, sql_parse_long, text_posts,
 )
 from topicflow.session import use_utc, work_dir
 from topicflow.operators import posts as P
@@ -75,6 +76,21 @@ def document_store_upsert(spark: SparkSession, root: str) -> DataFrame:
     return docstore.read_latest(spark, path, ["id_str"], schema=rows.schema).select(*DOCUMENT_COLUMNS)
 
 
+def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the document store day by day, compact it to one batch, and read it back."""
+    use_utc(spark)
+    posts = text_posts(spark, root, distinct=False).filter(F.col("id_str").isNotNull())
+    day = F.date_format(T.utc_day("arrival_ts"), "yyyyMMdd").cast("bigint")
+    daily = P.latest_per_key(posts.withColumn("day", day), ["day", "id_str"])
+    parsed = daily.withColumn("timestamp_ms", parse_long("timestamp_ms"))
+    scored = score_sentiment(parsed, tables.lexicon(spark, root), tables.modifiers(spark, root))
+    path = work_dir(spark, "document-store")
+    docstore.upsert(scored.select(*DOCUMENT_COLUMNS, "msg_id", "day"), path, F.col("day"))
+    schema = scored.select(*DOCUMENT_COLUMNS, "msg_id").schema
+    docstore.compact(spark, path, ["id_str"], schema=schema)
+    return docstore.read_latest(spark, path, ["id_str"], schema=schema).select(*DOCUMENT_COLUMNS)
+
+
 SQL_DOCUMENTS = f"""
 WITH l AS (
   SELECT * FROM ({SQL_TEXT_POSTS}) t WHERE id_str IS NOT NULL

@@ -8,6 +8,7 @@ root in the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -129,6 +130,36 @@ def best_seed_model(spark: SparkSession, root: str, seeds=SEEDS) -> DataFrame:
     )
 
 
+def choose_topic_count(spark: SparkSession, root: str, counts: Sequence[int] = range(2, 9)) -> DataFrame:
+    """Compare models with different topic counts by their log perplexity on unseen posts.
+
+    Posts whose id is divisible by 5 are held out, with all their copies: neither the
+    vocabulary nor a model sees them. The lowest log perplexity is chosen.
+    """
+    use_utc(spark)
+    custom = X.collect_stop_words(custom_stop_words(spark, root))
+    docs = training_corpus(spark, root).select("msg_id", "text", (F.col("id") % 5 == 0).alias("held_out")).persist()
+    vectors = None
+    try:
+        sizes = dict(docs.groupBy("held_out").count().collect())
+        unit, _ = X.fit_feature_unit(docs.filter("not held_out"), custom)
+        laid_out = M.fitting_layout(docs, "msg_id", sizes[False])
+        vectors = unit.transform(laid_out).select("msg_id", "held_out", "vectors").persist()
+        seen, unseen = vectors.filter("not held_out"), vectors.filter("held_out")
+        if X.counts_from_vectors(unseen).isEmpty():
+            raise ValueError("no held-out post has a word of the vocabulary; nothing to compare")
+        found = [(k, float(M.fit_lda(seen, k=k).logPerplexity(unseen))) for k in counts]
+    finally:
+        docs.unpersist()
+        if vectors is not None:
+            vectors.unpersist()
+    best = min(found, key=lambda f: (f[1], f[0]))[0]
+    return spark.createDataFrame(
+        [(k, sizes[False], sizes[True], p, k == best) for k, p in found],
+        "k int, train_docs bigint, held_out_docs bigint, log_perplexity double, chosen boolean",
+    )
+
+
 def topic_perplexity(spark: SparkSession, root: str) -> DataFrame:
     """How well the current model explains each UTC arrival day's posts.
 

@@ -55,3 +55,13 @@ TOPIC_WEIGHT_MESSAGE = T.StructType(
         T.StructField("model_version", T.StringType()),
     ]
 )
+
+# The same message from the live job, which adds the delivery it comes from: a consumer
+# that keeps totals lets a post's newest delivery replace the older ones.
+DELIVERED_TOPIC_WEIGHT_MESSAGE = T.StructType(
+    [
+        *TOPIC_WEIGHT_MESSAGE.fields,
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("arrival_us", T.LongType()),
+    ]
+)

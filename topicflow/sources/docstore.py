@@ -12,8 +12,10 @@ through ``foreachBatch`` with its own connector; this Parquet form is the tested
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,8 @@ from pyspark.sql.types import StructType
 from topicflow.operators.posts import latest_per_key
 
 BATCH_COLUMN = "batch_id"
+# Spark passes over folders whose names start with an underscore when it lists the batches.
+COMPACTIONS = "_compactions"
 
 
 def upsert(df: DataFrame, path: str, batch_id: int | Column) -> None:
@@ -46,6 +50,11 @@ def read_all(spark: SparkSession, path: str, schema: StructType | str | None = N
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def _compactions(spark: SparkSession, path: str) -> DataFrame:
+    """The log of compactions: the last batch that each covers, and the folder of its rows."""
+    return spark.read.schema("through bigint, folder string").parquet(f"{path}/{COMPACTIONS}")
+
+
 def read_latest(
     spark: SparkSession,
     path: str,
@@ -53,12 +62,42 @@ def read_latest(
     order: Sequence[str] = ("arrival_ts", "msg_id"),
     schema: StructType | str | None = None,
 ) -> DataFrame:
-    """The store's current state: the latest row per key by ``order``."""
-    rows = read_all(spark, path, schema).drop(BATCH_COLUMN)
-    return latest_per_key(rows, list(keys), list(order))
-
+    """The store's current state: the latest row per key by ``order``.
 
-def compact(spark: SparkSession, path: str, out: str, keys: Sequence[str],
-            order: Sequence[str] = ("arrival_ts", "msg_id"), batch_id: int = 0) -> None:
-    """Write the current state of a store as a single batch of a new store at ``out``."""
-    upsert(read_latest(spark, path, keys, order), out, batch_id)
+    After a compaction, its one batch is read in place of all batches that it covers.
+    """
+    rows = read_all(spark, path, schema)
+    try:
+        last = _compactions(spark, path).orderBy(F.desc("through"), F.desc("folder")).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    if last:
+        newer = rows.filter(F.col(BATCH_COLUMN) > last["through"]).drop(BATCH_COLUMN)
+        rows = newer.unionByName(spark.read.schema(newer.schema).parquet(last["folder"]))
+    return latest_per_key(rows.drop(BATCH_COLUMN), list(keys), list(order))
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ("arrival_ts", "msg_id"),
+            schema: StructType | str | None = None, without: DataFrame | None = None) -> None:
+    """Let one batch with the latest rows take the place of all batches so far.
+
+    New batches need higher ids than those before; a covered batch that is written again is
+    not read. Call it between upserts, from the job that writes the store. Readers switch when
+    the log's new entry, a single file, appears: they see the old batches or the new one. The
+    old folders stay until their owner removes them. Rows whose keys are in ``without`` go.
+    """
+    stored = read_all(spark, path, schema)
+    if BATCH_COLUMN not in stored.columns:  # no batch has been written yet, or only empty ones
+        return
+    through = stored.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None:
+        return
+    rows = read_latest(spark, path, keys, order, schema)
+    if without is not None:
+        rows = rows.join(without, list(keys), "left_anti")
+    folder = f"{path}/_compacted/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    entry = spark.createDataFrame([(through, folder)], "through bigint, folder string")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/{COMPACTIONS}")

@@ -27,7 +27,8 @@ from topicflow.operators import posts as P
 from topicflow.operators import rollups as R
 from topicflow.operators import topics as M
 from topicflow.operators.sentiment import score_sentiment
-from topicflow.sources import archive, docstore, messages, series
+from topicflow.sources import archive, docstore, messages
+from topicflow.streaming import rollup
 
 # The functions of this module that run inside tasks are shipped by value, so
 # executors need no copy of this package installed.
@@ -162,6 +163,40 @@ def read_documents(spark: SparkSession, out: str) -> DataFrame:
     return docstore.read_latest(spark, f"{out}/documents", ["id_str"])
 
 
+DELETED_SCHEMA = "id_str string, batch_id bigint"
+
+
+def purging_store_job(feed: DataFrame, out: str, checkpoint: str, lexicon: DataFrame, modifiers: DataFrame) -> StreamingQuery:
+    """Archive the feed, keep the document store, and remember which posts were deleted."""
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        raw = raw_records(batch).persist()
+        try:
+            archive.write_micro_batch(raw, f"{out}/archive", epoch_id)
+            docstore.upsert(P.deleted_posts(raw), f"{out}/deleted", epoch_id)
+            store_batch(raw, epoch_id, out, lexicon, modifiers)
+        finally:
+            raw.unpersist()
+
+    return start(once(feed), on_batch, checkpoint, "purging-store")
+
+
+def read_deleted(spark: SparkSession, out: str) -> DataFrame:
+    """Ids of all posts deleted so far."""
+    return docstore.read_all(spark, f"{out}/deleted", DELETED_SCHEMA).select("id_str").distinct()
+
+
+def purge(spark: SparkSession, out: str, archive_target: str) -> None:
+    """Take deleted posts out of the document store's files and out of the archive."""
+    deleted = read_deleted(spark, out)
+    docstore.compact(spark, f"{out}/documents", ["id_str"], without=deleted)
+    archive.purge(spark, f"{out}/archive", deleted, archive_target)
+
+
+def read_undeleted_documents(spark: SparkSession, out: str) -> DataFrame:
+    """The document store without deleted posts, whichever came first, notice or delivery."""
+    return read_documents(spark, out).join(read_deleted(spark, out), "id_str", "left_anti")
+
+
 class EnrichJob:
     """The live scoring job, one ``foreachBatch`` call per micro-batch.
 
@@ -225,10 +260,8 @@ class EnrichJob:
             inferred = M.infer(self.model(spark, version), scored)
             docs = M.to_enriched(inferred, version, keep=("msg_id", "arrival_ts")).persist()
             docstore.upsert(docs, f"{self.out}/documents", epoch_id)
-            weights = docs.select(
-                "id_str", "timestamp_ms", F.explode("topic_distribution").alias("key", "value"), "model_version"
-            )
-            docstore.upsert(messages.encode(weights).select("value"), f"{self.out}/topic_weights", epoch_id)
+            weights = docs.select("*", F.explode("topic_distribution").alias("key", "value"))
+            rollup.publish_weights(weights, f"{self.out}/topic_weights", epoch_id)
             if due and self.on_retrain is not None:
                 self.on_retrain(epoch_id, total)
         finally:
@@ -237,6 +270,23 @@ class EnrichJob:
                 docs.unpersist()
 
 
+def publish_job(feed: DataFrame, releases: DataFrame, terms: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Score posts by the terms of the model version in force and publish their topic weights.
+
+    A post's version is the newest complete release when its ingest batch started; without
+    one, the post is left out. ``releases`` and ``terms`` describe the published versions.
+    """
+    complete = R.complete_releases(releases)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        posts = P.latest_per_key(P.scorable_posts(raw_records(batch)), ["id_str"])
+        version = R.as_of_version(T.batch_start("arrival_ts"), complete)
+        scored = M.weights_by_terms(posts.withColumn("model_version", version), terms)
+        rollup.publish_weights(scored, path, epoch_id)
+
+    return start(feed, publish, checkpoint, "publish")
+
+
 def archive_retrainer(spark: SparkSession, archive_path: str, stop_words: list[str], models: str,
                       **settings) -> Callable[[int, int], None]:
     """A retrain action for ``EnrichJob(on_retrain=...)``.
@@ -266,11 +316,16 @@ FIRST_SCHEMA = "id_str string, msg_id bigint, timestamp_ms bigint, text string,
 
 
 def _first_delivery(key, frames, state: GroupState):
-    """Emit the earliest delivery of a post id once; remember the id forever."""
+    """Emit the earliest delivery of a post id once; remember the id forever.
+
+    Memory holds one chunk of the deliveries and the earliest so far, however many came.
+    """
     if state.exists:
         return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    first = pdf.sort_values(["arrival_ts", "msg_id"], kind="mergesort").head(1)
+    first = None
+    for frame in frames:
+        both = frame if first is None else pd.concat([first, frame], ignore_index=True)
+        first = both.sort_values(["arrival_ts", "msg_id"], kind="mergesort").head(1)
     state.update((True,))
     yield first[["id_str", "msg_id", "timestamp_ms", "text", "arrival_ts"]]
 
@@ -299,28 +354,7 @@ def dedup_job(feed: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     )
 
 
-# --- topic rollups ------------------------------------------------------------------
-
-def running_topic_volume(weights: DataFrame, ms: str = "timestamp_ms") -> DataFrame:
-    """All-time summed weight per (topic, event hour) of a topic-weight stream.
-
-    A repeated (id_str, topic) counts once; state never expires, so a late row is
-    never lost. Run in update mode: each micro-batch emits the new totals of the keys
-    it touched.
-    """
-    once = weights.dropDuplicates(["id_str", "topic"])
-    return once.groupBy("topic", T.hour_of(ms).alias("hour")).agg(F.sum("weight").alias("value"))
-
-
-def rollup_job(weights: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the hourly topic series: update-mode totals upserted as points per batch."""
-    totals = running_topic_volume(weights)
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda b, e: series.write_points(series.to_points(b), path, e))
-        .option("checkpointLocation", checkpoint).queryName("rollup").start()
-    )
-
+# --- topic volume behind a watermark --------------------------------------------------
 
 class WatermarkedRollup:
     """Hourly topic volume with an event-time watermark evaluated per ingest batch.
@@ -398,15 +432,3 @@ def read_watermarked(spark: SparkSession, out: str) -> DataFrame:
     """The watermarked series: the latest total per (topic, hour)."""
     rows = docstore.read_all(spark, f"{out}/series")
     return P.latest_per_key(rows, ["topic", "hour"], [EPOCH]).select("topic", "hour", "value")
-
-
-def read_topic_weights(stream: DataFrame, value: str = "value") -> DataFrame:
-    """Decode topic-weight messages (``id_str, timestamp_ms, key, value, model_version``)
-    into weight rows: id_str, timestamp_ms, topic, weight, model_version."""
-    from topicflow import schemas
-
-    m = F.from_json(F.col(value), schemas.TOPIC_WEIGHT_MESSAGE)
-    return stream.select(m.alias("m")).select(
-        "m.id_str", "m.timestamp_ms", F.col("m.key").alias("topic"), F.col("m.value").alias("weight"),
-        "m.model_version",
-    )
