@@ -60,3 +60,21 @@ def test_topic_shares_of_a_day_sum_to_one(spark, sf_small):
     assert len({day for day, _ in days}) == len(days)
     for shares in days.values():
         assert len(shares) == 3 and (shares == [None] * 3 or sum(shares) == pytest.approx(1, abs=1e-6))
+
+
+def test_posts_scored_by_published_terms(spark):
+    from topicflow.operators import topics as M
+
+    terms = spark.createDataFrame(
+        [("m1", 0, "race", 3.0), ("m1", 1, "race", 1.0), ("m1", 1, "rain", 2.0), ("m2", 0, "race", 1.0)],
+        "model_version string, topic int, term string, weight double",
+    )
+    posts = spark.createDataFrame(
+        [(1, "m1", "Race, race: rain today"), (2, "m1", "nothing known"), (3, "m2", "race"), (4, None, "race"), (5, "m1", None)],
+        "msg_id bigint, model_version string, text string",
+    )
+    got = {(r.msg_id, r.key): r.value for r in M.weights_by_terms(posts, terms).collect()}
+    assert got == {
+        (1, "topic_0"): 0.5, (1, "topic_1"): 0.5, (2, "topic_0"): 0.0, (2, "topic_1"): 0.0,
+        (3, "topic_0"): 1.0, (5, "topic_0"): 0.0, (5, "topic_1"): 0.0,
+    }

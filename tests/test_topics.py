@@ -138,3 +138,16 @@ def test_best_seed_model_is_reproducible(spark, sf_small):
         assert p > 0 and abs(p - again[seed][0]) <= 1e-9 and chosen == again[seed][1]
     best = min(first, key=lambda s: (first[s][0], s))
     assert first[best][1]
+
+
+def test_topic_counts_compared_on_unseen_posts(spark, sf_small):
+    from topicflow.plans import ingest, topics
+
+    corpus = ingest.training_corpus(spark, sf_small)
+    held_out = corpus.filter("id % 5 = 0").count()
+    rows = topics.choose_topic_count(spark, sf_small, counts=(2, 3)).collect()
+    assert [(r.k, r.train_docs, r.held_out_docs) for r in rows] == [(k, corpus.count() - held_out, held_out) for k in (2, 3)]
+    assert all(0 < r.log_perplexity < 100 for r in rows)
+    assert [r.k for r in rows if r.chosen] == [min(rows, key=lambda r: r.log_perplexity).k]
+    again = topics.choose_topic_count(spark, sf_small, counts=(2, 3)).collect()
+    assert [r.log_perplexity for r in again] == [pytest.approx(r.log_perplexity, rel=1e-9) for r in rows]
