@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 from topicflow import cli
 from topicflow.operators import topics as M
 from topicflow.sources import archive, tables
@@ -20,3 +24,11 @@ def test_train_command_publishes_a_model(spark, sf_small, tmp_path):
     stop = model.stages[1].getStopWords()
     # Pieces keep inner spaces: " https , http " gives "https " and " http".
     assert "rt" in stop and "https " in stop and " http" in stop
+
+
+def test_script_starts_outside_the_package_folder(tmp_path):
+    script = [sys.executable, cli.__file__, "train", "--archive", "none", "--stop-words", "none", "--models", "none"]
+    settings = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    ran = subprocess.run(script, cwd=tmp_path, env=settings, capture_output=True, text=True, timeout=120)
+    # It gets as far as reading the stop words, which are not there.
+    assert "PATH_NOT_FOUND" in ran.stderr and "ModuleNotFoundError" not in ran.stderr

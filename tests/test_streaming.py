@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from topicflow import schemas
-from topicflow.streaming import jobs
+from topicflow.streaming import jobs, rollup
 from topicflow.streaming.sources import read_feed_files
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -131,6 +132,14 @@ def test_enrich_retrains_when_the_count_crosses_the_threshold(spark, tmp_path):
     assert set(docs) == {"100", "200"}
     used = {r.model_version for r in docs.values()}
     assert len(used) == 2
+    # The published weights, totalled: each post counts once, under the model that scored it last.
+    sent = rollup.read_topic_weights(rollup.read_published(spark, f"{out}/topic_weights"))
+    q = rollup.rollup_job(sent, str(tmp_path / "volume"), str(tmp_path / "volume-ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    volume = rollup.read_rollup(spark, str(tmp_path / "volume")).groupBy("model_version").agg(F.max("posts").alias("posts"), F.sum("value").alias("value"))
+    stored = {r.model_version: (1, pytest.approx(sum(r.topic_distribution.values()))) for r in docs.values()}
+    assert {r.model_version: (r.posts, r.value) for r in volume.collect()} == stored
 
 
 def test_a_record_that_lands_again_later_counts_once(spark, tmp_path):
@@ -150,8 +159,6 @@ def test_a_record_that_lands_again_later_counts_once(spark, tmp_path):
 
 
 def test_a_newer_delivery_moves_a_posts_weight(spark, tmp_path):
-    from topicflow.streaming import rollup
-
     sent, out, ckpt = (str(tmp_path / n) for n in ("sent", "out", "ckpt"))
     hour = 3_600_000
     columns = "id_str string, timestamp_ms bigint, key string, value double, model_version string, msg_id bigint, arrival_ts timestamp"
