@@ -29,3 +29,11 @@ def test_matches_reference_sql(spark, request, which, query, sql):
 
 def test_default_list_is_sparks(spark):
     assert list(DEFAULT_ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
+
+
+def test_word_counts_of_short_and_long_texts(spark):
+    from topicflow.functions.text import word_counts
+
+    rows = [([],), (["b", "a", "b"],), (["x"],), ([str(i % 7_000) for i in range(21_000)],)]
+    counted = [r[0] for r in spark.createDataFrame(rows, "tokens array<string>").select(word_counts("tokens")).collect()]
+    assert counted == [{}, {"a": 1, "b": 2}, {"x": 1}, {str(i): 3 for i in range(7_000)}]

@@ -45,14 +45,21 @@ def hashtags(text: Column | str) -> Column:
 
 
 def word_counts(tokens: Column | str) -> Column:
-    """A map from each distinct token to its number of occurrences; empty map for none."""
-    toks = _col(tokens)
-    return F.map_from_entries(
-        F.transform(
-            F.array_distinct(toks),
-            lambda t: F.struct(
-                t.alias("key"),
-                F.size(F.filter(toks, lambda x: x == t)).cast("bigint").alias("value"),
-            ),
-        )
-    )
+    """A map from each distinct token to its number of occurrences; empty map for none.
+
+    Equal tokens stand together once the tokens are sorted, so the places where they change
+    give the counts, however long the text is.
+    """
+
+    def count(ordered: Column) -> Column:
+        def changes(places: Column, edge: Column) -> Column:
+            return F.filter(places, lambda i: (i == edge) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+
+        starts = changes(F.transform(ordered, lambda _, i: i), F.lit(0))
+        ends = changes(F.transform(ordered, lambda _, i: i + 1), F.size(ordered))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(
+            F.get(ordered, start).alias("key"), (end - start).cast("bigint").alias("value"),
+        ))
+
+    # The one-element array names the sorted tokens, so that they are sorted once.
+    return F.map_from_entries(F.flatten(F.transform(F.array(F.sort_array(_col(tokens))), count)))
