@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import track_tokens
-from topicflow.session import broadcast_if_small, collect_bounded
-
-# Term lists up to this size are inlined in the plan; larger ones are joined.
-MAX_INLINE_TERMS = 10_000
 
 
 def strip(c: Column) -> Column:
@@ -40,34 +36,6 @@ def track_matches(posts: DataFrame, terms: DataFrame, text: str = "text", lang:
     A post matches a term when one of its tokens (``[#@]?[a-z0-9_]+`` in the lowercased
     text) equals the term and the term allows the post's language.
     """
-    merged = active_terms(terms)
-    rows = collect_bounded(merged, MAX_INLINE_TERMS, "tracked terms")
-    toks = F.array_distinct(track_tokens(text))
-    if rows is not None:
-        if not rows:
-            return posts.withColumn("term", F.lit(None).cast("string")).limit(0)
-        table = F.create_map(
-            *[
-                x
-                for r in rows
-                for x in (
-                    F.lit(r["term"]),
-                    F.struct(
-                        F.lit(bool(r["any_lang"])).alias("any_lang"),
-                        F.array(*[F.lit(v) for v in r["langs"]]).cast("array<string>").alias("langs"),
-                    ),
-                )
-            ]
-        )
-
-        def allowed(t: Column) -> Column:
-            e = F.try_element_at(table, t)
-            return e.isNotNull() & (
-                e["any_lang"] | F.coalesce(F.array_contains(e["langs"], F.col(lang)), F.lit(False))
-            )
-
-        return posts.select("*", F.explode(F.filter(toks, allowed)).alias("term"))
-    exploded = posts.select("*", F.explode(toks).alias("term"))
-    joined = exploded.join(broadcast_if_small(merged, MAX_INLINE_TERMS), "term")
-    keep = F.col("any_lang") | F.coalesce(F.array_contains("langs", F.col(lang)), F.lit(False))
-    return joined.filter(keep).select(*posts.columns, "term")
+    tokens = posts.select("*", F.explode(F.array_distinct(track_tokens(text))).alias("term"))
+    allowed = F.col("any_lang") | F.coalesce(F.array_contains("langs", F.col(lang)), F.lit(False))
+    return tokens.join(active_terms(terms), "term").filter(allowed).select(*posts.columns, "term")
