@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import word_tokens
-from topicflow.session import broadcast_if_small, checkpoint_root, collect_bounded
+from topicflow.session import broadcast_if_small, checkpoint_root
 
 # Spark ML's default English stop-word list (StopWordsRemover, "english"), in its order.
 DEFAULT_ENGLISH_STOP_WORDS = (
@@ -41,8 +41,6 @@ DEFAULT_ENGLISH_STOP_WORDS = (
 )
 
 VOCABULARY_SIZE = 262_144
-# Stop lists up to this size are inlined as a literal set; larger ones are joined.
-MAX_INLINE_STOP_WORDS = 100_000
 
 
 def strip(c: Column) -> Column:
@@ -68,11 +66,8 @@ def stop_set(custom: Iterable[str]) -> list[str]:
 
 
 def collect_stop_words(words: DataFrame) -> list[str]:
-    """The custom stop words on the driver; a stop list is small by nature, and checked."""
-    rows = collect_bounded(words.select("word"), MAX_INLINE_STOP_WORDS, "stop words")
-    if rows is None:
-        raise ValueError(f"more than {MAX_INLINE_STOP_WORDS} stop words")
-    return sorted(r["word"] for r in rows)
+    """The custom stop words on the driver, as every model carries its stop list."""
+    return sorted(r["word"] for r in words.select("word").collect())
 
 
 def tokens(df: DataFrame, text: str = "text", key: Sequence[str] = ("msg_id",)) -> DataFrame:
@@ -82,16 +77,7 @@ def tokens(df: DataFrame, text: str = "text", key: Sequence[str] = ("msg_id",))
 
 def remove_stop_words(token_rows: DataFrame, stop: Sequence[str], token: str = "token") -> DataFrame:
     """Drop token rows equal to a stop-set entry, ignoring case; order and gaps remain."""
-    lowered = sorted({w.lower() for w in stop})
-    if len(lowered) <= MAX_INLINE_STOP_WORDS:
-        return token_rows.filter(~F.lower(F.col(token)).isin(lowered))
-    spark = token_rows.sparkSession
-    stop_df = spark.createDataFrame([(w,) for w in lowered], "_stop string")
-    return token_rows.join(
-        broadcast_if_small(stop_df, MAX_INLINE_STOP_WORDS),
-        F.lower(F.col(token)) == F.col("_stop"),
-        "left_anti",
-    )
+    return token_rows.filter(~F.lower(F.col(token)).isin(sorted({w.lower() for w in stop})))
 
 
 def count_threshold(per_term: DataFrame, size: int) -> int | None:
@@ -158,14 +144,10 @@ def term_counts(words: DataFrame, vocabulary: DataFrame, key: str = "msg_id", wo
 def vector_entries(vector: Column | str) -> Column:
     """The (index, value) entries of an ML vector as an array of structs, JVM-side.
 
-    The vector is serialised through its SQL form (type, size, indices, values), so a
-    sparse vector is never expanded to a dense array.
+    They are read from the vector's own fields (type, size, indices, values), so a sparse
+    vector is never expanded to a dense array.
     """
-    v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(
-        F.to_json(F.struct(v.alias("v"))),
-        "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>",
-    )["v"]
+    parsed = F.unwrap_udt(vector)
     idx = F.coalesce(parsed["indices"], F.sequence(F.lit(0), parsed["size"] - 1))
     return F.arrays_zip(idx.alias("index"), parsed["values"].alias("value"))
 
