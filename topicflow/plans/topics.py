@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions import time as T
+from topicflow.functions.parsing import parse_long
 from topicflow.operators import rollups as R
 from topicflow.operators import text as X
 from topicflow.operators import topics as M
-from topicflow.plans.common import document_rows, latest_posts
+from topicflow.plans.common import document_rows, latest_posts, text_posts
 from topicflow.plans.ingest import training_corpus, with_text
 from topicflow.plans.rollups import retrain_signal
 from topicflow.plans.text import custom_stop_words
@@ -141,7 +142,7 @@ def choose_topic_count(spark: SparkSession, root: str, counts: Sequence[int] = r
     docs = training_corpus(spark, root).select("msg_id", "text", (F.col("id") % 5 == 0).alias("held_out")).persist()
     vectors = None
     try:
-        sizes = dict(docs.groupBy("held_out").count().collect())
+        sizes = {False: 0, True: 0} | dict(docs.groupBy("held_out").count().collect())
         unit, _ = X.fit_feature_unit(docs.filter("not held_out"), custom)
         laid_out = M.fitting_layout(docs, "msg_id", sizes[False])
         vectors = unit.transform(laid_out).select("msg_id", "held_out", "vectors").persist()
@@ -172,9 +173,7 @@ def topic_perplexity(spark: SparkSession, root: str) -> DataFrame:
     trained = train_on_feed(spark, root)
     models, _ = publish_trained(spark, trained)
     _, model = M.load_current(spark, models)
-    posts = with_text(spark, root).select("msg_id", "text")
-    arrivals = tables.feed(spark, root).select("msg_id", "arrival_ts").distinct()
-    scored = model.transform(posts.join(arrivals, "msg_id"))
+    scored = model.transform(text_posts(spark, root).select("msg_id", "arrival_ts", "text"))
     theta = scored.select(
         T.utc_day("arrival_ts").alias("day"), "msg_id",
         F.explode(X.vector_entries("vectors")).alias("e"),
@@ -209,14 +208,17 @@ def retrain_on_signal(spark: SparkSession, root: str, threshold: int = R.RETRAIN
     signal = retrain_signal(spark, root)
     due = signal.filter("due_edge").select("batch_start", "number_of_tweets").orderBy("batch_start").collect()
     models = work_dir(spark, "models")
+    # Every training reads a longer part of the same corpus, so the feed is decoded once.
+    corpus = text_posts(spark, root).filter(parse_long("id_str").isNotNull()).select("msg_id", "arrival_ts", "text").persist()
     out = []
-    for row in due:
-        end = row["batch_start"] + dt.timedelta(seconds=R.SLIDE_SECONDS)
-        arrived = tables.feed(spark, root).filter(F.col("arrival_ts") < F.lit(end)).select("msg_id").distinct()
-        corpus = training_corpus(spark, root).join(arrived, "msg_id", "left_semi")
-        trained = train_on_feed(spark, root, corpus=corpus)
-        version = M.publish(spark, trained, models)
-        out.append((row["batch_start"], int(row["number_of_tweets"]), version, int(trained.corpus_size)))
+    try:
+        for row in due:
+            end = row["batch_start"] + dt.timedelta(seconds=R.SLIDE_SECONDS)
+            trained = train_on_feed(spark, root, corpus=corpus.filter(F.col("arrival_ts") < F.lit(end)))
+            version = M.publish(spark, trained, models)
+            out.append((row["batch_start"], int(row["number_of_tweets"]), version, int(trained.corpus_size)))
+    finally:
+        corpus.unpersist()
     return spark.createDataFrame(
         out, "batch_start timestamp, number_of_tweets bigint, model_version string, corpus_size bigint"
     )
