@@ -50,9 +50,24 @@ def read_all(spark: SparkSession, path: str, schema: StructType | str | None = N
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a folder, or none where there is no such folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The rows of one batch, none if it wrote none. Only that batch's folder is looked at."""
+    return _read_or_empty(spark, f"{path}/{BATCH_COLUMN}={batch_id}", schema)
+
+
 def _compactions(spark: SparkSession, path: str) -> DataFrame:
     """The log of compactions: the last batch that each covers, and the folder of its rows."""
-    return spark.read.schema("through bigint, folder string").parquet(f"{path}/{COMPACTIONS}")
+    return _read_or_empty(spark, f"{path}/{COMPACTIONS}", "through bigint, folder string")
 
 
 def read_latest(
@@ -67,12 +82,7 @@ def read_latest(
     After a compaction, its one batch is read in place of all batches that it covers.
     """
     rows = read_all(spark, path, schema)
-    try:
-        last = _compactions(spark, path).orderBy(F.desc("through"), F.desc("folder")).first()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
+    last = _compactions(spark, path).orderBy(F.desc("through"), F.desc("folder")).first()
     if last:
         newer = rows.filter(F.col(BATCH_COLUMN) > last["through"]).drop(BATCH_COLUMN)
         rows = newer.unionByName(spark.read.schema(newer.schema).parquet(last["folder"]))

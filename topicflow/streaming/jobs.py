@@ -19,7 +19,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from topicflow.functions import time as T
@@ -53,6 +52,17 @@ def once(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["msg_id"])
 
 
+def carried(spark: SparkSession, path: str, epoch_id: int) -> int | None:
+    """The number that the micro-batch before ``epoch_id`` left at ``path``, if any."""
+    row = docstore.read_batch(spark, path, epoch_id - 1, "carried bigint").first()
+    return row and row["carried"]
+
+
+def carry(spark: SparkSession, path: str, epoch_id: int, number: int | None) -> None:
+    """Leave a number for the next micro-batch, so that it needn't read what earlier ones wrote."""
+    docstore.upsert(spark.createDataFrame([(number,)], "carried bigint"), path, epoch_id)
+
+
 def raw_records(batch: DataFrame) -> DataFrame:
     """One row per distinct msg_id of a micro-batch: msg_id, arrival_ts, value."""
     return batch.select("msg_id", "arrival_ts", "value").distinct()
@@ -104,8 +114,8 @@ def signal_batch(batch: DataFrame, epoch_id: int, out: str, seconds: int = R.SLI
     """Count a micro-batch's records per ingest batch and publish the running total.
 
     Window counts go to ``out/signal_windows``. Each ingest batch publishes one message,
-    ``{"number_of_tweets": total}``, to ``out/signals``. The count goes on from the last
-    total published by an earlier micro-batch, so it survives restarts.
+    ``{"number_of_tweets": total}``, to ``out/signals``. The count goes on from the total
+    that the previous micro-batch left in ``out/signal_total``, so it survives restarts.
     Returns the total and whether it crossed a multiple of ``threshold``.
     """
     spark = batch.sparkSession
@@ -115,12 +125,10 @@ def signal_batch(batch: DataFrame, epoch_id: int, out: str, seconds: int = R.SLI
     try:
         docstore.upsert(counts, f"{out}/signal_windows", epoch_id)
         mine = int(counts.agg(F.sum("messages")).first()[0] or 0)
-        before = 0
-        if epoch_id:
-            earlier = docstore.read_all(spark, f"{out}/signals", "number_of_tweets bigint, batch_id bigint")
-            before = int(earlier.filter(F.col(EPOCH) < epoch_id).agg(F.max("number_of_tweets")).first()[0] or 0)
+        before = carried(spark, f"{out}/signal_total", epoch_id) or 0
         totals = R.running_count(counts).select((F.col("number_of_tweets") + before).alias("number_of_tweets"))
         docstore.upsert(messages.encode(totals), f"{out}/signals", epoch_id)
+        carry(spark, f"{out}/signal_total", epoch_id, before + mine)
     finally:
         counts.unpersist()
     return before + mine, (before + mine) // threshold > before // threshold
@@ -226,10 +234,7 @@ class EnrichJob:
     def version_for(self, spark: SparkSession, epoch_id: int) -> str:
         """The model version of a micro-batch: the recorded one on replay, else the newest."""
         path = f"{self.out}/model_versions"
-        try:
-            used = docstore.read_all(spark, path).filter(F.col(EPOCH) == epoch_id).first()
-        except AnalysisException:
-            used = None
+        used = docstore.read_batch(spark, path, epoch_id, "model_version string").first()
         if used is not None:
             return used["model_version"]
         version = M.current_version(spark, self.models)
@@ -368,9 +373,9 @@ class WatermarkedRollup:
     over from earlier micro-batches -- the result does not depend on how many ingest
     batches a micro-batch holds.
 
-    ``weights_of`` turns kept records into (topic, weight) rows. Totals per (topic,
-    hour) are added to the stored series and upserted per micro-batch; the carried
-    maximum is stored per micro-batch too, so replays and restarts are idempotent.
+    ``weights_of`` turns kept records into (topic, weight) rows. Every micro-batch writes
+    what it adds per topic and hour, and the maximum that it carries over, to folders of its
+    own, so replays and restarts are idempotent and no earlier volume is read again.
     """
 
     def __init__(self, out: str, weights_of: Callable[[DataFrame], DataFrame],
@@ -380,22 +385,6 @@ class WatermarkedRollup:
         self.delay_ms = delay_ms
         self.batch_seconds = batch_seconds
 
-    def _carried(self, spark: SparkSession, epoch_id: int):
-        try:
-            state = docstore.read_all(spark, f"{self.out}/watermark").filter(F.col(EPOCH) < epoch_id)
-        except AnalysisException:
-            return None
-        return state.agg(F.max("max_event_ms")).first()[0]
-
-    def _totals(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        try:
-            rows = docstore.read_all(spark, f"{self.out}/series").filter(F.col(EPOCH) < epoch_id)
-        except AnalysisException:
-            return None
-        return P.latest_per_key(rows, ["topic", "hour"], [EPOCH]).select(
-            "topic", "hour", F.col("value").alias("_before")
-        )
-
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("_b", T.batch_start("arrival_ts", self.batch_seconds)).persist()
@@ -403,32 +392,19 @@ class WatermarkedRollup:
             per_b = rows.groupBy("_b").agg(F.max("timestamp_ms").alias("_mx"))
             # One row per ingest batch of this micro-batch: a running maximum over them.
             earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            carried = self._carried(spark, epoch_id)
-            prev = F.max("_mx").over(earlier)
-            if carried is not None:
-                prev = F.greatest(prev, F.lit(int(carried)))
+            before = carried(spark, f"{self.out}/watermark", epoch_id)
+            prev = F.greatest(F.max("_mx").over(earlier), F.lit(before).cast("bigint"))
             marks = per_b.select("_b", (prev - F.lit(self.delay_ms)).alias("_w"))
             hour_end = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(3_600_000)) + F.lit(3_600_000)
-            kept = rows.join(F.broadcast(marks), "_b").filter(F.col("_w").isNull() | (hour_end > F.col("_w")))
-            vol = self.weights_of(kept).groupBy("topic", T.hour_of("timestamp_ms").alias("hour")).agg(
-                F.sum("weight").alias("_delta")
-            )
-            before = self._totals(spark, epoch_id)
-            if before is not None:
-                vol = vol.join(before, ["topic", "hour"], "left")
-            else:
-                vol = vol.withColumn("_before", F.lit(None).cast("double"))
-            new = vol.select("topic", "hour", (F.coalesce("_before", F.lit(0.0)) + F.col("_delta")).alias("value"))
-            docstore.upsert(new, f"{self.out}/series", epoch_id)
-            top = rows.agg(F.max("timestamp_ms")).first()[0]
-            best = max(x for x in (top, carried) if x is not None) if (top is not None or carried is not None) else None
-            state = spark.createDataFrame([(best,)], "max_event_ms bigint")
-            docstore.upsert(state, f"{self.out}/watermark", epoch_id)
+            kept = rows.join(marks, "_b").filter(F.col("_w").isNull() | (hour_end > F.col("_w")))
+            docstore.upsert(R.hourly_volume(self.weights_of(kept)), f"{self.out}/series", epoch_id)
+            latest = rows.agg(F.greatest(F.max("timestamp_ms"), F.lit(before).cast("bigint"))).first()[0]
+            carry(spark, f"{self.out}/watermark", epoch_id, latest)
         finally:
             rows.unpersist()
 
 
 def read_watermarked(spark: SparkSession, out: str) -> DataFrame:
-    """The watermarked series: the latest total per (topic, hour)."""
-    rows = docstore.read_all(spark, f"{out}/series")
-    return P.latest_per_key(rows, ["topic", "hour"], [EPOCH]).select("topic", "hour", "value")
+    """The watermarked series: the total of all micro-batches per topic and hour."""
+    added = docstore.read_all(spark, f"{out}/series", "topic string, hour timestamp, value double")
+    return added.groupBy("topic", "hour").agg(F.sum("value").alias("value"))
