@@ -60,7 +60,7 @@ def carried(spark: SparkSession, path: str, epoch_id: int) -> int | None:
 
 def carry(spark: SparkSession, path: str, epoch_id: int, number: int | None) -> None:
     """Leave a number for the next micro-batch, so that it needn't read what earlier ones wrote."""
-    docstore.upsert(spark.createDataFrame([(number,)], "carried bigint"), path, epoch_id)
+    docstore.upsert(spark.range(0, 1, 1, 1).select(F.lit(number).cast("bigint").alias("carried")), path, epoch_id)
 
 
 def raw_records(batch: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def raw_records(batch: DataFrame) -> DataFrame:
 
 def archive_job(feed: DataFrame, path: str, checkpoint: str, label_seconds: int = 10) -> StreamingQuery:
     """Archive every raw record verbatim, before parsing, one folder per ingest batch label."""
-    return start(once(feed), lambda b, e: archive.write_batch(raw_records(b), path, e, label_seconds), checkpoint,
+    return start(once(feed), lambda b, e: archive.write_batch(b, path, e, label_seconds), checkpoint,
                  "archive")
 
 
@@ -113,21 +113,20 @@ def signal_batch(batch: DataFrame, epoch_id: int, out: str, seconds: int = R.SLI
                  threshold: int = R.RETRAIN_THRESHOLD) -> tuple[int, bool]:
     """Count a micro-batch's records per ingest batch and publish the running total.
 
-    Window counts go to ``out/signal_windows``. Each ingest batch publishes one message,
-    ``{"number_of_tweets": total}``, to ``out/signals``. The count goes on from the total
-    that the previous micro-batch left in ``out/signal_total``, so it survives restarts.
+    ``batch`` holds each record once. Each ingest batch publishes one message,
+    ``{"number_of_tweets": total}``, to ``out/signals``, beside its own count. The total goes
+    on from what the previous micro-batch left in ``out/signal_total``, so it survives restarts.
     Returns the total and whether it crossed a multiple of ``threshold``.
     """
     spark = batch.sparkSession
-    counts = raw_records(batch).groupBy(T.batch_start("arrival_ts", seconds).alias("batch_start")).agg(
+    counts = batch.groupBy(T.batch_start("arrival_ts", seconds).alias("batch_start")).agg(
         F.count("*").alias("messages")
     ).persist()
     try:
-        docstore.upsert(counts, f"{out}/signal_windows", epoch_id)
         mine = int(counts.agg(F.sum("messages")).first()[0] or 0)
         before = carried(spark, f"{out}/signal_total", epoch_id) or 0
-        totals = R.running_count(counts).select((F.col("number_of_tweets") + before).alias("number_of_tweets"))
-        docstore.upsert(messages.encode(totals), f"{out}/signals", epoch_id)
+        totals = R.running_count(counts).withColumn("number_of_tweets", F.col("number_of_tweets") + before)
+        docstore.upsert(messages.encode(totals, ["number_of_tweets"]), f"{out}/signals", epoch_id)
         carry(spark, f"{out}/signal_total", epoch_id, before + mine)
     finally:
         counts.unpersist()
@@ -143,9 +142,8 @@ def read_signals(spark: SparkSession, out: str, seconds: int = R.SLIDE_SECONDS,
                  threshold: int = R.RETRAIN_THRESHOLD) -> DataFrame:
     """Every ingest batch from the first to the last (empty ones included) with its
     count, running total and retrain marks."""
-    windows = docstore.read_all(spark, f"{out}/signal_windows").groupBy("batch_start").agg(
-        F.sum("messages").cast("bigint").alias("messages")
-    )
+    published = docstore.read_all(spark, f"{out}/signals", "batch_start timestamp, messages bigint")
+    windows = published.groupBy("batch_start").agg(F.sum("messages").cast("bigint").alias("messages"))
     full = R.with_empty_batches(windows, seconds)
     return R.retrain_points(R.running_count(full), threshold).select(
         "batch_start", "messages", "number_of_tweets", "due_level", "due_edge"
