@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from topicflow.llm import topk
@@ -37,3 +38,9 @@ def test_few_rows_ties_and_repeats(spark):
     assert search(spark, rows, 5) == {(10, 1, 2, 65536), (10, 2, 3, 65536)}
     assert search(spark, [(10, [1.0])], 5) == set()
     assert search(spark, [], 5) == set()
+
+
+def test_best_places_with_ties_and_scores_near_the_largest_integer():
+    scores = np.array([[5, 9, 5, 5, 1], [2**62, -2**62, 2**62 - 1, 0, 2**62]])
+    assert [sorted(row) for row in topk.best(scores, 3).tolist()] == [[0, 1, 2], [0, 2, 4]]
+    assert topk.best(scores, 7).tolist() == [[0, 1, 2, 3, 4]] * 2

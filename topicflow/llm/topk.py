@@ -54,8 +54,10 @@ def best(scores: np.ndarray, k: int) -> np.ndarray:
     size = scores.shape[1]
     if k >= size:
         return np.broadcast_to(np.arange(size), scores.shape)
-    ranked = scores * size + np.arange(size)[::-1]
-    return np.argpartition(ranked, size - k, axis=1)[:, size - k:]
+    least = np.partition(scores, size - k, axis=1)[:, size - k, None]
+    above, level = scores > least, scores == least
+    free = k - above.sum(1, keepdims=True)
+    return np.nonzero(above | (level & (level.cumsum(1) <= free)))[1].reshape(-1, k)
 
 
 def _rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
