@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 
 from tokenizers import Tokenizer
 
@@ -9,7 +8,7 @@ from topicflow.llm.vocabulary import packed
 
 
 def check(docs, window):
-    """Every token lies in one piece, sequences have no gaps, and digests match the ids."""
+    """Every token lies in one piece, sequences have no gaps, and pieces hold the document's ids."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     rows = packing.pack(docs, window).collect()
@@ -18,7 +17,7 @@ def check(docs, window):
         ids = [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 1]
         for start in range(0, len(ids), window):
             piece = ids[start:start + window]
-            expected.append((doc.doc_id, start, len(piece), zlib.crc32(packed(piece)), len(ids)))
+            expected.append((doc.doc_id, start, len(piece), packed(piece), len(ids)))
     assert sorted((r[:5] for r in rows), key=str) == sorted(expected, key=str)
     sequences = {}
     for r in rows:

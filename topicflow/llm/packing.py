@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +15,11 @@ from topicflow.llm.vocabulary import encoding, packed, read_ranks
 
 WINDOW = 2048
 END_OF_TEXT = 1
-DOCS_PER_SHARD = 20_000
+SHARD_BYTES = 64 << 20  # of text, so that the ids of a shard fit in a task's memory
 PIECES = pa.schema([
-    ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
-    ("doc_tokens", pa.int64()),
+    ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
 ])
-PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE_COLUMNS = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
 class OpenWindows:
@@ -80,8 +79,9 @@ def tokenized_pieces(docs: DataFrame, window: int = WINDOW, ranks: bytes | None
     """Every document's token ids, closed by an end token and cut into full windows and a rest.
 
     Columns: ``doc_id``, ``start`` (ids of the document before the piece), ``length``,
-    ``ids_crc32`` (of the piece's ids) and ``doc_tokens`` (of the document, end included).
-    A null text is an empty one, so each document has at least its end token.
+    ``ids`` (the piece's ids as little-endian unsigned 32-bit integers) and ``doc_tokens`` (of
+    the document, end included). A null text is an empty one, so each document has at least
+    its end token.
     """
     ranks = ranks or read_ranks()
 
@@ -94,7 +94,7 @@ def tokenized_pieces(docs: DataFrame, window: int = WINDOW, ranks: bytes | None
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start:4 * (start + window)]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
+                    rows.append((doc_id, start, len(piece) // 4, piece, total))
             columns = [pa.array(values, kind.type) for values, kind in zip(zip(*rows), PIECES)]
             if columns:
                 yield pa.RecordBatch.from_arrays(columns, schema=PIECES)
@@ -106,24 +106,28 @@ def pack(docs: DataFrame, window: int = WINDOW, ranks: bytes | None = None) -> D
     """Pack all documents into sequences of at most ``window`` tokens with little padding.
 
     One row per piece: the columns of ``tokenized_pieces``, ``sequence_id`` and ``offset``,
-    the piece's place there, gapless from 0. Every token lies in exactly one piece. Pieces
-    are dealt by hash into shards of about 20,000 documents, each packed by best-fit
-    decreasing; a shard leaves only its last few windows partly empty. Repeated rows are
-    packed like any others; an empty table gives no rows.
+    the piece's place there, gapless from 0. A sequence is the ``ids`` of its pieces, joined in
+    the order of their offsets. Every token lies in exactly one piece. Pieces are dealt by hash
+    into shards of about 64 MB of text, each packed by best-fit decreasing; a shard leaves only
+    its last few windows partly empty. Repeated rows are packed like any others; an empty table
+    gives no rows.
     """
-    shards = max(1, math.ceil(docs.count() / DOCS_PER_SHARD))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    shards = max(1, math.ceil(size / SHARD_BYTES))
     pieces = tokenized_pieces(docs, window, ranks).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(shards))
+        "shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards))
     )
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
-        sequences, offsets = best_fit(table["length"].to_pylist(), window)
+        # Only places are sorted; the ids stay where they are.
+        order = pc.sort_indices(table, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")]).to_numpy()
+        places = np.empty((2, len(order)), np.int64)
+        places[:, order] = best_fit(table["length"].to_numpy()[order].tolist(), window)
         first = table["shard"][0].as_py() << 32
         return (
             table.drop_columns(["shard"])
-            .append_column("sequence_id", pa.array(np.array(sequences, np.int64) + first))
-            .append_column("offset", pa.array(offsets, pa.int64()))
+            .append_column("sequence_id", pa.array(places[0] + first))
+            .append_column("offset", pa.array(places[1]))
         )
 
     return pieces.groupBy("shard").applyInArrow(run, f"{PIECE_COLUMNS}, sequence_id long, offset long")

@@ -30,8 +30,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of 2,048 tokens."""
-    return packing.pack(_table(spark, root, "documents"))
+    """Where each piece of a document lies in training sequences of 2,048 tokens, with a digest of its ids."""
+    return packing.pack(_table(spark, root, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+    )
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
