@@ -59,9 +59,21 @@ def test_words_that_give_a_value_away(documents):
     clean = {r.doc_id: r.text for r in pii.without_personal_data(docs).collect()}
     assert clean[0] == "today the [TERM] wrote from [EMAIL] today"
     assert clean[10] == "today the others wrote from [EMAIL]"
-    assert clean[30] == "the zorblax" and clean[31] is None
+    assert clean[30] == "the [TERM]" and clean[31] is None
     spans = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
-    assert spans[0] == "email:29:39,term:10:17" and spans[30] == ""
+    assert spans[0] == "email:29:39,term:10:17" and spans[30] == "term:4:11"
+
+
+def test_words_far_from_the_value(documents):
+    # Made-up people: the nickname never stands near the address, and once without it.
+    fill = ["today", "often", "never", "maybe"]
+    rows = [(i, f"Zorblax {'and so on ' * 20}{w} z@mail.org {w} {'and so on ' * 20}zorblax") for i, w in enumerate(fill)]
+    # Copies of one passage prove nothing about the words that they share.
+    rows += [(10 + i, f"copied {'and so on ' * 20} c@mail.org {'and so on ' * 20} {i}") for i in range(4)]
+    rows += [(20, "only zorblax"), *((100 + i, f"and so on {i}") for i in range(60))]
+    clean = {r.doc_id: r.text for r in pii.without_personal_data(documents(*rows)).collect()}
+    assert clean[0] == f"[TERM] {'and so on ' * 20}today [EMAIL] today {'and so on ' * 20}[TERM]"
+    assert clean[10].startswith("copied and so on") and clean[20] == "only [TERM]"
 
 
 def test_replaces_overlapping_spans_once(documents):

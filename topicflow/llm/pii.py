@@ -27,8 +27,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 WORD = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"
 
-CONTEXT = 64         # characters looked at on either side of a value
-MIN_CONTEXTS = 3     # different surroundings in which a word must accompany a value
+CONTEXT = 64         # characters on either side of a value that are its surroundings
+MIN_CONTEXTS = 3     # different surroundings of a value that a word must accompany
 MAX_DISCLOSURE = 0.9  # words that disclose a larger share of a value are removed
 
 
@@ -65,71 +65,85 @@ def _text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
 
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """The words near each value: doc_id, text_hash, value, surroundings, term, start, end."""
+def _words(text: Column) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+
+
+def surrounded_values(docs: DataFrame) -> DataFrame:
+    """Each value and the text on both ``sides`` of it: also doc_id, text_hash."""
     values = _text(docs).withColumn("span", F.explode(formal_spans(F.col("text"))))
     start, end = F.col("span.start"), F.col("span.end")
     begin = F.greatest(start - CONTEXT, F.lit(0))
-    # One more character on each side shows whether a word is cut there.
-    around = values.select(
+    return values.select(
         "doc_id", "text_hash",
         F.xxhash64("span.kind", F.substring("text", start + 1, end - start)).alias("value"),
-        F.explode(F.array(
+        F.array(
             F.struct(begin.alias("at"), F.substring("text", begin + 1, start - begin).alias("part")),
             F.struct(end.alias("at"), F.substring("text", end + 1, F.lit(CONTEXT)).alias("part")),
-        )).alias("side"),
-    )
-    part = F.col("side.part")
-    words = around.withColumn("word", F.explode(find_spans(part, WORD, TERM)))
-    whole = (
-        ((F.col("word.start") > 0) | (F.col("side.at") == 0))
-        & ((F.col("word.end") < F.length(part)) | (F.length(part) < CONTEXT))
-    )
-    return words.filter(whole).select(
-        "doc_id", "text_hash", "value", F.xxhash64("side.part").alias("surroundings"),
-        F.lower(F.substring(part, F.col("word.start") + 1, F.col("word.end") - F.col("word.start"))).alias("term"),
-        (F.col("side.at") + F.col("word.start")).alias("start"), (F.col("side.at") + F.col("word.end")).alias("end"),
+        ).alias("sides"),
     )
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, min_contexts: int = MIN_CONTEXTS,
+def neighbours(values: DataFrame) -> DataFrame:
+    """Words beside a value, and the number of different stretches of text that hold both: ``beside``."""
+    words = values.select("value", F.explode("sides").alias("side")).withColumn("word", F.explode(find_spans(F.col("side.part"), WORD, TERM)))
+    part, start, end = F.col("side.part"), F.col("word.start"), F.col("word.end")
+    whole = ((start > 0) | (F.col("side.at") == 0)) & ((end < F.length(part)) | (F.length(part) < CONTEXT))
+    term = F.lower(F.substring(part, start + 1, end - start)).alias("term")
+    return words.filter(whole).groupBy("value", term).agg(F.count_distinct(F.xxhash64(part)).alias("beside"))
+
+
+def disclosing_terms(docs: DataFrame, values: DataFrame, min_contexts: int = MIN_CONTEXTS,
                      max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Pairs of ``value`` and ``term`` where the term gives away too much: also ``disclosure``.
 
-    Probabilities are shares of all documents. A pair counts only if it occurs in
-    ``min_contexts`` different surroundings, so copies of one passage prove nothing.
+    Probabilities are shares of all documents, wherever in a document the two stand. A pair
+    counts only if the value has ``min_contexts`` different surroundings, in as many documents
+    that hold the term or right beside it, so copies of one passage prove nothing.
     """
-    document = F.struct("doc_id", "text_hash")
-    pairs = near.groupBy("value", "term").agg(
-        F.count_distinct("surroundings").alias("contexts"), F.count_distinct(document).alias("together"),
-    ).filter(F.col("contexts") >= min_contexts)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    around = F.xxhash64("sides.part")
+    often = values.groupBy("value").agg(
+        F.count_distinct(around).alias("contexts"), F.count_distinct(F.struct("doc_id", "text_hash")).alias("holders"),
+    ).filter(F.col("contexts") >= min_contexts).select("value", "holders")
+    # Saved, so that the planner sees how few these are and doesn't shuffle all texts to meet them.
+    known = saved(values.join(often, "value", "left_semi"), "pii-often")
+    held = known.groupBy("doc_id", "text_hash", "value").agg(F.min(around).alias("around"))
+    texts = _text(docs).join(known, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    pairs = (
+        held.join(texts.select("text_hash", _words(F.col("text")).alias("words")), "text_hash")
+        .select("value", "around", F.explode("words").alias("term"))
+        .groupBy("value", "term").agg(F.count("*").alias("together"), F.count_distinct("around").alias("contexts"))
+        .join(neighbours(known), ["value", "term"], "left")
+        .filter((F.col("contexts") >= min_contexts) | (F.col("beside") >= min_contexts))
+    )
     # Counted for all words before the join, so that common ones are single rows there.
-    spread = _text(docs).select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
-    values = near.groupBy("value").agg(F.count_distinct(document).alias("holders"))
-    known = F.try_divide(F.log(F.col("together") / F.col("documents")), F.log(F.lit(docs.count()) / F.col("holders")))
+    spread = _text(docs).select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+    share = F.try_divide(F.log(F.col("together") / F.col("documents")), F.log(F.lit(docs.count()) / F.col("holders")))
     return (
-        pairs.join(spread, "term").join(values, "value").withColumn("disclosure", 1 + known)
+        pairs.join(spread, "term").join(often, "value").withColumn("disclosure", 1 + share)
         .filter(F.col("disclosure") > max_disclosure).select("value", "term", "disclosure")
     )
 
 
-def term_spans(docs: DataFrame, **limits: float) -> DataFrame:
-    """Per document with such words: doc_id, text_hash and their spans ``terms``."""
-    near = saved(neighbours(docs), "pii-neighbours")
-    found = near.join(disclosing_terms(docs, near, **limits), ["value", "term"], "left_semi")
-    span = F.struct(F.lit(TERM).alias("kind"), "start", "end")
-    return saved(found.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("terms")), "pii-terms")
+def texts_with_terms(docs: DataFrame, **limits: float) -> DataFrame:
+    """Every text that holds disclosing words, with a value or without: text_hash and the words, ``terms``."""
+    values = saved(surrounded_values(docs), "pii-values")
+    terms = saved(disclosing_terms(docs, values, **limits).select("term").distinct(), "pii-terms")
+    words = _text(docs).select("text_hash", F.explode(_words(F.col("text"))).alias("term"))
+    return saved(words.join(terms, "term", "left_semi").groupBy("text_hash").agg(F.collect_set("term").alias("terms")), "pii-texts")
 
 
 def _with_spans(docs: DataFrame, **limits: float) -> DataFrame:
-    """``docs`` plus ``base`` and ``terms``, the spans of both sorts."""
-    terms = term_spans(docs, **limits).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("terms").alias("_terms"))
+    """``docs`` plus ``_base`` and ``_terms``, the spans of both sorts; words inside a value are part of it."""
+    held = texts_with_terms(docs, **limits).select(F.col("text_hash").alias("_hash"), F.col("terms").alias("_held"))
     text = F.coalesce(docs["text"], F.lit(""))
+    found = find_spans(text, WORD, TERM, lambda m: F.array_contains("_held", F.lower(m)))
+    outside = F.filter(found, lambda t: ~F.exists("_base", lambda b: (b["start"] <= t["start"]) & (t["end"] <= b["end"])))
     return (
         docs.withColumns({"_base": formal_spans(text)})
-        .join(terms, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-        .withColumn("_terms", F.coalesce("_terms", F.array().cast(SPANS)))
+        .join(held, F.xxhash64(text) == F.col("_hash"), "left")
+        .withColumn("_terms", F.when(F.col("_held").isNull(), F.array().cast(SPANS)).otherwise(outside))
     )
 
 
