@@ -23,12 +23,17 @@ WINDOW = 20   # characters whose entropy is taken at once
 STRETCH = 256  # longer strings are read in stretches that overlap by a window
 
 # Bits per character that a window must reach, by the characters of the whole string.
-CLASSES = {r"^[0-9a-fA-F]+$": 3.1, r"^[A-Za-z0-9]+$": 3.8, r"^.+$": 3.9}
+# Fewer different characters reach fewer bits; a word with a number behind it is no such string.
+CLASSES = {
+    r"^[0-9a-fA-F]+$": 3.1, r"^[A-Za-z]+$": 3.7, r"^[A-Za-z]+[0-9]+$": 3.8, r"^(?:[a-z0-9]+|[A-Z0-9]+)$": 3.4,
+    r"^[A-Za-z0-9]+$": 3.8, r"^.+$": 3.9,
+}
 
 # Strings that look random and are none: words and names joined by separators, numbers,
-# versions, paths of words, and universally unique identifiers.
+# versions, paths of words, and universally unique identifiers. Letters alone are words unless
+# their case changes for a single letter, as it hardly does in names like openNewWindow.
 ALLOWED = [
-    r"^[^0-9]+$", r"^[^A-Za-z]+$", r"^(?:[A-Za-z]*|[0-9]*)(?:[+/_-]+(?:[A-Za-z]*|[0-9]*))*$",
+    r"^(?!.*[A-Z][a-z][A-Z])[A-Za-z]+$", r"^[^0-9]*[+/_-][^0-9]*$", r"^[^A-Za-z]+$", r"^(?:[A-Za-z]*|[0-9]*)(?:[+/_-]+(?:[A-Za-z]*|[0-9]*))+$",
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
 ]
 
