@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm import bpe, chat, packing, pii, quality, secrets, simhash, token_counts, topk, vector_graph
+from topicflow.llm import bpe, chat, packing, periodic, pii, quality, secrets, simhash, token_counts, topk, vector_graph
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +81,15 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold passwords, keys, tokens and other random-looking strings."""
     return secrets.find_secrets(_table(spark, root, "documents"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in documents: their number, the longest one, and what is left without repeats."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"])))
+    found = periodic.collapse_repeats(docs).withColumn("longest", longest.cast("struct<length:long,start:long,period:long>"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.length")).alias("length"),
+        "longest.period", F.expr("-1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
