@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm import bpe, chat, packing, periodic, pii, quality, secrets, simhash, token_counts, topk, vector_graph
+from topicflow.llm import bpe, chat, packing, periodic, pii, prefix_trie, quality, secrets, simhash, token_counts, topk, vector_graph
+from topicflow.llm.storage import saved
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +99,33 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
         "longest.period", F.expr("-1000 * longest.length div longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def member_digests(members: DataFrame, width: int = 1000) -> DataFrame:
+    """``node`` and ``digest``: SHA-256 of the ids in each node, ascending and joined by commas.
+
+    Ids are joined in parts of ``width`` numbers first. A task then reads the parts of a node in
+    order and holds one at a time, however many ids there are.
+    """
+    ids = F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string"))
+    parts = members.groupBy("node", F.expr(f"conv_id div {width}").alias("part")).agg(F.array_join(ids, ",").alias("ids"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("node").to_pylist(), batch.column("ids").to_pylist()))
+        for node, listed in groupby(rows, lambda row: row[0]):
+            digest = hashlib.sha256(next(listed)[1].encode())
+            for _, more in listed:
+                digest.update(f",{more}".encode())
+            yield pa.RecordBatch.from_pydict({"node": [node], "digest": [digest.hexdigest()]})
+
+    return parts.repartition("node").sortWithinPartitions("node", "part").select("node", "ids").mapInArrow(run, "node binary, digest string")
+
+
+def conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """All beginnings that conversations share, with what sharing saves and who ends there."""
+    paths = saved(prefix_trie.conversation_paths(turns, conversations), "conversations")
+    found = prefix_trie.shared_beginnings(paths.select("conv_id", "path", "sizes"))
+    return found.join(member_digests(paths.select("node", "conv_id")), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
