@@ -45,12 +45,13 @@ def upsert(df: DataFrame, path: str, batch_id: int | Column) -> None:
 def read_all(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Every stored row of every batch, with its ``batch_id``.
 
-    A store that got no rows yet has no files to take a schema from, so pass it then.
+    A store that got no rows yet has no files to take a schema from. With a schema, it can be
+    read at any time; it is then empty, like a store that was never written.
     """
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return _read_or_empty(spark, path, schema) if schema else spark.read.parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of a folder, or none where there is no such folder."""
     try:
         return spark.read.schema(schema).parquet(path)
