@@ -10,8 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm import bpe, chat, packing, periodic, pii, prefix_trie, quality, secrets, simhash, token_counts, topk, vector_graph
+from topicflow.llm import (
+    bpe, chat, exact_dedup, packing, periodic, pii, prefix_trie, quality, secrets, simhash, token_counts, topk, vector_graph,
+)
 from topicflow.llm.storage import saved
+from topicflow.session import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,6 +92,12 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secrets.find_secrets(_table(spark, root, "documents"))
 
 
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have the same text but for the case of A-Z, and which one of them stays."""
+    found = exact_dedup.exact_duplicates(spark, f"{root}/documents.parquet", work_dir(spark, "exact-dedup"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def repetition_digests(docs: DataFrame) -> DataFrame:
     """The periodic runs of words in documents: their number, the longest one, and what is left without repeats."""
     lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
