@@ -47,9 +47,15 @@ def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def once(feed: DataFrame) -> DataFrame:
-    """Each record of a feed stream once, however often and however late copies of it land."""
-    return feed.dropDuplicates(["msg_id"])
+def once(feed: DataFrame, within: str = "1 day") -> DataFrame:
+    """Each record of a feed stream once, however often copies of it land.
+
+    A record's id is remembered until the newest arrival is ``within`` later, so the state holds
+    about that much of the feed, not all of it. Records that come further behind the newest
+    arrival of earlier micro-batches are left out; ``within`` must be longer than the feed's
+    partitions ever lag behind each other.
+    """
+    return feed.withWatermark("arrival_ts", within).dropDuplicatesWithinWatermark(["msg_id"])
 
 
 def carried(spark: SparkSession, path: str, epoch_id: int) -> int | None:
@@ -357,23 +363,20 @@ def dedup_job(feed: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     )
 
 
-# --- topic volume behind a watermark --------------------------------------------------
+# --- topic weights without late posts ---------------------------------------------------
 
-class WatermarkedRollup:
-    """Hourly topic volume with an event-time watermark evaluated per ingest batch.
+class TimelyPublisher:
+    """Publish the topic weights of posts that are not too late, one ingest batch after the other.
 
-    Input: first deliveries of posts (one per id_str, as ``first_deliveries`` emits)
-    with ``arrival_ts`` and ``timestamp_ms``. Records are grouped into ingest batches of
-    ``batch_seconds`` of arrival time. For ingest batch b, the watermark W is the
-    greatest event time of all earlier batches minus ``delay_ms``; a record of b is
-    dropped when its event hour ends at or before W. Because W is computed per ingest
-    batch -- from the per-batch maxima inside the micro-batch plus the maximum carried
-    over from earlier micro-batches -- the result does not depend on how many ingest
-    batches a micro-batch holds.
+    Input: first deliveries of posts (one per id_str, as ``first_deliveries`` emits). Records
+    are grouped into ingest batches of ``batch_seconds`` of arrival time. A record is late when
+    its event hour ended ``delay_ms`` or more before the greatest event time of all earlier
+    ingest batches. That time comes from the batches of the same micro-batch and from what the
+    one before carried over, so the result does not depend on how many ingest batches a
+    micro-batch holds. A record without a valid event time is left out and moves no limit.
 
-    ``weights_of`` turns kept records into (topic, weight) rows. Every micro-batch writes
-    what it adds per topic and hour, and the maximum that it carries over, to folders of its
-    own, so replays and restarts are idempotent and no earlier volume is read again.
+    ``weights_of`` turns the kept records into rows for ``rollup.publish_weights``. The weights
+    go to ``<out>/weights``; ``windows.hourly_job`` totals them.
     """
 
     def __init__(self, out: str, weights_of: Callable[[DataFrame], DataFrame],
@@ -385,24 +388,19 @@ class WatermarkedRollup:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("_b", T.batch_start("arrival_ts", self.batch_seconds)).persist()
+        timed = batch.filter(T.valid_ms("timestamp_ms").isNotNull())
+        rows = timed.withColumn("_b", T.batch_start("arrival_ts", self.batch_seconds)).persist()
         try:
             per_b = rows.groupBy("_b").agg(F.max("timestamp_ms").alias("_mx"))
             # One row per ingest batch of this micro-batch: a running maximum over them.
             earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            before = carried(spark, f"{self.out}/watermark", epoch_id)
+            before = carried(spark, f"{self.out}/latest", epoch_id)
             prev = F.greatest(F.max("_mx").over(earlier), F.lit(before).cast("bigint"))
             marks = per_b.select("_b", (prev - F.lit(self.delay_ms)).alias("_w"))
-            hour_end = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(3_600_000)) + F.lit(3_600_000)
-            kept = rows.join(marks, "_b").filter(F.col("_w").isNull() | (hour_end > F.col("_w")))
-            docstore.upsert(R.hourly_volume(self.weights_of(kept)), f"{self.out}/series", epoch_id)
+            hour_end = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(T.HOUR_MS)) + F.lit(T.HOUR_MS)
+            kept = rows.join(marks, "_b").filter(F.col("_w").isNull() | (hour_end > F.col("_w"))).drop("_b", "_w")
+            rollup.publish_weights(self.weights_of(kept), f"{self.out}/weights", epoch_id)
             latest = rows.agg(F.greatest(F.max("timestamp_ms"), F.lit(before).cast("bigint"))).first()[0]
-            carry(spark, f"{self.out}/watermark", epoch_id, latest)
+            carry(spark, f"{self.out}/latest", epoch_id, latest)
         finally:
             rows.unpersist()
-
-
-def read_watermarked(spark: SparkSession, out: str) -> DataFrame:
-    """The watermarked series: the total of all micro-batches per topic and hour."""
-    added = docstore.read_all(spark, f"{out}/series", "topic string, hour timestamp, value double")
-    return added.groupBy("topic", "hour").agg(F.sum("value").alias("value"))
