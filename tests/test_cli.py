@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
 
+import pytest
+
 from topicflow import cli
 from topicflow.operators import topics as M
 from topicflow.sources import archive, tables
@@ -32,3 +35,34 @@ def test_script_starts_outside_the_package_folder(tmp_path):
     ran = subprocess.run(script, cwd=tmp_path, env=settings, capture_output=True, text=True, timeout=120)
     # It gets as far as reading the stop words, which are not there.
     assert "PATH_NOT_FOUND" in ran.stderr and "ModuleNotFoundError" not in ran.stderr
+
+
+def test_weights_go_from_the_scoring_job_through_a_broker_to_the_rollup(spark, sf_small, tmp_path):
+    from topicflow.streaming import rollup
+
+    # Made-up posts for a first model.
+    seed = spark.createDataFrame([(i, "race car lap pit good") for i in range(10)], "msg_id bigint, text string")
+    M.publish(spark, M.train(seed, []), str(tmp_path / "models"))
+    feed = spark.read.parquet(f"{sf_small}/feed_messages.parquet").limit(60)
+    feed.write.parquet(str(tmp_path / "feed"))
+    common = ["--once", "--files"]
+    cli.main(["enrich", *common, str(tmp_path / "feed"), "--lookups", sf_small, "--models", str(tmp_path / "models"),
+              "--out", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "c1"),
+              "--weights-format", "parquet", "--weights-topic", str(tmp_path / "topic")])
+    sent, kept = (sorted(r.value for r in spark.read.parquet(str(tmp_path / p)).collect()) for p in ("topic", "out/topic_weights"))
+    assert sent == kept and len(sent) > 60
+    cli.main(["rollup", *common, str(tmp_path / "topic"), "--out", str(tmp_path / "series"), "--checkpoint", str(tmp_path / "c2")])
+    volume = rollup.read_rollup(spark, str(tmp_path / "series"))
+    messages = rollup.read_topic_weights(spark.read.parquet(str(tmp_path / "topic"))).collect()
+    newest = {m.id_str: m.msg_id for m in sorted(messages, key=lambda m: (m.arrival_us, m.msg_id))}
+    counted = [m.weight for m in messages if newest[m.id_str] == m.msg_id and m.timestamp_ms is not None]
+    assert sum(r.value for r in volume.collect()) == pytest.approx(sum(counted))
+
+
+def test_broker_records_become_feed_records(spark):
+    from topicflow.streaming.sources import from_kafka
+
+    at = dt.datetime(2026, 3, 2, 12)
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    records = spark.createDataFrame([(b"k", "é".encode(), "raw_tweets", 3, 7, at, 0), (None, None, "raw_tweets", 0, 0, at, 0)], columns)
+    assert list(map(tuple, from_kafka(records).collect())) == [((3 << 40) + 7, 3, 7, at, "é"), (0, 0, 0, at, None)]

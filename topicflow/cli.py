@@ -2,15 +2,17 @@
 
     spark-submit topicflow/cli.py train  --archive PATH --stop-words PATH --models ROOT
     spark-submit topicflow/cli.py enrich --kafka HOST:PORT --topic raw_tweets --lookups ROOT \\
-                                         --models ROOT --out PATH --checkpoint PATH
+                                         --models ROOT --out PATH --checkpoint PATH \\
+                                         --weights-topic processed_tweets
     spark-submit topicflow/cli.py rollup --kafka HOST:PORT --topic processed_tweets \\
                                          --out PATH --checkpoint PATH
 
 ``train`` reads every archived record, fits stop words, vocabulary and a 3-topic LDA
 model, publishes it as a new version and prints its topics. ``enrich`` scores the live
-feed (``--files PATH`` reads landed Parquet files instead of Kafka). ``rollup`` keeps
-the hourly topic series from topic-weight messages; its ``--files`` reads those that
-``enrich`` left in ``<out>/topic_weights``. The session time zone is UTC.
+feed (``--files PATH`` reads landed Parquet files instead of Kafka) and sends topic weights
+to ``--weights-topic`` of the same broker, or of ``--weights-kafka``. ``rollup`` keeps the
+hourly topic series from those messages; its ``--files`` reads the copies that ``enrich``
+leaves in ``<out>/topic_weights``. The session time zone is UTC.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import argparse
 import os
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +64,10 @@ def train(args: argparse.Namespace) -> None:
     M.describe(spark, trained).orderBy("topic", "rank").show(truncate=False)
 
 
+def _trigger(args: argparse.Namespace) -> dict:
+    return {"availableNow": True} if args.once else {"processingTime": "10 seconds"}
+
+
 def _feed_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     from topicflow.streaming import sources
 
@@ -69,21 +76,31 @@ def _feed_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return sources.read_kafka(spark, args.kafka, args.topic)
 
 
+def weights_sender(args: argparse.Namespace) -> Callable[[DataFrame, int], None] | None:
+    """What sends a micro-batch's topic weights to the broker, if the command names a topic."""
+    from topicflow.sources.messages import write_messages
+
+    if not args.weights_topic:
+        return None
+    options = {"kafka.bootstrap.servers": args.weights_kafka or args.kafka}
+    return lambda sent, epoch_id: write_messages(sent, args.weights_format, args.weights_topic, **options)
+
+
 def enrich(args: argparse.Namespace) -> None:
     from topicflow.sources import tables
     from topicflow.streaming import jobs
 
     spark = _session()
     job = jobs.EnrichJob(
-        args.out, args.models, tables.lexicon(spark, args.lookups), tables.modifiers(spark, args.lookups)
+        args.out, args.models, tables.lexicon(spark, args.lookups), tables.modifiers(spark, args.lookups),
+        on_weights=weights_sender(args),
     )
     if args.stop_words:
         from topicflow.operators.text import collect_stop_words
 
         custom = collect_stop_words(read_stop_word_file(spark, args.stop_words))
         job.on_retrain = jobs.archive_retrainer(spark, f"{args.out}/archive", custom, args.models)
-    every = {"processingTime": "10 seconds"}
-    jobs.enrich_job(_feed_stream(spark, args), job, args.checkpoint, every).awaitTermination()
+    jobs.enrich_job(_feed_stream(spark, args), job, args.checkpoint, _trigger(args)).awaitTermination()
 
 
 def rollup(args: argparse.Namespace) -> None:
@@ -98,7 +115,7 @@ def rollup(args: argparse.Namespace) -> None:
             .option("subscribe", args.topic).load().select(F.col("value").cast("string").alias("value"))
         )
     weights = volume.read_topic_weights(stream)
-    volume.rollup_job(weights, args.out, args.checkpoint, {"processingTime": "10 seconds"}).awaitTermination()
+    volume.rollup_job(weights, args.out, args.checkpoint, _trigger(args)).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -121,10 +138,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--files")
         p.add_argument("--out", required=True)
         p.add_argument("--checkpoint", required=True)
+        p.add_argument("--once", action="store_true", help="take in what is there and stop")
         if name == "enrich":
             p.add_argument("--models", required=True)
             p.add_argument("--stop-words", help="custom stop words; with them, the job retrains every 10,000 messages")
             p.add_argument("--lookups", required=True, help="folder with sentiment_lexicon and sentiment_modifiers")
+            p.add_argument("--weights-topic", help="topic, or folder for a file format, that gets the topic weights")
+            p.add_argument("--weights-kafka", help="its broker, if not that of the feed")
+            p.add_argument("--weights-format", default="kafka", help="another Spark format, such as text")
         p.set_defaults(run=fn)
 
     args = parser.parse_args(argv)

@@ -128,7 +128,12 @@ def scorable_posts(records: DataFrame, value: str = "value") -> DataFrame:
 
 
 def deleted_posts(records: DataFrame, value: str = "value") -> DataFrame:
-    """``id_str`` of every post that a delete notice names, once each.
+    """``id_str`` of every post that a delete notice names, once each."""
+    return delete_notices(records, value).distinct()
+
+
+def delete_notices(records: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, id_str)``: the post that each delete notice names.
 
     A notice is one JSON object with a string at ``delete.status.id_str``; a number there names
     no post.
@@ -136,9 +141,9 @@ def deleted_posts(records: DataFrame, value: str = "value") -> DataFrame:
     parsed = parse_json(records, value)
     notice = F.when(has_key(JSON, "delete"), F.try_parse_json(F.col(value)))
     named = F.try_variant_get(notice, "$.delete.status.id_str", "variant")
-    return parsed.select(named.alias("named")).filter(F.schema_of_variant("named") == "STRING").select(
-        F.try_variant_get("named", "$", "string").alias("id_str")
-    ).distinct()
+    return parsed.select(*keep, named.alias("named")).filter(F.schema_of_variant("named") == "STRING").select(
+        *keep, F.try_variant_get("named", "$", "string").alias("id_str")
+    )
 
 
 def without_posts(records: DataFrame, deleted: DataFrame, value: str = "value") -> DataFrame:

@@ -58,14 +58,16 @@ class Table:
 
     ``connect`` opens a connection; it is called in the driver and in tasks. ``mark`` is how the
     driver of the database marks a value in a statement. ``order`` names columns that tell which
-    row of a key is newer: an older row then never takes the place of a newer one. Keys must not
-    be null and must not repeat within a batch. Only one stream may write to a table.
+    row of a key is newer: an older row then never takes the place of a newer one. ``gone`` is a
+    condition on rows that stand for a deletion: they take their key out of the table. Keys must
+    not be null and must not repeat within a batch. Only one stream may write to a table.
     """
 
     name: str
     keys: Sequence[str]
     connect: Callable
     order: Sequence[str] = ()
+    gone: str | None = None
     mark: str = "?"
 
     def create(self, schema: S.StructType) -> None:
@@ -108,6 +110,8 @@ class Table:
                     f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {waiting} w "
                     f"WHERE part_name = '' AND NOT EXISTS (SELECT 1 FROM {table} WHERE {same})"
                 )
+                if self.gone:
+                    cursor.execute(f"DELETE FROM {table} WHERE {self.gone}")
                 if batch is not None:
                     cursor.execute(f"INSERT INTO {batches} VALUES ({self.mark})", (batch,))
             cursor.execute(f"DELETE FROM {waiting}")

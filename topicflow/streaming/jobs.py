@@ -216,11 +216,18 @@ class EnrichJob:
     quarantine bad records, score posts for sentiment and topics with the newest
     complete model (recorded per batch and reused on replay), upsert the document
     store and publish one topic-weight message per post and topic.
+
+    ``on_weights`` also gets each micro-batch's messages (a ``value`` column) and number, to
+    send them to a broker; a micro-batch that runs again sends them again, which the rollup
+    doesn't count twice. ``on_documents`` gets the scored posts in the same way, one row per
+    post id, for another store such as ``sources.database.Table``.
     """
 
     def __init__(self, out: str, models: str, lexicon: DataFrame, modifiers: DataFrame,
                  label_seconds: int = 10, threshold: int = R.RETRAIN_THRESHOLD,
-                 on_retrain: Callable[[int, int], None] | None = None) -> None:
+                 on_retrain: Callable[[int, int], None] | None = None,
+                 on_weights: Callable[[DataFrame, int], None] | None = None,
+                 on_documents: Callable[[DataFrame, int], None] | None = None) -> None:
         self.out = out
         self.models = models
         self.lexicon = lexicon.persist()
@@ -228,6 +235,8 @@ class EnrichJob:
         self.label_seconds = label_seconds
         self.threshold = threshold
         self.on_retrain = on_retrain
+        self.on_weights = on_weights
+        self.on_documents = on_documents
         self._loaded: dict[str, PipelineModel] = {}
 
     def check_ready(self, spark: SparkSession) -> None:
@@ -271,6 +280,10 @@ class EnrichJob:
             docstore.upsert(docs, f"{self.out}/documents", epoch_id)
             weights = docs.select("*", F.explode("topic_distribution").alias("key", "value"))
             rollup.publish_weights(weights, f"{self.out}/topic_weights", epoch_id)
+            if self.on_weights is not None:
+                self.on_weights(rollup.weight_messages(weights), epoch_id)
+            if self.on_documents is not None:
+                self.on_documents(P.latest_per_key(docs, ["id_str"]), epoch_id)
             if due and self.on_retrain is not None:
                 self.on_retrain(epoch_id, total)
         finally:

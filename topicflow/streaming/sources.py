@@ -25,7 +25,7 @@ def from_kafka(df: DataFrame) -> DataFrame:
     keeps its id. ``arrival_ts`` is the broker timestamp.
     """
     return df.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) | F.col("offset")).alias("msg_id"),
+        F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS).bitwiseOR(F.col("offset")).alias("msg_id"),
         F.col("partition").cast("int").alias("feed_partition"),
         F.col("offset").alias("feed_offset"),
         F.col("timestamp").alias("arrival_ts"),
