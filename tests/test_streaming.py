@@ -203,3 +203,20 @@ def test_deleted_posts_leave_the_store_and_the_archive(spark, tmp_path):
     jobs.purge(spark, out, purged)
     assert [r.id_str for r in jobs.read_documents(spark, out).collect()] == ["300"]
     assert sorted(r.msg_id for r in archive.read_archive(spark, purged).collect()) == [3, 4, 6, 7, 8, 9, 10, 11]
+
+
+def test_a_feed_without_posts_gives_no_rows(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lexicon = spark.createDataFrame([("good", 0.5, 0.5)], "word string, polarity double, subjectivity double")
+    modifiers = spark.createDataFrame([("very", "intensifier", 1.5)], "word string, kind string, factor double")
+    _land(spark, landing, [(1, 0, 1, T0, json.dumps({"delete": {"status": {"id_str": "100"}}})), (2, 0, 2, T0, "noise")])
+    for query in (
+        jobs.parse_job(read_feed_files(spark, landing), out, str(tmp_path / "c1")),
+        jobs.purging_store_job(read_feed_files(spark, landing), out, str(tmp_path / "c2"), lexicon, modifiers),
+    ):
+        query.processAllAvailable()
+        query.stop()
+    jobs.purge(spark, out, f"{out}/purged")
+    assert jobs.read_parsed(spark, out).count() == jobs.read_undeleted_documents(spark, out).count() == 0
+    assert [r.reason for r in jobs.read_rejects(spark, out).collect()] == ["not_json"]
+    assert rollup.read_rollup(spark, f"{out}/never written").count() == 0

@@ -20,6 +20,7 @@ from topicflow.functions import time as T
 from topicflow.operators import posts as P
 from topicflow.operators import rollups as R
 from topicflow.operators.sentiment import score_sentiment
+from topicflow.session import state_on_disk
 from topicflow.sources import docstore
 
 # The processor runs inside tasks, which need no installed copy of this package.
@@ -28,8 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FIELDS = "text string, timestamp_ms bigint, created_at string, lang string, screen_name string, time_zone string"
 NAMES = [field.split()[0] for field in FIELDS.split(", ")]
 CHANGES = f"batch_start timestamp, id_str string, change string, {FIELDS}, polarity double, subjectivity double"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class FollowPosts(StatefulProcessor):
@@ -113,14 +112,9 @@ def change_log_job(feed: DataFrame, path: str, checkpoint: str, lexicon: DataFra
         finally:
             rows.unpersist()
 
-    conf = feed.sparkSession.conf
-    before = conf.get(PROVIDER)
-    conf.set(PROVIDER, ON_DISK)  # this kind of state needs it; a query keeps what was set when it started
-    try:
-        changes = post_changes(feed).writeStream.outputMode("append").foreachBatch(write)
+    changes = post_changes(feed).writeStream.outputMode("append").foreachBatch(write)
+    with state_on_disk(feed.sparkSession):
         return changes.option("checkpointLocation", checkpoint).queryName("changes").start()
-    finally:
-        conf.set(PROVIDER, before)
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:

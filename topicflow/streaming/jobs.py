@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from topicflow import schemas
 from topicflow.functions import time as T
 from topicflow.operators import posts as P
 from topicflow.operators import rollups as R
@@ -34,6 +35,11 @@ from topicflow.streaming import rollup
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EPOCH = docstore.BATCH_COLUMN
+REJECTS = "msg_id bigint, arrival_ts timestamp, reason string, value string"
+DOCUMENTS = (
+    "msg_id bigint, arrival_ts timestamp, id_str string, text string, timestamp_ms bigint, created_at string, lang string, "
+    "screen_name string, time_zone string, polarity double, subjectivity double, topic_distribution map<string,double>, model_version string"
+)
 
 
 def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
@@ -105,12 +111,12 @@ def parse_job(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
     """The parse job's posts: one row per msg_id (the parsed post schema)."""
-    rows = docstore.read_all(spark, f"{out}/posts").drop(EPOCH)
+    rows = docstore.read_all(spark, f"{out}/posts", schemas.PARSED_POST).drop(EPOCH)
     return P.records(rows)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return P.records(docstore.read_all(spark, f"{out}/rejects").drop(EPOCH))
+    return P.records(docstore.read_all(spark, f"{out}/rejects", REJECTS).drop(EPOCH))
 
 
 # --- running count and retrain signal -------------------------------------------
@@ -171,8 +177,11 @@ def store_job(feed: DataFrame, out: str, checkpoint: str, lexicon: DataFrame, mo
 
 
 def read_documents(spark: SparkSession, out: str) -> DataFrame:
-    """The document store: the latest delivery per id_str by (arrival_ts, msg_id)."""
-    return docstore.read_latest(spark, f"{out}/documents", ["id_str"])
+    """The document store: the latest delivery per id_str by (arrival_ts, msg_id).
+
+    Posts that were stored without topics have null in those columns.
+    """
+    return docstore.read_latest(spark, f"{out}/documents", ["id_str"], schema=DOCUMENTS)
 
 
 DELETED_SCHEMA = "id_str string, batch_id bigint"
@@ -200,7 +209,7 @@ def read_deleted(spark: SparkSession, out: str) -> DataFrame:
 def purge(spark: SparkSession, out: str, archive_target: str) -> None:
     """Take deleted posts out of the document store's files and out of the archive."""
     deleted = read_deleted(spark, out)
-    docstore.compact(spark, f"{out}/documents", ["id_str"], without=deleted)
+    docstore.compact(spark, f"{out}/documents", ["id_str"], schema=DOCUMENTS, without=deleted)
     archive.purge(spark, f"{out}/archive", deleted, archive_target)
 
 
