@@ -63,3 +63,12 @@ def test_groups_of_documents(documents, odd_documents):
     assert simhash.near_duplicates(odd_documents).count() == odd_documents.count()
     assert {r.component_id for r in simhash.near_duplicates(odd_documents.filter("doc_id < 4")).collect()} == {1}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_any_number_can_be_an_id(documents):
+    text = " ".join(f"word{i}" for i in range(300))
+    docs = documents((2**63 - 1, text), (2**62, text + " more"), (6 * 10**18, "alone"), (-5, "below zero"), (7, "one text"), (7, "an unlike one"))
+    found = sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect())
+    assert found == [(-5, -5), (7, 7), (7, 7), (2**62, 2**62), (6 * 10**18, 6 * 10**18), (2**63 - 1, 2**62)]
+    kept = sorted((r.doc_id, r.text[:8]) for r in simhash.without_near_duplicates(docs).collect())
+    assert kept == [(-5, "below ze"), (7, "an unlik"), (7, "one text"), (2**62, "word0 wo"), (6 * 10**18, "alone")]

@@ -15,7 +15,6 @@ from topicflow.llm.storage import checkpointed
 
 SEED = 42
 HALF_BITS = 31
-NO_ID = 1 << 62
 
 
 def fingerprint(text: bytes, words: int = 3) -> int:
@@ -39,27 +38,20 @@ def fingerprint(text: bytes, words: int = 3) -> int:
     return int(np.packbits(2 * votes > count, bitorder="little").view("<i8")[0])
 
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """Give documents without an id a stand-in above all real ids (below 2**62), made from the text."""
-    stand_in = F.xxhash64("text").bitwiseOR(F.lit(NO_ID)).bitwiseAND(F.lit((1 << 63) - 1))
-    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), stand_in))
-
-
-def real_id(column: str) -> Column:
-    """An id as given: null in place of a stand-in."""
-    return F.when(F.col(column) < NO_ID, F.col(column)).alias(column)
-
-
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every whole text; a null text counts as empty."""
+    """``doc_id``, ``content`` (a hash of the text) and ``fingerprint`` (long) of every whole text.
+
+    A null text counts as empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             found = pa.array([fingerprint(t or b"", words) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), found], ["doc_id", "content", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    return rows.mapInArrow(run, "doc_id long, content long, fingerprint long")
 
 
 def anchors(half: Column) -> tuple[Column, Column]:
@@ -112,12 +104,17 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, words: int, distance: int) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``, with stand-ins for missing ids."""
+    """``doc_id``, ``fingerprint`` and ``first``: the row of the group with the smallest id.
+
+    Fingerprints are the nodes of the link graph, so ids can be any numbers or missing.
+    """
     prints = checkpointed(fingerprints(docs, words))
-    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(fingerprint_links(nodes, distance))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(named, "fingerprint")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    nodes = checkpointed(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(row).alias("first")))
+    groups = connected_components(fingerprint_links(nodes.select("node", F.col("node").alias("fingerprint")), distance))
+    named = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component_id", "node"))
+    first = named.groupBy("group").agg(F.min("first").alias("first"))
+    return prints.join(named.select(F.col("node").alias("fingerprint"), "group").join(first, "group"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
@@ -125,18 +122,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
 
     Columns: ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
     smallest doc_id reachable over links, the document's own included. Documents with equal
-    fingerprints are one node of the link graph, however many they are. Rows that share a
-    doc_id count as one document. A null text is an empty one. Documents without an id take
-    part; where nobody in a group has one, the component_id is null.
+    fingerprints are one node of the link graph, however many they are. Texts that share a
+    doc_id are documents of their own. A null text is an empty one. Documents without an id
+    take part; where nobody in a group has one, the component_id is null.
     """
-    found = _grouped(with_key(docs), words, distance)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return found.select(real_id("doc_id"), digits, real_id("component_id"))
+    return _grouped(docs, words, distance).select("doc_id", digits, F.col("first.doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id; all columns stay."""
-    keyed = with_key(docs)
-    first = _grouped(keyed, words, distance).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.withColumn("doc_id", real_id("doc_id")).select(docs.columns)
+    """``docs`` with one row of each group, one with the smallest id; all columns stay."""
+    first = _grouped(docs, words, distance).select(F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("kept")).distinct()
+    rows = docs.select(F.struct("*").alias("row")).withColumns({"id": F.col("row.doc_id").cast("long"), "content": F.xxhash64("row.text")})
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("kept")), "left_semi")
+    return kept.dropDuplicates(["id", "content"]).select("row.*")
