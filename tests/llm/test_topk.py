@@ -33,6 +33,15 @@ def test_equals_brute_force_over_several_blocks(spark, monkeypatch):
     assert search(spark, rows, 5) == brute_force(rows, range(0, 360, 10), 5)
 
 
+def test_components_of_any_size(spark):
+    draw = random.Random(4)
+    rows = [(i, [draw.uniform(-1, 1) * 10 ** draw.choice([0, 5, 6]) for _ in range(8)]) for i in range(60)]
+    assert search(spark, rows, 5) == brute_force(rows, range(0, 60, 10), 5)
+    # These products pass 64 bits on the way to a small sum.
+    rows = [(10, [2.0**40, 2.0**40, 1.0]), (1, [2.0**30, -2.0**30, 1.0]), (2, [2.0**30, -2.0**30, 2.0])]
+    assert search(spark, rows, 5) == brute_force(rows, [10], 5)
+
+
 def test_few_rows_ties_and_repeats(spark):
     rows = [(10, [1.0]), (3, [1.0]), (2, [1.0]), (2, [1.0])]
     assert search(spark, rows, 5) == {(10, 1, 2, 65536), (10, 2, 3, 65536)}

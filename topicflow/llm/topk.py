@@ -10,21 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CANDIDATES_PER_BLOCK = 8_192
-QUERIES_PER_BLOCK = 1_024
+QUERIES_PER_BLOCK = 8_192
 QUERIES_AT_ONCE = 64
-LARGEST_WEIGHT = 1 << 24
+LARGEST = (1 << 63) - 1
 
 
 def sparse(vector: Column, scale: int = 256) -> Column:
     """The non-zero terms of a dense vector, each component x becoming floor(scale * x).
 
-    Null for a vector that is null or has a null or non-finite component. Weights are held
-    within 2**24 either way, so that scores of up to 2**15 terms are exact.
+    Null for a vector that is null or has a null or non-finite component. A weight beyond a
+    64-bit integer becomes the nearest one.
     """
-    bound = float(LARGEST_WEIGHT)
     usable = vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     terms = F.transform(vector, lambda x, i: F.struct(
-        i.alias("term"), F.floor(F.least(F.greatest(x.cast("double") * scale, F.lit(-bound)), F.lit(bound))).cast("int").alias("weight"),
+        i.alias("term"), F.floor(x.cast("double") * scale).alias("weight"),
     ))
     return F.when(usable, F.filter(terms, lambda t: t["weight"] != 0))
 
@@ -33,9 +32,12 @@ def accumulate(queries: list[tuple[np.ndarray, np.ndarray]], postings: dict[int,
     """Scores of some queries against a block of ``size`` rows, one term after the other.
 
     ``postings`` has the rows and weights of each term. Each query scatters its weight times
-    theirs into its row of the dense score array.
+    theirs into its row of the dense score array. Where 64 bits might not hold a sum, it is
+    added up in integers of any size; a score beyond 64 bits then becomes the nearest one.
     """
-    scores = np.zeros((len(queries), size), np.int64)
+    most = max((_size(w) * len(w) for _, w in queries), default=0) * max((_size(w) for _, w in postings.values()), default=0)
+    wide = most > LARGEST
+    scores = np.zeros((len(queries), size), object if wide else np.int64)
     by_term: dict[int, list[tuple[int, int]]] = {}
     for q, (terms, weights) in enumerate(queries):
         for term, weight in zip(terms.tolist(), weights.tolist()):
@@ -43,10 +45,16 @@ def accumulate(queries: list[tuple[np.ndarray, np.ndarray]], postings: dict[int,
     for term, uses in by_term.items():
         if term in postings:
             rows, weights = postings[term]
+            weights = weights.astype(scores.dtype, copy=False)
             everywhere = len(rows) == size  # a full list needs no scattering
             for q, weight in uses:
                 scores[q, slice(None) if everywhere else rows] += weight * weights
-    return scores
+    return np.clip(scores, -LARGEST - 1, LARGEST).astype(np.int64) if wide else scores
+
+
+def _size(weights: np.ndarray) -> int:
+    """The largest weight, whatever its sign."""
+    return max(int(weights.max()), -int(weights.min())) if len(weights) else 0
 
 
 def best(scores: np.ndarray, k: int) -> np.ndarray:
