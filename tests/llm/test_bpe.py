@@ -15,6 +15,12 @@ def test_chunked_texts_encode_like_whole_ones(documents):
         assert bytes(found[doc_id].decoded) == text.encode()
 
 
+def test_chunks_of_a_text_without_spaces_are_hardly_longer_than_it():
+    text = "x" * 40_000 + " end"
+    found = list(bpe.chunks(text, size=500, overlap=20))
+    assert found[0] == (0, text[:40_000]) and sum(len(part) for _, part in found) <= 2 * len(text)
+
+
 def test_odd_documents(odd_documents):
     found = bpe.decode(bpe.encode(odd_documents)).collect()
     texts = [(r.doc_id, (r.text or "").encode()) for r in odd_documents.collect()]

@@ -10,7 +10,6 @@ from topicflow.llm.vocabulary import packed
 def check(docs, window):
     """Every token lies in one piece, sequences have no gaps, and pieces hold the document's ids."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(docs, window).collect()
     expected = []
     for doc in docs.collect():
@@ -37,6 +36,10 @@ def test_packs_tightly(documents):
     assert tokens / (128 * sequences) > 0.98
 
 
+def test_end_string_in_a_text_is_one_token(documents):
+    check(documents((1, "hello <|endoftext|> there"), (2, "<|endoftext|><|endoftext|> \n"), (3, "<|endoftext")), 4)
+
+
 def test_odd_documents(odd_documents):
     check(odd_documents, 2048)
     assert packing.pack(odd_documents.limit(0)).count() == 0

@@ -24,11 +24,12 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
 
 
 def chunks(text: str, size: int = CHUNK, overlap: int = OVERLAP) -> Iterator[tuple[int, str]]:
-    """Cut a text every ``size`` characters; each chunk runs on into the next one.
+    """Cut a text every ``size`` characters or later; each chunk runs on into the next one.
 
     It ends where a word ends, at least ``overlap`` characters after the next chunk's start.
     No piece of the split pattern reaches over the end of a word into white space, so both
-    chunks have a piece boundary there at the latest.
+    chunks have a piece boundary there at the latest. A long stretch without white space stays
+    in one chunk, so all chunks together are hardly longer than the text.
     """
     start = 0
     while True:
@@ -37,7 +38,7 @@ def chunks(text: str, size: int = CHUNK, overlap: int = OVERLAP) -> Iterator[tup
             yield start, text[start:]
             return
         yield start, text[start:found.end()]
-        start += size
+        start = max(start + size, found.end() - overlap)
 
 
 def stitch(parts: list[tuple[int, np.ndarray, np.ndarray, bytes]]) -> bytes:

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicflow.llm.bpe import small
 from topicflow.llm.vocabulary import encoding, packed, read_ranks
 
 WINDOW = 2048
@@ -81,16 +82,16 @@ def tokenized_pieces(docs: DataFrame, window: int = WINDOW, ranks: bytes | None
     Columns: ``doc_id``, ``start`` (ids of the document before the piece), ``length``,
     ``ids`` (the piece's ids as little-endian unsigned 32-bit integers) and ``doc_tokens`` (of
     the document, end included). A null text is an empty one, so each document has at least
-    its end token.
+    its end token. The vocabulary's end string in a text is one token, as in other tokenizers.
     """
     ranks = ranks or read_ranks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = packed([*encoder.encode_ordinary(text or ""), END_OF_TEXT])
+                ids = packed([*encoder.encode(text or "", allowed_special="all"), END_OF_TEXT])
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start:4 * (start + window)]

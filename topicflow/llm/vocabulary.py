@@ -11,6 +11,7 @@ import tiktoken
 # How the vocabulary splits a text into the pieces that it encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+END_STRING = "<|endoftext|>"  # its id follows those of all other tokens
 
 # Unicode white space as the split pattern sees it (Python's own \s holds four more).
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -23,9 +24,9 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder of a rank file. It has no special tokens: their strings are plain text."""
+    """The encoder of a rank file. Only ``encode`` with special tokens allowed knows END_STRING; else it is plain text."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={END_STRING: len(merges)})
 
 
 def packed(ids: list[int]) -> bytes:
