@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from topicflow.llm import pii
 
@@ -79,3 +80,21 @@ def test_words_far_from_the_value(documents):
 def test_replaces_overlapping_spans_once(documents):
     docs = documents((1, "call +4111 1111 1111 1111 or 🙂 1.1.1.1!"))
     assert pii.without_personal_data(docs).first().text == "call +[CARD] or 🙂 [IP]!"
+
+
+def test_texts_with_thousands_of_values(documents):
+    # Made-up addresses, some of them across the places where long texts are cut.
+    text = "".join(f"é{k} mail{k}@example.org, {'x' * (k % 1500 if k % 97 == 0 else 1)} " for k in range(20_000))
+    began = time.monotonic()
+    clean = pii.without_personal_data(documents((1, text))).first().text
+    assert clean == re.sub(r"mail\d+@example\.org", "[EMAIL]", text)
+    assert time.monotonic() - began < 30
+
+
+def test_keeps_columns_of_any_name(documents):
+    docs = documents((1, "write to ann@example.org"), (2, None)).selectExpr(
+        "*", "'a' as base", "'b' as terms", "'c' as text_hash", "'d' as held", "'e' as row", "'f' as _hash", "'g' as _base",
+    )
+    clean = pii.without_personal_data(docs)
+    assert clean.columns == docs.columns
+    assert sorted(map(tuple, clean.collect())) == [(1, "write to [EMAIL]", None, "x", *"abcdefg"), (2, None, None, "x", *"abcdefg")]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.spans import SPANS, by_start, count_of, described, find_spans, replaced
+from topicflow.llm.spans import SPANS, apart_from, between, count_of, described, find_spans, in_stretches, replaced
 from topicflow.llm.storage import saved
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -72,17 +72,21 @@ def _words(text: Column) -> Column:
 
 def surrounded_values(docs: DataFrame) -> DataFrame:
     """Each value and the text on both ``sides`` of it: also doc_id, text_hash."""
-    values = _text(docs).withColumn("span", F.explode(formal_spans(F.col("text"))))
-    start, end = F.col("span.start"), F.col("span.end")
-    begin = F.greatest(start - CONTEXT, F.lit(0))
-    return values.select(
-        "doc_id", "text_hash",
-        F.xxhash64("span.kind", F.substring("text", start + 1, end - start)).alias("value"),
-        F.array(
-            F.struct(begin.alias("at"), F.substring("text", begin + 1, start - begin).alias("part")),
-            F.struct(end.alias("at"), F.substring("text", end + 1, F.lit(CONTEXT)).alias("part")),
-        ).alias("sides"),
-    )
+    def described_value(stretches: Column, span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        begin = F.greatest(start - CONTEXT, F.lit(0))
+        return F.struct(
+            F.xxhash64(span["kind"], between(stretches, start, end)).alias("value"),
+            F.array(
+                F.struct(begin.alias("at"), between(stretches, begin, start).alias("part")),
+                F.struct(end.alias("at"), between(stretches, end, end + CONTEXT).alias("part")),
+            ).alias("sides"),
+        )
+
+    found = F.transform(F.array(formal_spans(F.col("text"))), lambda spans: F.when(F.size(spans) > 0, in_stretches(
+        F.col("text"), lambda stretches: F.transform(spans, lambda span: described_value(stretches, span)),
+    )))
+    return _text(docs).select("doc_id", "text_hash", F.explode(F.get(found, F.lit(0))).alias("found")).select("doc_id", "text_hash", "found.*")
 
 
 def neighbours(values: DataFrame) -> DataFrame:
@@ -135,15 +139,14 @@ def texts_with_terms(docs: DataFrame, **limits: float) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, **limits: float) -> DataFrame:
-    """``docs`` plus ``_base`` and ``_terms``, the spans of both sorts; words inside a value are part of it."""
-    held = texts_with_terms(docs, **limits).select(F.col("text_hash").alias("_hash"), F.col("terms").alias("_held"))
-    text = F.coalesce(docs["text"], F.lit(""))
-    found = find_spans(text, WORD, TERM, lambda m: F.array_contains("_held", F.lower(m)))
-    outside = F.filter(found, lambda t: ~F.exists("_base", lambda b: (b["start"] <= t["start"]) & (t["end"] <= b["end"])))
+    """Each whole ``row`` of ``docs`` with ``base`` and ``terms``, the spans of both sorts; words inside a value are part of it."""
+    held = texts_with_terms(docs, **limits).select("text_hash", F.col("terms").alias("held"))
+    text = F.coalesce("row.text", F.lit(""))
+    found = find_spans(text, WORD, TERM, lambda m: F.array_contains("held", F.lower(m)))
     return (
-        docs.withColumns({"_base": formal_spans(text)})
-        .join(held, F.xxhash64(text) == F.col("_hash"), "left")
-        .withColumn("_terms", F.when(F.col("_held").isNull(), F.array().cast(SPANS)).otherwise(outside))
+        docs.select(F.struct("*").alias("row")).withColumns({"base": formal_spans(text), "text_hash": F.xxhash64(text)})
+        .join(held, "text_hash", "left")
+        .withColumn("terms", F.when(F.col("held").isNull(), F.array().cast(SPANS)).otherwise(apart_from(found, F.col("base"), inside=True)))
     )
 
 
@@ -157,9 +160,9 @@ def find_personal_data(docs: DataFrame, **limits: float) -> DataFrame:
     """
     found = _with_spans(docs.select("doc_id", "text"), **limits)
     return found.select(
-        "doc_id", *(count_of(F.col("_base"), k).alias(f"n_{KINDS[k]}") for k in range(TERM)),
-        F.sha2(described(F.col("_base"), KINDS), 256).alias("base_sha256"),
-        described(F.concat("_base", "_terms"), KINDS).alias("spans"),
+        "row.doc_id", *(count_of(F.col("base"), k).alias(f"n_{KINDS[k]}") for k in range(TERM)),
+        F.sha2(described(F.col("base"), KINDS), 256).alias("base_sha256"),
+        described(F.concat("base", "terms"), KINDS).alias("spans"),
     )
 
 
@@ -168,8 +171,9 @@ def without_personal_data(docs: DataFrame, **limits: float) -> DataFrame:
 
     If there is a column ``n_chars``, it gets the new length.
     """
-    found = _with_spans(docs, **limits)
-    clean = found.withColumn("text", F.when(F.col("text").isNotNull(), replaced(F.col("text"), F.concat("_base", "_terms"), MARKS)))
+    text = F.col("row.text")
+    clean = F.when(text.isNotNull(), replaced(text, F.concat("base", "terms"), MARKS))
+    found = _with_spans(docs, **limits).select(F.col("row").withField("text", clean).alias("row")).select("row.*")
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found

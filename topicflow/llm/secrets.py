@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.spans import by_start, count_of, described, find_spans
+from topicflow.llm.spans import apart_from, by_start, count_of, described, find_spans
 
 KINDS = ["assign", "access", "hex", "entropy"]
 ENTROPY = KINDS.index("entropy")
@@ -98,7 +98,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", formal_spans(text).alias("base"), find_spans(text, CANDIDATE, ENTROPY, looks_random).alias("random"))
-    added = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    added = apart_from(F.col("random"), F.col("base"))
     return found.select(
         "doc_id", *(count_of(F.col("base"), k).alias(f"n_{KINDS[k]}") for k in range(ENTROPY)),
         F.sha2(described(F.col("base"), KINDS), 256).alias("base_sha256"),
