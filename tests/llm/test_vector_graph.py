@@ -45,6 +45,39 @@ def test_finds_what_brute_force_finds(spark, monkeypatch, largest):
     assert sum(found[i][1] == expected[i][1] for i in expected) >= 0.97 * len(expected)
 
 
+def links_found(spark, rows):
+    """The share of brute-force links that the search finds; it must find no others."""
+    expected = brute_force(rows)
+    found = {r.id: r.n_links for r in vector_graph.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    assert all(found[i] <= expected[i][0] for i in expected)
+    return sum(found.values()) / sum(n for n, _ in expected.values())
+
+
+def test_finds_links_over_hundreds_of_regions(spark, monkeypatch):
+    for name, value in {"REGION": 40, "SHARD": 80}.items():
+        monkeypatch.setattr(vector_graph, name, value)
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(3_000, 64))
+    vectors = np.concatenate([vectors, vectors + draw.normal(scale=0.37, size=vectors.shape)])
+    assert links_found(spark, [(i, 0, v.tolist()) for i, v in enumerate(vectors)]) >= 0.95
+
+
+def test_close_vectors_are_searched_in_bounded_groups(spark, monkeypatch):
+    for name, value in {"REGION": 200, "SHARD": 80, "LARGEST_REGION": 200}.items():
+        monkeypatch.setattr(vector_graph, name, value)
+    search = vector_graph.region_links
+
+    def bounded(members, searching, least):
+        assert max(len(members), len(searching)) < 300
+        return search(members, searching, least)
+
+    monkeypatch.setattr(vector_graph, "region_links", bounded)
+    draw = np.random.default_rng(6)
+    vectors = 2.0 + draw.normal(size=(1_000, 32))  # all cosines are about 0.8
+    vectors = np.concatenate([vectors, vectors[:500] + draw.normal(scale=0.3, size=(500, 32))])
+    assert links_found(spark, [(i, 0, v.tolist()) for i, v in enumerate(vectors)]) >= 0.95
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, 0, [1.0, 0.0]), (2, 0, [2.0, 0.1]), (2, 0, [2.0, 0.1]), (3, None, [1.0, 0.0]), (4, 0, None), (5, 0, [0.0, 0.0]),

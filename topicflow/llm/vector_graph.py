@@ -1,7 +1,9 @@
 """Near-duplicate vectors, found by range search in robust-pruned proximity graphs.
 
 The vectors of a label are dealt to overlapping regions around sampled centres, and each
-region is searched on its own. Inside it, vectors are dealt to overlapping shards once more.
+region is searched on its own. How many regions hold a vector is measured: sampled vectors are
+compared with all others of their label, to see how many regions near ones must be in to meet.
+Inside a region, vectors are dealt to overlapping shards once more.
 In each shard every vector is tied to a few near ones, leaving out those that a kept neighbour
 already leads to; then the lists that a vector got in its shards are united. Searches start at
 the shards' medoids, walk towards their vector, and widen where they meet vectors in range. An
@@ -22,9 +24,11 @@ from topicflow.llm.components import connected_components
 from topicflow.llm.storage import checkpointed
 
 REGION = 3_000      # vectors meant for a region, overlap included
-LARGEST_REGION = 4_000  # beyond, a region is split by hash, and searched in every part
+LARGEST_REGION = 4_000  # beyond, members and searches of a region are split by hash, and each two parts meet
 CENTRES = 4_096     # sampled centres of regions, for all labels together
-OVERLAP = 2         # regions and shards that hold each vector
+OVERLAP = 2         # shards that hold each vector, and regions at least
+MOST_REGIONS = 12   # that hold a vector
+SAMPLED = 512       # vectors compared with all others of their label
 APART = 0.7         # centres have a smaller cosine than this
 SHARD = 400         # vectors meant for a shard
 CANDIDATES = 48     # nearest vectors considered as neighbours
@@ -52,10 +56,11 @@ def unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The OVERLAP centres nearest to each row."""
-    count = min(OVERLAP, len(centres))
-    return np.argpartition(-(rows @ centres.T), count - 1, axis=1)[:, :count]
+def nearest(rows: np.ndarray, centres: np.ndarray, most: int = OVERLAP) -> np.ndarray:
+    """The ``most`` centres nearest to each row, the nearest first."""
+    near, count = -(rows @ centres.T), min(most, len(centres))
+    found = np.argpartition(near, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(found, np.argsort(np.take_along_axis(near, found, 1), axis=1), 1)
 
 
 def apart(rows: np.ndarray) -> np.ndarray:
@@ -162,7 +167,7 @@ def region_links(members: np.ndarray, searching: np.ndarray, least: float) -> It
 
 
 def _regions(vectors: DataFrame) -> DataFrame:
-    """Adds ``regions``, the numbers of the regions of its label that hold a vector."""
+    """Adds ``regions``, the regions of its label nearest to a vector, up to MOST_REGIONS; all in one have region 0."""
     sizes = vectors.groupBy("label", "width").agg(F.count("*").alias("size"))
     sample = vectors.select("width", "vector").orderBy(F.xxhash64("id"), "id").limit(CENTRES).toArrow()
     centres = {
@@ -177,7 +182,7 @@ def _regions(vectors: DataFrame) -> DataFrame:
                 own = [k for k, key in enumerate(keys) if key == (width, size)]
                 near = centres.get(width, [])[:math.ceil(size * OVERLAP / REGION)]
                 if len(near) > OVERLAP:
-                    for k, found in zip(own, nearest(unit(batch.column("vector").take(own)), near).tolist()):
+                    for k, found in zip(own, nearest(unit(batch.column("vector").take(own)), near, MOST_REGIONS).tolist()):
                         regions[k] = found
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(regions, pa.list_(pa.int32()))], [*batch.schema.names, "regions"])
 
@@ -185,6 +190,57 @@ def _regions(vectors: DataFrame) -> DataFrame:
     return sized.mapInArrow(run, sized.withColumn("regions", F.array(F.lit(0))).schema)
 
 
+def regions_to_meet(held: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many of their nearest regions two vectors must both be in to share one; beyond all, one more."""
+    most = held.shape[-1]
+    rank = np.maximum(np.arange(most)[:, None], np.arange(most)) + 1
+    return np.where(held[..., :, None] == others[..., None, :], rank, most + 1).min((-2, -1))
+
+
+def _overlap(placed: DataFrame, least: float) -> int:
+    """The number of regions that lets RECALL of the sampled vectors' links meet.
+
+    Every sampled vector is compared with all vectors of its label. Only counts come back, and
+    each sampled vector has the same say, however many links it has.
+    """
+    columns = ["id", "label", "width", "vector", "regions"]
+    several = placed.filter(F.size("regions") > OVERLAP).select(columns)
+    sample = several.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(SAMPLED).toArrow()
+    if not sample.num_rows:
+        return OVERLAP
+    asked: dict[tuple, list[int]] = {}
+    for k, key in enumerate(zip(sample["label"].to_pylist(), sample["width"].to_pylist())):
+        asked.setdefault(key, []).append(k)
+    asked = {key: (np.array(own), unit(sample["vector"].take(own)), sample["regions"].take(own).to_pylist()) for key, own in asked.items()}
+    ids = sample["id"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(ids), MOST_REGIONS + 2), np.int64)
+        for batch in batches:
+            keys = list(zip(batch.column("label").to_pylist(), batch.column("width").to_pylist()))
+            for key in set(keys) & asked.keys():
+                own = np.array([k for k, other in enumerate(keys) if other == key])
+                places, queries, held = asked[key]
+                some = batch.take(pa.array(own))
+                other = np.array(some.column("regions").to_pylist())
+                query, row = np.nonzero((queries @ unit(some.column("vector")).T >= least) & (ids[places][:, None] != some.column("id").to_numpy()))
+                for begin in range(0, len(query), 10_000):
+                    q, r = query[begin:begin + 10_000], row[begin:begin + 10_000]
+                    np.add.at(counts, (places[q], regions_to_meet(np.array(held)[q], other[r])), 1)
+        query, regions = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(regions), pa.array(counts[query, regions])], ["query", "regions", "links"])
+
+    found = several.mapInArrow(run, "query long, regions long, links long").groupBy("query", "regions").agg(F.sum("links")).collect()
+    shares = np.zeros((len(ids), MOST_REGIONS + 2))
+    for query, regions, links in found:
+        shares[query, regions] = links
+    shares = shares[shares.any(1)]
+    if not len(shares):
+        return OVERLAP
+    met = (shares / shares.sum(1, keepdims=True)).mean(0).cumsum()
+    return min(max(OVERLAP, int((met < RECALL).sum())), MOST_REGIONS)
+
+
 def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
     """Link vectors of one label whose cosine is ``least`` or more: one row per row of ``rows``.
 
@@ -202,23 +258,30 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
         linked.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("width", F.size("vector"))
     )
-    placed = checkpointed(_regions(distinct).withColumn("region", F.explode("regions")))
+    near = checkpointed(_regions(distinct))
+    overlap = _overlap(near, least)
+    placed = near.withColumn("regions", F.slice("regions", 1, overlap)).withColumn("region", F.explode("regions"))
     parts = placed.groupBy("label", "width", "region").agg(F.ceil(F.count("*") / LARGEST_REGION).cast("int").alias("parts"))
+    # A group has one part of a region's members and one of its searches, so its size is bounded.
+    own, every = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    pairs = F.array_union(
+        F.transform(every, lambda other: F.struct(own.alias("members"), other.alias("searches"))),
+        F.transform(every, lambda other: F.struct(other.alias("members"), own.alias("searches"))),
+    )
     dealt = (
-        placed.join(parts, ["label", "width", "region"])
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("member", F.pmod(F.xxhash64("id"), F.col("parts")) == F.col("part"))
+        placed.join(parts, ["label", "width", "region"]).withColumn("part", F.explode(pairs))
+        .withColumns({"member": F.col("part.members") == own, "searching": F.col("part.searches") == own})
     )
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         ids, copies, vectors = table["id"].to_numpy(), table["copies"].to_numpy(), unit(table["vector"])
-        member = np.nonzero(table["member"].to_numpy())[0]
+        member, searching = (np.nonzero(table[c].to_numpy())[0] for c in ("member", "searching"))
         region = table["region"][0].as_py()
-        held = np.array([r + [-1] * (OVERLAP - len(r)) for r in map(sorted, table["regions"].to_pylist())])
+        held = np.array([r + [-1] * (overlap - len(r)) for r in map(sorted, table["regions"].to_pylist())])
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for begin, found in region_links(vectors[member], vectors, least) if len(member) else ():
-            for query, row in enumerate(found, begin):
+        for begin, found in region_links(vectors[member], vectors[searching], least) if len(member) else ():
+            for query, row in zip(searching[begin:], found):
                 others = member[row]
                 others = others[others != query]
                 if len(others):
