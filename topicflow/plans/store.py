@@ -228,3 +228,31 @@ SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, lang,
        CAST(count(*) AS BIGINT) AS posts
 FROM ({SQL_DOCUMENTS}) d WHERE timestamp_ms IS NOT NULL GROUP BY 1, 2
 """
+
+
+def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, accounts and mean polarity per UTC event day, language and time zone, with all subtotals.
+
+    ``all_days``, ``all_langs`` and ``all_time_zones`` tell a subtotal over a column from posts
+    that lack its value. Posts are counted per account first, so the eightfold expansion into
+    subtotals sees one row per account and combination, not every post.
+    """
+    docs = document_rows(spark, root).filter(T.valid_ms("timestamp_ms").isNotNull())
+    per_account = docs.groupBy(F.to_date(T.hour_of("timestamp_ms")).alias("day"), "lang", "time_zone", "screen_name").agg(
+        F.count("*").alias("posts"), F.sum("polarity").alias("polarity"),
+    )
+    return per_account.cube("day", "lang", "time_zone").agg(
+        (F.grouping("day") == 1).alias("all_days"), (F.grouping("lang") == 1).alias("all_langs"),
+        (F.grouping("time_zone") == 1).alias("all_time_zones"), F.sum("posts").alias("posts"),
+        F.count_distinct("screen_name").alias("accounts"), (F.sum("polarity") / F.sum("posts")).alias("avg_polarity"),
+    )
+
+
+DASHBOARD_TOTALS_SQL = f"""
+SELECT day, lang, time_zone, grouping(day) = 1 AS all_days, grouping(lang) = 1 AS all_langs,
+       grouping(time_zone) = 1 AS all_time_zones, CAST(count(*) AS BIGINT) AS posts,
+       CAST(count(DISTINCT screen_name) AS BIGINT) AS accounts, avg(polarity) AS avg_polarity
+FROM (SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, lang, time_zone, screen_name, polarity
+      FROM ({SQL_DOCUMENTS}) d WHERE timestamp_ms IS NOT NULL) p
+GROUP BY CUBE (day, lang, time_zone)
+"""

@@ -21,7 +21,7 @@ from topicflow.functions.parsing import parse_long
 from topicflow.operators import rollups as R
 from topicflow.operators import text as X
 from topicflow.operators import topics as M
-from topicflow.plans.common import document_rows, latest_posts, text_posts
+from topicflow.plans.common import SQL_TEXT_POSTS, document_rows, latest_posts, text_posts
 from topicflow.plans.ingest import training_corpus, with_text
 from topicflow.plans.rollups import retrain_signal
 from topicflow.plans.text import custom_stop_words
@@ -350,3 +350,56 @@ def topic_coherence_by_version(spark: SparkSession, root: str, n: int = 10) -> D
     return terms.select(*topic).distinct().join(found, topic, "left").select(
         *topic, F.coalesce("pairs", F.lit(0)).alias("pairs"), "coherence"
     )
+
+
+def topic_example_posts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` stored posts that best match the top terms of each topic of the newest complete model.
+
+    Posts are ranked by BM25, which favours rare terms, repeated terms and short posts. Only
+    tokens that are a top term are counted per post; texts are fetched for the winners alone.
+    """
+    terms = describe_published_topics(spark, root, 10).select("model_version", "topic", F.col("term").alias("token"))
+    complete = tables.model_releases(spark, root).filter("complete").join(terms.select("model_version").distinct(), "model_version", "left_semi")
+    newest = complete.orderBy(F.desc("published_ts"), F.desc("model_version")).limit(1).select("model_version")
+    query = terms.join(newest, "model_version")
+    posts = latest_posts(spark, root)
+    lengths = posts.select("id_str", F.size(X.word_tokens("text")).alias("length")).filter("length > 0")
+    documents, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
+    wanted = query.select("token").distinct()
+    found = (
+        posts.select("id_str", X.word_tokens("text").alias("tokens"))
+        .select("id_str", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
+        .join(wanted, "token").groupBy("id_str", "length", "token").agg(F.count("*").alias("times"))
+    )
+    spread = found.groupBy("token").agg(F.count("*").alias("holders"))
+    rarity = F.log(1 + (F.lit(documents) - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    weight = 2.2 * F.col("times") / (F.col("times") + 0.3 + 0.9 * F.col("length") / F.lit(mean_length))
+    scored = found.join(query.join(spread, "token"), "token").groupBy("model_version", "topic", "id_str").agg(F.round(F.sum(rarity * weight), 6).alias("score"))
+    order = Window.partitionBy("topic").orderBy(F.desc("score"), "id_str")
+    best = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    return best.join(posts.select("id_str", "text"), "id_str").select("model_version", "topic", "rank", "id_str", "score", "text")
+
+
+TOPIC_EXAMPLE_POSTS_SQL = f"""
+WITH newest AS (
+  SELECT model_version FROM model_releases
+  WHERE complete AND model_version IN (SELECT model_version FROM model_terms)
+  ORDER BY published_ts DESC, model_version DESC LIMIT 1),
+q AS (
+  SELECT DISTINCT model_version, topic, term, weight FROM model_terms JOIN newest USING (model_version)
+  QUALIFY dense_rank() OVER (PARTITION BY topic ORDER BY weight DESC, term) <= 10),
+d AS (
+  SELECT id_str, text, regexp_extract_all(lower(text), '[a-z0-9_]+') AS toks FROM ({SQL_TEXT_POSTS}) t
+  WHERE id_str IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY arrival_ts DESC, msg_id DESC) = 1),
+s AS (SELECT count(*) AS n, avg(len(toks)) AS a FROM d WHERE len(toks) > 0),
+f AS (SELECT id_str, l, term, count(*) AS f
+      FROM (SELECT id_str, len(toks) AS l, unnest(toks) AS term FROM d) u GROUP BY ALL),
+h AS (SELECT term, count(*) AS h FROM f GROUP BY term),
+r AS (SELECT model_version, topic, id_str,
+             round(sum(ln(1 + (n - h + 0.5) / (h + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / a)), 6) AS score
+      FROM q JOIN f USING (term) JOIN h USING (term), s GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY score DESC, id_str) AS rank FROM r)
+SELECT model_version, topic, CAST(rank AS INTEGER) AS rank, id_str, score, text
+FROM o JOIN d USING (id_str) WHERE rank <= 10
+"""
