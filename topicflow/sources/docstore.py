@@ -27,17 +27,18 @@ BATCH_COLUMN = "batch_id"
 COMPACTIONS = "_compactions"
 
 
-def upsert(df: DataFrame, path: str, batch_id: int | Column) -> None:
+def upsert(df: DataFrame, path: str, batch_id: int | Column, by: Sequence[str] = ()) -> None:
     """Write ``df`` as batch ``batch_id`` of the store at ``path`` (replaces that batch).
 
-    ``batch_id`` may be a column, to load many batches in one job.
+    ``batch_id`` may be a column, to load many batches in one job. The columns ``by`` get folders
+    above those of the batches, so that readers can pass over them.
     """
     bid = batch_id if isinstance(batch_id, Column) else F.lit(int(batch_id))
     (
         df.withColumn(BATCH_COLUMN, bid.cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(*by, BATCH_COLUMN)
         .parquet(path)
     )
 
