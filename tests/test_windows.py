@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions import time as T
 from topicflow.operators import rollups as R
+from topicflow.sources import docstore
 from topicflow.streaming import jobs, windows
 from tests.oracle import rows_of_spark
 
@@ -83,3 +84,23 @@ def test_repeated_records_are_remembered_for_a_day(spark, tmp_path):
             query.stop()
     assert sorted(r.msg_id for r in spark.read.parquet(out).collect()) == list(range(300))
     assert held == 100
+
+
+def test_a_corrected_series_is_the_true_one(spark, tmp_path):
+    path, hours = str(tmp_path), [T0 + dt.timedelta(hours=n) for n in range(5)]
+
+    def series(*values):
+        return spark.createDataFrame([("topic_0", h, v) for h, v in zip(hours, values) if v is not None], windows.HOURLY)
+
+    def corrected(true):
+        return sorted((hours.index(r.hour), r.live_value, r.value) for r in windows.correct_hourly(spark, path, true).collect())
+
+    docstore.upsert(series(1.0, 2.0, 3.0, None, 0.0), path, 0)
+    docstore.upsert(series(1.5), path, 1)
+    true = series(1.5, 2.5, None, 0.0, 0.0)
+    assert corrected(true) == [(1, 2.0, 2.5), (2, 3.0, None), (3, None, 0.0)]
+    assert sorted(rows_of_spark(windows.read_hourly(spark, path).select("topic", "hour", "value"))) == sorted(rows_of_spark(true))
+    assert corrected(true) == []
+    assert corrected(series(9.0, 2.5, None, 0.0, 0.0)) == [(0, 1.5, 9.0)]
+    docstore.upsert(series(9.5, None, 4.0), path, 2)  # the stream goes on
+    assert {hours.index(r.hour): r.value for r in windows.read_hourly(spark, path).collect()} == {0: 9.5, 1: 2.5, 2: 4.0, 3: 0.0, 4: 0.0}

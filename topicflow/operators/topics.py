@@ -152,6 +152,25 @@ def weights_by_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     return scored.select(*posts.columns, F.concat(F.lit("topic_"), "topic").alias("key"), value.alias("value"))
 
 
+def continued_themes(versions: dict[str, dict[int, set[str]]]) -> list[tuple[str, str, str]]:
+    """(version, topic_i, theme) of every topic, from the top terms of each version's topics, oldest first.
+
+    A topic continues the theme of the topic of the version before that shares most terms with it.
+    The closest pairs are taken first (ties: lowest earlier number, then lowest later one), and
+    each topic is in one pair. A topic without a partner starts a theme that bears its name.
+    """
+    found, before, themes = [], {}, {}
+    for version, topics in versions.items():
+        partners: dict[int, int] = {}
+        for shared, earlier, later in sorted((-len(before[a] & topics[b]), a, b) for a in before for b in topics):
+            if shared and later not in partners and earlier not in partners.values():
+                partners[later] = earlier
+        themes = {t: themes[partners[t]] if t in partners else f"{version}/topic_{t}" for t in topics}
+        found += [(version, f"topic_{t}", theme) for t, theme in themes.items()]
+        before = topics
+    return found
+
+
 def to_enriched(scored: DataFrame, version: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The enriched-post projection: post fields, integer ``timestamp_ms``, sentiment,
     the topic map and the model version that scored it (feature columns dropped)."""

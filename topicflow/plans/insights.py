@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from topicflow.functions import time as T
 from topicflow.functions.parsing import parse_long
 from topicflow.functions.text import hashtags
+from topicflow.operators import influence as I
 from topicflow.operators import posts as P
 from topicflow.operators import text as X
 from topicflow.operators.tracking import track_matches
@@ -191,3 +192,24 @@ FROM (SELECT timestamp_ms, polarity,
       FROM ({SQL_DOCUMENTS}) d WHERE timestamp_ms IS NOT NULL) t
 GROUP BY 1, 2
 """
+
+
+def repost_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each account's posts spread, where reposts by influential accounts count more.
+
+    One row per account that reposts another or is reposted, with its reposts and the accounts
+    behind them.
+    """
+    links = I.repost_links(latest_posts(spark, root))
+    received = links.groupBy(F.col("target").alias("account")).agg(F.sum("reposts").alias("reposts"), F.count("*").alias("reposters"))
+    return I.influence(links).join(received, "account", "left").select(
+        F.col("account").alias("screen_name"), F.coalesce("reposts", F.lit(0)).alias("reposts"),
+        F.coalesce("reposters", F.lit(0)).alias("reposters"), "influence",
+    )
+
+
+REPOST_LINKS_SQL = f"""
+SELECT screen_name AS source, regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1) AS target, count(*) AS reposts
+FROM ({SQL_DOCUMENTS}) d
+WHERE screen_name <> '' AND target <> '' AND target <> screen_name GROUP BY 1, 2
+"""

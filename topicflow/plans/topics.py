@@ -21,7 +21,7 @@ from topicflow.functions.parsing import parse_long
 from topicflow.operators import rollups as R
 from topicflow.operators import text as X
 from topicflow.operators import topics as M
-from topicflow.plans.common import SQL_TEXT_POSTS, document_rows, latest_posts, text_posts
+from topicflow.plans.common import SQL_TEXT_POSTS, document_rows, latest_posts, sql_hour, sql_parse_long, text_posts
 from topicflow.plans.ingest import training_corpus, with_text
 from topicflow.plans.rollups import retrain_signal
 from topicflow.plans.text import custom_stop_words
@@ -403,3 +403,71 @@ o AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY score DESC, id_st
 SELECT model_version, topic, CAST(rank AS INTEGER) AS rank, id_str, score, text
 FROM o JOIN d USING (id_str) WHERE rank <= 10
 """
+
+
+def topic_volume_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Topic volume per published model version and UTC event hour: posts and value.
+
+    Each post is scored by the version in force when its latest delivery arrived.
+    """
+    releases = R.complete_releases(tables.model_releases(spark, root))
+    posts = latest_posts(spark, root).withColumn("model_version", R.as_of_version(T.batch_start("arrival_ts"), releases))
+    timed = posts.withColumn("hour", T.hour_of("timestamp_ms")).filter("hour is not null")
+    weights = M.weights_by_terms(timed.select("msg_id", "hour", "text", "model_version"), tables.model_terms(spark, root))
+    return weights.groupBy("model_version", F.col("key").alias("topic"), "hour").agg(F.count("*").alias("posts"), F.sum("value").alias("value"))
+
+
+TOPIC_VOLUME_BY_VERSION_SQL = f"""
+WITH latest AS (
+  SELECT *, make_timestamp(epoch_us(arrival_ts) - epoch_us(arrival_ts) % 10000000) AS b
+  FROM ({SQL_TEXT_POSTS}) t WHERE id_str IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY arrival_ts DESC, msg_id DESC) = 1
+),
+releases AS (SELECT timezone('UTC', published_ts) AS ts, model_version FROM model_releases WHERE complete),
+p AS (
+  SELECT id_str, text, {sql_parse_long('timestamp_ms')} AS ms,
+         (SELECT model_version FROM releases r WHERE r.ts <= b ORDER BY r.ts DESC, r.model_version DESC LIMIT 1) AS model_version
+  FROM latest
+),
+tokens AS (SELECT id_str, model_version, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS term FROM p),
+shares AS (SELECT *, weight / sum(weight) OVER (PARTITION BY model_version, term) AS share FROM model_terms),
+scores AS (
+  SELECT id_str, topic, sum(share) / any_value(n) AS weight
+  FROM (SELECT t.id_str, s.topic, s.share, count(DISTINCT t.i) OVER (PARTITION BY t.id_str) AS n
+        FROM (SELECT *, row_number() OVER () AS i FROM tokens) t JOIN shares s USING (model_version, term)) x
+  GROUP BY 1, 2
+)
+SELECT p.model_version, 'topic_' || k.topic AS topic, {sql_hour('p.ms')} AS hour,
+       count(*) AS posts, sum(coalesce(s.weight, 0.0)) AS value
+FROM p JOIN (SELECT DISTINCT model_version, topic FROM model_terms) k USING (model_version)
+LEFT JOIN scores s ON s.id_str = p.id_str AND s.topic = k.topic
+WHERE p.ms BETWEEN -62135596800000 AND 253402300799999
+GROUP BY ALL
+"""
+
+
+def published_themes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The theme of every topic of every complete model version: model_version, topic, theme.
+
+    The driver sees the ``n`` top terms of each topic, as the versions must be taken in order.
+    """
+    terms = describe_published_topics(spark, root, n)
+    released = tables.model_releases(spark, root).filter("complete").groupBy("model_version").agg(F.max("published_ts").alias("published_ts"))
+    tops = terms.groupBy("model_version", "topic").agg(F.collect_set("term").alias("terms")).join(released, "model_version")
+    versions: dict[str, dict[int, set[str]]] = {}
+    for r in tops.orderBy("published_ts", "model_version", "topic").collect():
+        versions.setdefault(r.model_version, {})[r.topic] = set(r.terms)
+    return spark.createDataFrame(M.continued_themes(versions), "model_version string, topic string, theme string")
+
+
+def theme_volume_across_models(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly volume of each theme that goes on from one model version to the next.
+
+    Retraining renumbers topics; charts by theme keep their meaning. The themes are published as a
+    table of their own, from which the volume is totalled.
+    """
+    use_utc(spark)
+    path = work_dir(spark, "themes")
+    published_themes(spark, root).write.parquet(path)
+    volume = topic_volume_by_version(spark, root).join(spark.read.parquet(path), ["model_version", "topic"])
+    return volume.groupBy("theme", "hour").agg(F.count("*").cast("int").alias("versions"), F.sum("value").alias("value"))
