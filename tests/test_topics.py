@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicflow.operators import topics as M
 from topicflow.plans import topics
+from topicflow.plans.common import SQL_TEXT_POSTS, sql_parse_long
 from topicflow.plans.ingest import with_text
 from tests.oracle import assert_same, duck
 
@@ -151,3 +152,22 @@ def test_topic_counts_compared_on_unseen_posts(spark, sf_small):
     assert [r.k for r in rows if r.chosen] == [min(rows, key=lambda r: r.log_perplexity).k]
     again = topics.choose_topic_count(spark, sf_small, counts=(2, 3)).collect()
     assert [r.log_perplexity for r in again] == [pytest.approx(r.log_perplexity, rel=1e-9) for r in rows]
+
+
+def test_backtest_scores_only_later_posts(spark, sf_small):
+    rows = topics.retraining_backtest(spark, sf_small).collect()
+    fresh, first = ({r.day: r for r in rows if r.model == name} for name in ("fresh", "first"))
+    days = sorted(fresh)
+    assert days == sorted(first) and len(rows) == 2 * len(days) > 2
+    sql = f"""WITH d AS (SELECT {sql_parse_long('id_str')} AS id, CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS day
+                         FROM ({SQL_TEXT_POSTS}) t WHERE {sql_parse_long('id_str')} IS NOT NULL),
+              f AS (SELECT *, min(day) OVER (PARTITION BY id) AS appeared FROM d)
+              SELECT day, count(*), count(*) FILTER (day = appeared) FROM f GROUP BY day ORDER BY day"""
+    per_day = duck(sf_small).execute(sql).fetchall()
+    assert days == [day for day, *_ in per_day[1:]]
+    seen = per_day[0][1]
+    for day, docs, new in per_day[1:]:
+        assert (fresh[day].train_docs, first[day].train_docs, fresh[day].docs) == (seen, per_day[0][1], new)
+        assert fresh[day].words == first[day].words and fresh[day].unknown_words <= first[day].unknown_words
+        seen += docs
+    assert fresh[days[0]][2:] == first[days[0]][2:]

@@ -99,7 +99,7 @@ def enrich(args: argparse.Namespace) -> None:
         from topicflow.operators.text import collect_stop_words
 
         custom = collect_stop_words(read_stop_word_file(spark, args.stop_words))
-        job.on_retrain = jobs.archive_retrainer(spark, f"{args.out}/archive", custom, args.models)
+        job.on_retrain = jobs.archive_retrainer(spark, f"{args.out}/archive", custom, args.models, counts=f"{args.out}/term_counts")
     jobs.enrich_job(_feed_stream(spark, args), job, args.checkpoint, _trigger(args)).awaitTermination()
 
 

@@ -113,10 +113,15 @@ def fit_vocabulary(
     per_doc = words.groupBy(key, word).agg(F.count("*").alias("n"))
     per_term = per_doc.groupBy(F.col(word).alias("term")).agg(
         F.sum("n").cast("bigint").alias("count"), F.count("*").cast("bigint").alias("doc_count")
-    ).filter(F.col("doc_count") >= min_df)
+    )
+    return rank_terms(per_term.filter(F.col("doc_count") >= min_df), size)
+
+
+def rank_terms(per_term: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The vocabulary of a table of terms: its ``size`` first by count, then term, with their index."""
     # The term table is read twice (threshold, then ranking): write it once to the
     # shared checkpoint folder rather than count every token twice.
-    checkpoint_root(words.sparkSession)
+    checkpoint_root(per_term.sparkSession)
     per_term = per_term.checkpoint()
     threshold = count_threshold(per_term, size)
     top = per_term if threshold is None else per_term.filter(F.col("count") >= threshold)
@@ -179,12 +184,16 @@ def collect_vocabulary(vocabulary: DataFrame) -> list[str]:
 
 def fit_feature_unit(
     corpus: DataFrame, custom_stop: Sequence[str], text: str = "text", key: str = "msg_id",
-    size: int = VOCABULARY_SIZE, min_df: int = 1,
+    size: int = VOCABULARY_SIZE, min_df: int = 1, vocab: DataFrame | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit stop words and vocabulary on a corpus; return the unit and the vocabulary table."""
+    """Fit stop words and vocabulary on a corpus; return the unit and the vocabulary table.
+
+    A vocabulary that is known already, such as ``term_counts.vocabulary``, is taken as it is.
+    """
     stop = stop_set(custom_stop)
-    words = remove_stop_words(tokens(corpus, text, (key,)), stop).select(key, F.col("token").alias("word"))
-    vocab = fit_vocabulary(words, key=key, size=size, min_df=min_df)
+    if vocab is None:
+        words = remove_stop_words(tokens(corpus, text, (key,)), stop).select(key, F.col("token").alias("word"))
+        vocab = fit_vocabulary(words, key=key, size=size, min_df=min_df)
     terms = collect_vocabulary(vocab)
     if not terms:
         raise ValueError("the corpus has no term left after stop-word removal; nothing to fit")

@@ -92,9 +92,10 @@ def train(
     seed: int = SEED,
     key: str = "msg_id",
     text: str = "text",
+    vocab: DataFrame | None = None,
     **settings,
 ) -> TrainedModel:
-    """Fit stop words, vocabulary and a k-topic LDA model on a ``(key, text)`` corpus.
+    """Fit stop words, vocabulary (unless ``vocab`` is given) and a k-topic LDA model on a ``(key, text)`` corpus.
 
     Raises ``ValueError`` for an empty corpus or an empty vocabulary, before anything
     is published. The corpus and the laid-out vectors are persisted while in use.
@@ -107,7 +108,7 @@ def train(
         n = docs.count()
         if n == 0:
             raise ValueError("the training corpus is empty; nothing to fit")
-        unit, _ = X.fit_feature_unit(docs, custom_stop, text=text, key=key)
+        unit, _ = X.fit_feature_unit(docs, custom_stop, text=text, key=key, vocab=vocab)
         vectors = unit.transform(fitting_layout(docs, key, n)).select(key, "vectors").persist()
         lda = fit_lda(vectors, k, max_iter, seed, **settings)
     finally:

@@ -224,6 +224,41 @@ def retrain_on_signal(spark: SparkSession, root: str, threshold: int = R.RETRAIN
     )
 
 
+def retraining_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How much a daily retrained model gains over one that is never retrained.
+
+    On each UTC day of arrival after the first, both score the posts that no earlier day has:
+    ``fresh`` was trained on all earlier days, ``first`` on the first day alone. The driver loops
+    over days, as every training is a job of its own.
+    """
+    posts = text_posts(spark, root).withColumn("id", parse_long("id_str")).filter("id is not null")
+    dated = posts.select("msg_id", "id", "text", T.utc_day("arrival_ts").alias("day"))
+    appeared = dated.groupBy("id").agg(F.min("day").alias("appeared"))
+    docs = dated.join(appeared, "id").select("msg_id", "text", "day", (F.col("day") == F.col("appeared")).alias("new")).persist()
+    found = []
+    try:
+        days = [r.day for r in docs.select("day").distinct().orderBy("day").collect()]
+        first = None
+        for day in days[1:]:
+            fresh = train_on_feed(spark, root, corpus=docs.filter(F.col("day") < F.lit(day)))
+            first = first or fresh
+            unseen = docs.filter((F.col("day") == F.lit(day)) & F.col("new"))
+            found += [(day, name, trained.corpus_size, *_explained(trained, unseen)) for name, trained in (("fresh", fresh), ("first", first))]
+    finally:
+        docs.unpersist()
+    return spark.createDataFrame(
+        found, "day date, model string, train_docs bigint, docs bigint, words bigint, unknown_words bigint, log_perplexity double"
+    )
+
+
+def _explained(trained: M.TrainedModel, docs: DataFrame) -> tuple[int, int, int, float | None]:
+    """Documents, words, words outside the vocabulary, and log perplexity (null without a known word)."""
+    vectors = PipelineModel(stages=trained.model.stages[:-1]).transform(docs.select("msg_id", "text"))
+    known = F.aggregate(X.vector_entries("vectors"), F.lit(0.0), lambda total, e: total + e["value"])
+    n, words, known = vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0)), F.coalesce(F.sum(known), F.lit(0.0))).first()
+    return n, words, words - int(known), float(trained.lda.logPerplexity(vectors)) if known else None
+
+
 def topic_mix_by_author(spark: SparkSession, root: str) -> DataFrame:
     """Average topic distribution of each account's posts under the current model.
 

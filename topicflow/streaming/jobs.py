@@ -27,7 +27,7 @@ from topicflow.operators import posts as P
 from topicflow.operators import rollups as R
 from topicflow.operators import topics as M
 from topicflow.operators.sentiment import score_sentiment
-from topicflow.sources import archive, docstore, messages
+from topicflow.sources import archive, docstore, messages, term_counts
 from topicflow.streaming import rollup
 
 # The functions of this module that run inside tasks are shipped by value, so
@@ -319,18 +319,23 @@ def publish_job(feed: DataFrame, releases: DataFrame, terms: DataFrame, path: st
 
 
 def archive_retrainer(spark: SparkSession, archive_path: str, stop_words: list[str], models: str,
-                      **settings) -> Callable[[int, int], None]:
+                      counts: str | None = None, **settings) -> Callable[[int, int], None]:
     """A retrain action for ``EnrichJob(on_retrain=...)``.
 
     When the running count crosses a multiple of the threshold, train on every record
     archived so far (the job archives each micro-batch before scoring it) and publish a
-    new version; later micro-batches load it as the newest complete model.
+    new version; later micro-batches load it as the newest complete model. With a folder for term
+    ``counts``, the vocabulary comes from there, and only days with new records are counted.
     """
     def retrain(epoch_id: int, total: int) -> None:
         records = archive.read_archive(spark, archive_path).filter(F.col("epoch_id") <= epoch_id)
         posts = P.with_text(P.parse_posts(P.admit_posts(records.select("msg_id", "value"))))
         corpus = P.training_corpus(P.records(posts))
-        M.publish(spark, M.train(corpus, stop_words, **settings), models)
+        vocab = None
+        if counts is not None:
+            term_counts.update(records, counts)
+            vocab = term_counts.vocabulary(spark, counts, stop_words)
+        M.publish(spark, M.train(corpus, stop_words, vocab=vocab, **settings), models)
 
     return retrain
 
