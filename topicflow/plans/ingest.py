@@ -12,7 +12,7 @@ from topicflow.operators.tracking import track_matches
 from topicflow.plans.common import (
     SQL_ADMITTED_POSTS, SQL_OBJECTS, SQL_TEXT_POSTS, sql_hour, sql_parse_long, text_posts,
 )
-from topicflow.session import use_utc
+from topicflow.session import use_utc, work_dir
 from topicflow.sources import tables
 
 
@@ -93,14 +93,19 @@ WHERE {sql_parse_long('id_str')} IS NOT NULL
 """
 
 
-def reject_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine: records that cannot be decoded or scored, with the first reason."""
+def reject_bad_messages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Quarantine: records that cannot be decoded or scored, with the first reason.
+
+    They are written to the new folder ``path``, by default one under the checkpoint folder.
+    """
     use_utc(spark)
     feed = P.parse_json(tables.feed(spark, root).select("msg_id", "arrival_ts", "value"))
     rejected = feed.select(
         "msg_id", "arrival_ts", P.reject_reason("value").alias("reason"), "value"
     ).filter(F.col("reason").isNotNull())
-    return P.records(rejected)
+    path = path or work_dir(spark, "rejects")
+    P.records(rejected).write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 SQL_STATUS = f"""

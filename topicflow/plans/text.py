@@ -62,12 +62,14 @@ UNION SELECT w FROM (VALUES {_DEFAULT_STOP_VALUES}) d(w)
 """
 
 
-def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
+def remove_stop_words(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Post tokens without stop words (default English list plus the custom file).
 
-    ``pos`` is the token's position before removal, so gaps show removed tokens.
+    ``pos`` is the token's position before removal, so gaps show removed tokens. The stop words
+    are published in the new folder ``path``, by default one under the checkpoint folder.
     """
     stop = published_stop_set(spark, root)
+    spark.createDataFrame([(w,) for w in stop], "word string").coalesce(1).write.parquet(path or work_dir(spark, "stop-words"))
     return X.remove_stop_words(tokenize_posts(spark, root), stop).select(
         "msg_id", "pos", F.col("token").alias("word")
     )
