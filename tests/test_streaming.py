@@ -94,6 +94,24 @@ def test_first_delivery_wins(spark, tmp_path):
     assert got == {"100": 1, "200": 2}
 
 
+def test_first_deliveries_of_many_posts_keep_exact_times(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    post = "concat('{\"id_str\": \"', id % 15000, '\", \"text\": \"t\"', if(id % 15000 = 0, '', ', \"timestamp_ms\": \"9007199254740993\"'), '}')"
+    # Made up for the test: every post is sent three times, and the last record is the first to arrive.
+    feed = spark.range(0, 45_000, 1, 2).selectExpr(
+        "id as msg_id", "0 as feed_partition", "id as feed_offset", "timestamp_seconds(1500000000 - id) as arrival_ts", f"{post} as value"
+    )
+    for _ in range(2):
+        feed.write.mode("append").parquet(landing)
+        q = jobs.dedup_job(read_feed_files(spark, landing), out, ckpt)
+        q.processAllAvailable()
+        q.stop()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("id_str").distinct().count() == 15_000
+    assert got.filter("msg_id != 30000 + int(id_str)").count() == 0
+    assert got.filter("timestamp_ms = 9007199254740993").count() == 14_999
+
+
 def test_hours_do_not_depend_on_the_session_zone(spark):
     from topicflow.functions import time as T
 
