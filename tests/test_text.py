@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from py4j.java_collections import JavaArray
 from pyspark.ml.feature import StopWordsRemover
 
+from topicflow.operators import text as X
 from topicflow.operators.text import DEFAULT_ENGLISH_STOP_WORDS
 from topicflow.plans import text
 from tests.oracle import assert_same, duck
@@ -37,3 +39,15 @@ def test_word_counts_of_short_and_long_texts(spark):
     rows = [([],), (["b", "a", "b"],), (["x"],), ([str(i % 7_000) for i in range(21_000)],)]
     counted = [r[0] for r in spark.createDataFrame(rows, "tokens array<string>").select(word_counts("tokens")).collect()]
     assert counted == [{}, {"a": 1, "b": 2}, {"x": 1}, {str(i): 3 for i in range(7_000)}]
+
+
+def test_a_large_vocabulary_crosses_to_the_jvm_at_once(spark, monkeypatch):
+    calls = []
+    put = JavaArray.__setitem__
+    monkeypatch.setattr(JavaArray, "__setitem__", lambda array, i, value: (calls.append(i), put(array, i, value)))
+    terms = [f"w{i}" for i in range(3000)]
+    unit = X.feature_unit(["the"], terms)
+    assert len(calls) < 1000
+    assert X.unit_vocabulary(unit) == terms
+    row = unit.transform(spark.createDataFrame([("w2999 the w7 W7 other",)], "text string")).first()
+    assert dict(zip(row.vectors.indices.tolist(), row.vectors.values.tolist())) == {7: 2.0, 2999: 1.0}
