@@ -176,6 +176,26 @@ def test_a_record_that_lands_again_later_counts_once(spark, tmp_path):
     assert jobs.read_signals(spark, out).agg({"number_of_tweets": "max"}).first()[0] == 7
 
 
+def test_a_catch_up_archives_labels_with_many_tasks_and_one_file_each(spark, tmp_path):
+    from pathlib import Path
+
+    from topicflow.sources import archive
+
+    landing, kept, ckpt = (str(tmp_path / n) for n in ("landing", "archive", "ckpt"))
+    rows = [(i, 0, i, T0 + dt.timedelta(seconds=i), None if i % 7 == 0 else f" made-up\nvalue {i % 5} ") for i in range(1200)]
+    late = (5000, 0, 5000, T0 + dt.timedelta(seconds=30), "late")
+    for batch in (rows, [rows[3], late]):  # the second adds to a label that exists, and repeats a record
+        _land(spark, landing, batch)
+        query = jobs.archive_job(read_feed_files(spark, landing), kept, ckpt, label_seconds=60)
+        query.processAllAvailable()
+        query.stop()
+    got = archive.read_archive(spark, kept)
+    assert sorted((r.msg_id, r.value) for r in got.collect()) == sorted((r[0], r[4]) for r in [*rows, late])
+    assert {r.batch_label for r in got.collect()} == {f"{T0 + dt.timedelta(minutes=m):%Y%m%d%H%M00}" for m in range(20)}
+    files = list(Path(kept).glob("batch_label=*/*.parquet"))
+    assert len(files) == 21 and len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_a_newer_delivery_moves_a_posts_weight(spark, tmp_path):
     sent, out, ckpt = (str(tmp_path / n) for n in ("sent", "out", "ckpt"))
     hour = 3_600_000

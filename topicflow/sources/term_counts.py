@@ -17,7 +17,7 @@ FOLDERS = f"folders bigint, {docstore.BATCH_COLUMN} bigint"
 
 
 def update(records: DataFrame, path: str) -> list[int]:
-    """Count the terms of archived days that have folders not counted yet; return those days.
+    """Count the terms of archived days that have files not counted yet; return those days.
 
     ``records`` is the archive as ``archive.read_archive`` gives it. A day with late records is
     counted anew as a whole, so copies of a record, which share its day, count once. An archive
@@ -25,8 +25,8 @@ def update(records: DataFrame, path: str) -> list[int]:
     """
     spark = records.sparkSession
     day = F.substring("batch_label", 1, 8)
-    # Only the names of folders are needed here, and there is one row per day.
-    folders = records.select("batch_label", "epoch_id").distinct().groupBy(day.cast("bigint").alias("day")).agg(F.count("*").alias("folders"))
+    # Only the names of files are needed here, and there is one row per day.
+    folders = records.select("batch_label", F.input_file_name().alias("file")).distinct().groupBy(day.cast("bigint").alias("day")).agg(F.count("*").alias("folders"))
     counted = docstore.read_all(spark, f"{path}/days", FOLDERS).withColumnRenamed(docstore.BATCH_COLUMN, "day")
     changed = folders.join(counted, ["day", "folders"], "left_anti").collect()
     if not changed:
