@@ -78,3 +78,8 @@ def test_posts_scored_by_published_terms(spark):
         (1, "topic_0"): 0.5, (1, "topic_1"): 0.5, (2, "topic_0"): 0.0, (2, "topic_1"): 0.0,
         (3, "topic_0"): 1.0, (5, "topic_0"): 0.0, (5, "topic_1"): 0.0,
     }
+
+
+def test_coherence_compares_no_words_of_different_posts_to_drop_repeats(spark, sf_small):
+    plan = topics.topic_coherence_by_version(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [id_str" in plan and not re.search(r"Aggregate \[id_str#\d+, token#\d+\]", plan)
