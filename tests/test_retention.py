@@ -56,3 +56,11 @@ def test_days_leave_as_a_whole_and_for_good(spark, tmp_path, capsys):
 def test_a_store_without_posts_is_empty(spark, tmp_path):
     assert retention.read_recent(spark, str(tmp_path)).count() == 0
     assert retention.read_hourly(spark, str(tmp_path)).count() == 0
+
+
+def test_posts_find_their_day_without_python(spark, tmp_path, capsys):
+    """Calls from Python for each post took most of the job's time."""
+    retention.placed_posts(read_feed_files(spark, str(tmp_path))).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan
+    assert "PySpark" not in plan and "Pandas" not in plan

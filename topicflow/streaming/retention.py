@@ -7,15 +7,10 @@ history, and readers no longer look at its folders, which their owner may remove
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from topicflow.functions import time as T
 from topicflow.operators import posts as P
@@ -24,73 +19,43 @@ from topicflow.session import state_on_disk
 from topicflow.sources import docstore
 from topicflow.streaming.changes import FIELDS, NAMES
 
-# The processor runs inside tasks, which need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DAY_US = 86_400_000_000
 KEEP_DAYS = 14
-PLACES = "day int, id_str string, arrival_us bigint, msg_id bigint, fields string"
 STORED = f"id_str string, arrival_us bigint, msg_id bigint, held boolean, {FIELDS}, polarity double, subjectivity double, day date"
 HISTORY = "hour timestamp, posts bigint, polarity double"
 LIMITS = "first_day date, batch_id bigint"
 
 
-class PlacePosts(StatefulProcessor):
-    """Find the day that each post belongs to, and the day that it leaves when its time changes.
-
-    The state is a map from a post's id to the day, arrival and record id of the delivery that
-    counts. It stays when the post's day has left the store, so that no later delivery brings
-    the post back. One call handles all posts of a bucket.
-    """
-
-    def __init__(self, keep_days: int) -> None:
-        self.keep_days = keep_days
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.places = handle.getMapState("places", "id_str string", "day int, arrival_us bigint, msg_id bigint")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        deliveries: dict[str, list[tuple]] = {}
-        for frame in rows:
-            for r in frame.itertuples(index=False):
-                deliveries.setdefault(r.id_str, []).append((int(r.arrival_us), int(r.msg_id), int(r.day), r.fields))
-        found = []
-        for id_str, sent in deliveries.items():
-            before = tuple(self.places.getValue((id_str,))) if self.places.containsKey((id_str,)) else None
-            place, text = before, None
-            for arrival_us, msg_id, day, fields in sorted(sent):
-                if place and arrival_us // DAY_US - self.keep_days > place[0]:
-                    break  # the post has left for good
-                if not place or (arrival_us, msg_id) > place[1:]:
-                    place, text = (day, arrival_us, msg_id), fields
-            if place != before:
-                self.places.updateValue((id_str,), place)
-                found.append((place[0], id_str, *place[1:], text))
-                if before and before[0] != place[0]:
-                    found.append((before[0], id_str, *place[1:], None))
-        if found:
-            yield pd.DataFrame(found, columns=["day", "id_str", "arrival_us", "msg_id", "fields"])
-
-    def close(self) -> None:
-        pass
-
-
-def placed_posts(feed: DataFrame, keep_days: int = KEEP_DAYS, buckets: int = 200) -> DataFrame:
+def placed_posts(feed: DataFrame, keep_days: int = KEEP_DAYS) -> DataFrame:
     """A stream of posts under their event day: day, id_str, arrival_us, msg_id and the fields as JSON.
 
     A row without fields takes the post out of that day, as it moved to another. A row without an
     id tells the latest arrival of any record. Posts without a valid event time, and deliveries
     more than ``keep_days`` whole days behind their day of arrival, are left out. Run it in
     update mode, on a feed that comes in order of arrival.
+
+    The state holds the time and day of each delivery of a post, and the fields of the newest. It
+    stays when the post's day has left the store, so that no later delivery brings the post back.
     """
     raw = feed.select("msg_id", "arrival_ts", "value")
     arrival_us = F.unix_micros("arrival_ts")
     posts = P.scorable_posts(raw).select(
-        F.pmod(F.xxhash64("id_str"), F.lit(buckets)).alias("bucket"), "id_str", "msg_id", arrival_us.alias("arrival_us"),
+        "id_str", "msg_id", arrival_us.alias("arrival_us"),
         F.unix_date(F.to_date(T.event_time("timestamp_ms"))).alias("day"), F.to_json(F.struct(*NAMES)).alias("fields"),
     )
     recent = posts.filter(F.col("day") >= F.floor(F.col("arrival_us") / DAY_US) - keep_days)
-    places = recent.groupBy("bucket").transformWithStateInPandas(PlacePosts(keep_days), PLACES, "append", "none")
+    delivery = F.struct("arrival_us", "msg_id", "day")
+    known = recent.groupBy("id_str").agg(F.sort_array(F.collect_set(delivery)).alias("sent"), F.max_by("fields", delivery).alias("fields"))
+
+    def too_late(sent: Column, i: Column) -> Column:
+        """Whether the post had left the store when this delivery came."""
+        return F.coalesce(F.floor(sent["arrival_us"] / DAY_US) - keep_days > F.get("sent", i - 1)["day"], F.lit(False))
+
+    stored = known.filter(~F.exists(F.transform("sent", too_late), lambda late: late))
+    newest = F.element_at("sent", -1)
+    places = stored.select("id_str", "fields", newest.alias("newest"), F.explode(F.array_distinct("sent.day")).alias("day")).select(
+        "day", "id_str", "newest.arrival_us", "newest.msg_id", F.when(F.col("day") == F.col("newest.day"), F.col("fields")).alias("fields")
+    )
     clock = raw.groupBy(T.utc_day("arrival_ts").alias("arrival_day")).agg(F.max(arrival_us).alias("arrival_us")).select("arrival_us")
     return places.unionByName(clock, allowMissingColumns=True)
 
@@ -106,10 +71,8 @@ def retention_job(feed: DataFrame, out: str, checkpoint: str, lexicon: DataFrame
         rows = rows.persist()
         try:
             posts = rows.filter("id_str is not null").withColumn("day", F.date_from_unix_date("day"))
-            read = posts.filter("fields is not null").withColumn("f", F.from_json("fields", FIELDS))
-            scored = score_sentiment(read.select("day", "id_str", "arrival_us", "msg_id", F.lit(True).alias("held"), "f.*"), lexicon, modifiers)
-            moved = posts.filter("fields is null").select("day", "id_str", "arrival_us", "msg_id", F.lit(False).alias("held"))
-            changed = scored.drop("matches").unionByName(moved, allowMissingColumns=True)
+            fields = posts.select("day", "id_str", "arrival_us", "msg_id", F.col("fields").isNotNull().alias("held"), F.from_json("fields", FIELDS).alias("f"))
+            changed = score_sentiment(fields.select("day", "id_str", "arrival_us", "msg_id", "held", "f.*"), lexicon, modifiers).drop("matches")
             docstore.upsert(changed.repartitionByRange("day", "id_str"), f"{out}/days", epoch_id, by=["day"])
             latest = rows.agg(F.max(F.when(F.col("id_str").isNull(), F.col("arrival_us")))).first()[0]
             if latest is not None:
