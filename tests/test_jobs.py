@@ -19,3 +19,20 @@ def test_no_batch_without_records(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert seen == [1, 1, 1]
+
+
+def test_streams_have_a_partition_or_two_for_each_core(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    rows = [(n, 0, n, dt.datetime(2026, 3, 1), "{}") for n in range(50)]
+    session.createDataFrame(rows, schemas.FEED).write.parquet(f"{tmp_path}/feed")
+    seen = []
+
+    def on_batch(batch, _):
+        seen.append((batch.count(), batch.rdd.getNumPartitions()))
+
+    query = jobs.start(jobs.once(read_feed_files(session, f"{tmp_path}/feed")), on_batch, f"{tmp_path}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert seen == [(50, 2 * spark.sparkContext.defaultParallelism)]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1000"
