@@ -222,6 +222,22 @@ def test_a_newer_delivery_moves_a_posts_weight(spark, tmp_path):
     }
 
 
+def test_weights_are_totalled_without_python_workers(spark, tmp_path, capsys):
+    columns = "id_str string, timestamp_ms bigint, key string, value double, model_version string, msg_id bigint, arrival_ts timestamp"
+    sent, out, ckpt = (str(tmp_path / n) for n in ("sent", "out", "ckpt"))
+    for epoch in range(2):
+        # The second time, each message comes again with a weight that differs by rounding.
+        rows = [(str(n), 0, "topic_0", 0.5 + epoch * 2**-50, "m1", n, T0) for n in range(20)]
+        rollup.publish_weights(spark.createDataFrame(rows, columns), sent, epoch)
+        query = rollup.rollup_job(rollup.read_topic_weights(rollup.read_published(spark, sent)), out, ckpt)
+        query.processAllAvailable()
+        query.explain()
+        plan = capsys.readouterr().out
+        query.stop()
+        assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+    assert [(r.posts, round(r.value, 9)) for r in rollup.read_rollup(spark, out).collect()] == [(20, 10.0)]
+
+
 def test_deleted_posts_leave_the_store_and_the_archive(spark, tmp_path):
     from topicflow.sources import archive
 
