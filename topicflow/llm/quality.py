@@ -23,6 +23,7 @@ TRAINING_ROWS = 4_000
 THRESHOLD = 0.7
 REPEAT = "\n"  # stands for the pair of a word and the same word again; no word holds a line end
 CACHED_WORDS = 300_000
+SCORED_ROWS = 500
 
 
 def word_features(word: str) -> list[int]:
@@ -156,7 +157,8 @@ def score(docs: DataFrame, model: QualityModel, columns: list[str] | None = None
     schema = docs.select(*kept, F.lit(0.0).alias("quality_score")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few texts at a time, as each is in memory as Arrow data, as a string and as words.
+        for batch in (b.slice(start, SCORED_ROWS) for b in batches for start in range(0, len(b), SCORED_ROWS)):
             *others, texts = batch.columns
             found = pa.array([scorer.score(text or "") for text in texts.to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*others, found], [*kept, "quality_score"])
